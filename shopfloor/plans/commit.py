@@ -1,0 +1,56 @@
+"""All-or-nothing publication of several tables.
+
+Parquet has no multi-table transaction, so each change writes a complete new
+version of every table it changes into a fresh folder and publishes it by
+writing a commit record last. Readers take the newest version that has a
+record; a failed or half-written version is never seen, and the folder being
+read is never overwritten. Version names are chosen by the caller (a batch
+id, for instance), which makes replaying the same version harmless.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+COMMIT = "_commit"
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version-{version:012d}"
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    try:
+        rows = spark.read.json(f"{root.rstrip('/')}/version-*/{COMMIT}").select("version").collect()
+    except Exception:  # no version written yet
+        return []
+    return sorted({int(r["version"]) for r in rows})
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    versions = committed_versions(spark, root)
+    return versions[-1] if versions else None
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return version in committed_versions(spark, root)
+
+
+def commit_tables(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame],
+                  note: str = "") -> str:
+    """Write every table of `tables` under a new version and publish them together."""
+    target = version_path(root, version)
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+    stamp = datetime.now(timezone.utc).isoformat()
+    record = spark.createDataFrame([(version, stamp, note, ",".join(sorted(tables)))],
+                                   "version long, committed_at string, note string, tables string")
+    record.coalesce(1).write.mode("overwrite").json(f"{target}/{COMMIT}")
+    return target
+
+
+def read_version(spark: SparkSession, root: str, version: int, name: str, schema=None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{version_path(root, version)}/{name}.parquet")
