@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import catalog, listings, sales
+from shopfloor.operators import audit, catalog, derive, listings, reports, sales
 from shopfloor.sources.tables import Shop, read_table
 
 
@@ -170,3 +170,64 @@ def basket_quote(spark: SparkSession, root: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, root: str, name: str = "receipt_item") -> DataFrame:
     return read_table(spark, root, name, verify=True)
+
+
+# --- reports --------------------------------------------------------------------
+
+def report_categories(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_categories(_shop(spark, root))
+
+
+def report_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_receipts(_shop(spark, root))
+
+
+def report_employees(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_employees(_shop(spark, root))
+
+
+def report_products(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_products(_shop(spark, root))
+
+
+def report_stock(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_stock(_shop(spark, root))
+
+
+def report_customers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_customers(_shop(spark, root))
+
+
+# --- derivations and audits -------------------------------------------------------
+
+def effective_prices(spark: SparkSession, root: str) -> DataFrame:
+    return derive.effective_prices(_shop(spark, root))
+
+
+def employee_ages(spark: SparkSession, root: str, as_of: str = "2027-01-01") -> DataFrame:
+    return derive.employee_ages(_shop(spark, root), as_of)
+
+
+def stock_markdown(spark: SparkSession, root: str, as_of: str = "2027-01-01") -> DataFrame:
+    return derive.stock_markdown(_shop(spark, root), as_of)
+
+
+def pack_specifications(spark: SparkSession, root: str) -> DataFrame:
+    shop = _shop(spark, root)
+    return derive.pack_specifications(derive.specification_attributes(shop.product))
+
+
+def derive_expiry(spark: SparkSession, root: str, shelf_life_months: int = 6) -> DataFrame:
+    return derive.derive_expiry(derive.restock_batches(_shop(spark, root), shelf_life_months))
+
+
+def derive_emails(spark: SparkSession, root: str, domain: str = "staff.example") -> DataFrame:
+    return derive.derive_emails(_shop(spark, root).employee, domain)
+
+
+def row_validation(spark: SparkSession, root: str) -> DataFrame:
+    return audit.row_validation(_shop(spark, root))
+
+
+def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit.orphan_audit(_shop(spark, root))
