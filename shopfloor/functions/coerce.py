@@ -39,7 +39,7 @@ def parse_percent(c: str | Column) -> Column:
 def parse_date(c: str | Column) -> Column:
     """A real calendar date written yyyy-m-d (one or two digit month and day); else NULL."""
     c = _col(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-M-d"))
 
 
 def checkbox(c: str | Column) -> Column:

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import audit, catalog, derive, listings, reports, sales
+from shopfloor.operators import (audit, catalog, changes, checkout, derive, keys, listings,
+                                 reports, sales)
 from shopfloor.sources.tables import Shop, read_table
+from shopfloor.streaming import checkout_stream as streaming_checkout
 
 
 def _shop(spark: SparkSession, root: str) -> Shop:
@@ -231,3 +233,86 @@ def row_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.orphan_audit(_shop(spark, root))
+
+
+# --- changes from forms (each returns the new state of its table) ----------------------
+
+def employee_add(spark: SparkSession, root: str) -> DataFrame:
+    return changes.employee_insert(_shop(spark, root)).table
+
+
+def employee_edit(spark: SparkSession, root: str) -> DataFrame:
+    return changes.employee_update(_shop(spark, root)).table
+
+
+def employee_remove(spark: SparkSession, root: str) -> DataFrame:
+    return changes.employee_delete(_shop(spark, root)).table
+
+
+def card_add(spark: SparkSession, root: str) -> DataFrame:
+    """The newly issued cards, one per accepted form."""
+    return changes.customer_insert(_shop(spark, root)).table
+
+
+def card_edit(spark: SparkSession, root: str) -> DataFrame:
+    return changes.customer_update(_shop(spark, root)).table
+
+
+def card_remove(spark: SparkSession, root: str) -> DataFrame:
+    return changes.customer_delete(_shop(spark, root)).table
+
+
+def category_add(spark: SparkSession, root: str) -> DataFrame:
+    return changes.category_insert(_shop(spark, root)).table
+
+
+def category_rename(spark: SparkSession, root: str) -> DataFrame:
+    return changes.category_rename(_shop(spark, root)).table
+
+
+def category_remove(spark: SparkSession, root: str) -> DataFrame:
+    return changes.category_delete(_shop(spark, root)).table
+
+
+def product_add(spark: SparkSession, root: str) -> DataFrame:
+    return changes.product_insert(_shop(spark, root)).table
+
+
+def product_edit(spark: SparkSession, root: str) -> DataFrame:
+    return changes.product_update(_shop(spark, root)).table
+
+
+def product_remove(spark: SparkSession, root: str) -> DataFrame:
+    return changes.product_delete(_shop(spark, root)).table
+
+
+def stock_edit(spark: SparkSession, root: str) -> DataFrame:
+    return changes.stock_update(_shop(spark, root)).table
+
+
+def stock_remove(spark: SparkSession, root: str) -> DataFrame:
+    return changes.stock_delete(_shop(spark, root)).table
+
+
+def stock_restock(spark: SparkSession, root: str) -> DataFrame:
+    return changes.stock_upsert(_shop(spark, root)).table
+
+
+def receipt_remove(spark: SparkSession, root: str) -> DataFrame:
+    return changes.receipt_delete(_shop(spark, root)).table
+
+
+def resolve_upcs(spark: SparkSession, root: str) -> DataFrame:
+    return keys.resolve_upcs(_shop(spark, root))
+
+
+# --- checkout ---------------------------------------------------------------------------
+
+def checkout_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Decisions for every posted basket, settled in arrival-stamp order."""
+    return checkout.checkout(_shop(spark, root)).decisions
+
+
+def checkout_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The same decisions reached by the streaming checkout once every basket has arrived."""
+    return streaming_checkout.run_checkout_stream(spark, root)

@@ -23,6 +23,7 @@ keep the plan short. Running sums use the skew-safe blocks of
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,9 @@ from shopfloor.plans.ordering import BLOCK, running_sums, tag_blocks
 from shopfloor.plans.session import checkpoint_dir
 
 
+log = logging.getLogger(__name__)
+
+
 class SettlementDidNotConverge(RuntimeError):
     pass
 
@@ -47,12 +51,13 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
     capacity: (resource, capacity); resources absent have capacity 0.
     """
     order = list(order)
+    carried = [key] + [c for c in order if c != key]
     checkpoint_dir(requests.sparkSession)
     need = (demands.groupBy(key, "resource").agg(F.sum("amount").alias("amount")))
     cap = capacity.groupBy("resource").agg(F.sum("capacity").alias("capacity"))
     pairs = (need.join(cap, "resource", "left")
              .withColumn("capacity", F.coalesce("capacity", F.lit(0)))
-             .join(requests.select(key, *order), key, "inner"))
+             .join(requests.select(*carried), key, "inner"))
 
     # A demand beyond the whole capacity can never be met.
     hopeless = pairs.filter(F.col("amount") > F.col("capacity")).select(key).distinct()
@@ -70,6 +75,7 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
     while True:
         undecided = state.filter(~F.col("accepted")).select(key).distinct()
         if undecided.isEmpty():
+            log.info("settled in %d rounds", rounds)
             break
         rounds += 1
         if rounds > max_rounds:
@@ -99,7 +105,7 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
         # Resources with nothing left to decide no longer matter.
         open_resources = state.filter(~F.col("accepted")).select("resource").distinct()
         state = state.join(open_resources, "resource", "left_semi").select(
-            "resource", key, "amount", "capacity", *order, "accepted", BLOCK)
+            "resource", "amount", "capacity", *carried, "accepted", BLOCK)
         state = state.checkpoint(eager=True)
 
     rejected = hopeless
