@@ -97,6 +97,12 @@ def card_number_of(index: Column) -> Column:
     return F.concat(hi.cast("string"), F.lit("-"), lo.cast("string"))
 
 
+def card_number_of_index(index: int) -> str:
+    """The same mapping as `card_number_of`, for one position, on the driver."""
+    v = (index * CARD_STRIDE + CARD_OFFSET) % CARD_SPACE
+    return f"{v // CARD_HALF_COUNT + CARD_HALF_LOW}-{v % CARD_HALF_COUNT + CARD_HALF_LOW}"
+
+
 def assign_card_numbers(rows: DataFrame, cards: DataFrame, order: Sequence[str]) -> DataFrame:
     """Give each row an unused card number, distinct across the batch.
 
