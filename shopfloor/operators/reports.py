@@ -113,7 +113,9 @@ def export_report(report: DataFrame, path: str, fmt: str, generated_at: datetime
     out = stamped(report, generated_at, stamp_format)
     writer = out.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # Names may carry meaningful leading or trailing spaces; keep them.
+        (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         writer.json(path)
     elif fmt == "parquet":

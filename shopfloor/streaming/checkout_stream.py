@@ -14,8 +14,9 @@ idempotent:
   again later is never sold twice and never gets a second receipt number.
 
 Progress through the source files lives in the stream's checkpoint, so a
-stopped job resumes where it left off. A late basket meets the stock that
-is left when it arrives. This assumes one writer per state folder.
+stopped job resumes where it left off; a state folder therefore belongs to
+one stream checkpoint. A late basket meets the stock that is left when it
+arrives. This assumes one writer per state folder.
 """
 
 from __future__ import annotations
