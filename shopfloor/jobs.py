@@ -316,3 +316,9 @@ def checkout_batch(spark: SparkSession, root: str) -> DataFrame:
 def checkout_stream(spark: SparkSession, root: str) -> DataFrame:
     """The same decisions reached by the streaming checkout once every basket has arrived."""
     return streaming_checkout.run_checkout_stream(spark, root)
+
+
+def form_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Per table: rows before and after replaying every submitted form, and form counts."""
+    shop = _shop(spark, root)
+    return changes.replay_summary(shop, changes.replay_forms(shop))

@@ -25,6 +25,7 @@ from shopfloor.functions.validate import (completed_years, reasons, valid_email,
                                           valid_position)
 from shopfloor.operators.keys import assign_card_numbers, assign_ids
 from shopfloor.plans.commit import commit_tables
+from shopfloor.plans.session import checkpoint_dir
 from shopfloor.plans.settle import settle_in_order
 from shopfloor.sources.tables import (CUSTOMER_CARD, EMPLOYEE, MONEY, PERCENT, PRODUCT,
                                       STORE_PRODUCT, Shop)
@@ -607,3 +608,81 @@ SELECT r.* FROM receipt r
 WHERE NOT EXISTS (SELECT 1 FROM form_posts f
                   WHERE f.form = 'receipt_delete' AND f.target_key = r.receipt_number)
 """
+
+
+# --- replay of every form ---------------------------------------------------------------
+
+FORM_TABLES = {
+    "employee": ("employee_add", "employee_edit", "employee_delete"),
+    "customer_card": ("card_add", "card_edit", "card_delete"),
+    "category": ("category_add", "category_edit", "category_delete"),
+    "product": ("product_add", "product_edit", "product_delete"),
+    "store_product": ("stock_edit", "stock_delete"),
+    "receipt": ("receipt_delete",),
+}
+
+
+@dataclass
+class ReplayResult:
+    tables: dict[str, DataFrame]
+    rejected: DataFrame
+
+    def commit(self, spark: SparkSession, root: str, version: int) -> str:
+        out = dict(self.tables)
+        out["rejected_forms"] = self.rejected
+        return commit_tables(spark, root, version, out, note="form replay")
+
+
+def replay_forms(shop: Shop) -> ReplayResult:
+    """Apply every submitted form to every table, producing the next state of the shop.
+
+    Forms of one kind are applied together, in seq order within the kind.
+    Kinds are applied in an order that respects what their checks read:
+    category additions and renames, then product additions and edits, then
+    stock edits and deletions, then product deletions (which look at the
+    stock left), then category deletions (which look at the products left);
+    staff, cards and receipts do not depend on other tables' forms.
+    """
+    rejected: list[DataFrame] = []
+    checkpoint_dir(shop.spark)
+
+    def step(current: Shop, op) -> Shop:
+        # Each step's tables are checkpointed, so later plans start from data
+        # rather than from the whole chain of earlier changes.
+        res = op(current)
+        rejected.append(res.rejected.checkpoint(eager=True))
+        return current.replace(**{k: v.checkpoint(eager=True) for k, v in res.tables.items()})
+
+    state = shop
+    for op in (category_insert, category_rename, product_insert, product_update, stock_update,
+               stock_delete, product_delete, category_delete, employee_insert, employee_update,
+               employee_delete, customer_update, customer_delete, receipt_delete):
+        state = step(state, op)
+    state = step(state, customer_insert)
+    tables = {name: state.table(name) for name in
+              ("employee", "customer_card", "category", "product", "store_product", "receipt",
+               "receipt_item")}
+    return ReplayResult(tables, _union(*rejected))
+
+
+def replay_summary(shop: Shop, result: ReplayResult) -> DataFrame:
+    """Per table: rows before and after the replay, forms applied and forms rejected."""
+    posts = shop.form_posts.select("seq", "form")
+    rej = result.rejected.select("seq").distinct().withColumn("_rejected", F.lit(True))
+    per_form = (posts.join(rej, "seq", "left")
+                .groupBy("form").agg(F.count(F.lit(1)).alias("_posted"),
+                                     F.count("_rejected").alias("_rejected")))
+    parts = []
+    for table, forms in FORM_TABLES.items():
+        before = shop.table(table).agg(F.count(F.lit(1)).alias("rows_before"))
+        after = result.tables[table].agg(F.count(F.lit(1)).alias("rows_after"))
+        applied = (per_form.filter(F.col("form").isin(*forms))
+                   .agg(F.coalesce(F.sum("_posted"), F.lit(0)).alias("_p"),
+                        F.coalesce(F.sum("_rejected"), F.lit(0)).alias("_r")))
+        parts.append(before.select(
+            F.lit(table).alias("table_name"), "rows_before",
+            after.select("rows_after").scalar().alias("rows_after"),
+            (applied.select("_p").scalar() - applied.select("_r").scalar())
+            .cast("long").alias("forms_applied"),
+            applied.select("_r").scalar().cast("long").alias("forms_rejected")))
+    return _union(*parts)
