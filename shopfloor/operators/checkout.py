@@ -103,7 +103,9 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
     reason = (F.when(~F.coalesce(F.col("_cashier"), F.lit(False)), F.lit("not a cashier"))
               .when(F.coalesce(F.col("_n_items"), F.lit(0)) <= 0, F.lit("no items"))
               .when(F.col("_bad_qty").isNotNull(), F.lit("quantity not positive")))
-    heads = heads.withColumn("_reason", reason)
+    # Validated heads and their lines are reused by every later step.
+    heads = heads.withColumn("_reason", reason).checkpoint(eager=True)
+    lines = lines.checkpoint(eager=True)
     valid = heads.filter(F.col("_reason").isNull()).select("basket_id", *ORDER[:1])
 
     demands = (lines.join(valid.select("basket_id"), "basket_id", "left_semi")

@@ -2,7 +2,8 @@
 
 A global `row_number()` or a running sum over one big window runs in a
 single task, and a window partitioned by a hot key puts that key in one task.
-Both are avoided here. Rows are range-partitioned on the full ordering, so
+Both are avoided here for inputs beyond one block (ROWS_PER_BLOCK rows, a
+size checked by counting); an input within one block uses plain windows. Rows are range-partitioned on the full ordering, so
 a hot key spreads over several blocks; each block is tagged with its
 partition id and checkpointed, which makes the tags stable on recomputation.
 Per-block totals (at most one row per key and block) give each block's
@@ -21,15 +22,41 @@ from shopfloor.plans.session import checkpoint_dir, shuffle_partitions
 BLOCK = "_block"
 
 
+# Rows per block when the block count is derived from the data size.
+ROWS_PER_BLOCK = 1_000_000
+
+
 def tag_blocks(df: DataFrame, order: Sequence[str | Column], blocks: int | None = None) -> DataFrame:
-    """Range-partition by `order`, tag rows with their block, and checkpoint the result."""
+    """Range-partition by `order`, tag rows with their block, and checkpoint the result.
+
+    Without `blocks`, the input is checkpointed and counted first, and gets
+    one block per ROWS_PER_BLOCK rows (at most the shuffle partition count
+    times 64), so a small input is not split into many tiny tasks.
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = blocks or shuffle_partitions(spark)
-    tagged = df.repartitionByRange(n, *order).withColumn(BLOCK, F.spark_partition_id())
+    if blocks is None:
+        df = df.checkpoint(eager=True)
+        rows = df.count()
+        blocks = max(1, min(-(-rows // ROWS_PER_BLOCK), shuffle_partitions(spark) * 64))
+    if blocks == 1:
+        tagged = df.repartition(1).withColumn(BLOCK, F.lit(0))
+    else:
+        tagged = df.repartitionByRange(blocks, *order).withColumn(BLOCK, F.spark_partition_id())
     return tagged.checkpoint(eager=True)
 
 
+def _window_sums(df: DataFrame, order: Sequence[str], src: dict[str, Column],
+                 keys: Sequence[str], inclusive: bool) -> DataFrame:
+    """Running sums with one window per key group; only for inputs of checked, bounded size."""
+    end = Window.currentRow if inclusive else -1
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    return df.select(
+        *[c for c in df.columns if c != BLOCK],
+        *[F.coalesce(F.sum(F.coalesce(c, F.lit(0))).over(w), F.lit(0)).alias(out)
+          for out, c in src.items()])
+
+
 def running_sums(df: DataFrame, order: Sequence[str], values: dict[str, str | Column],
                  keys: Sequence[str] = (), inclusive: bool = True,
                  blocks: int | None = None, tagged: bool = False) -> DataFrame:
@@ -41,8 +68,17 @@ def running_sums(df: DataFrame, order: Sequence[str], values: dict[str, str | Co
     `df` already came from `tag_blocks` on the same keys and order.
     """
     keys = list(keys)
-    base = df if tagged else tag_blocks(df, [*keys, *order], blocks)
     src = {out: (F.col(v) if isinstance(v, str) else v) for out, v in values.items()}
+    if tagged:
+        # A tagged frame is a checkpoint with one partition per block.
+        single = df.rdd.getNumPartitions() == 1
+    elif blocks is None:
+        single = df.count() <= ROWS_PER_BLOCK
+    else:
+        single = blocks == 1
+    if single:
+        return _window_sums(df, order, src, keys, inclusive)
+    base = df if tagged else tag_blocks(df, [*keys, *order], blocks)
     base = base.select("*", *[F.coalesce(c, F.lit(0)).alias(f"_v_{out}") for out, c in src.items()])
 
     per_block = base.groupBy(*keys, BLOCK).agg(

@@ -57,7 +57,8 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
     cap = capacity.groupBy("resource").agg(F.sum("capacity").alias("capacity"))
     pairs = (need.join(cap, "resource", "left")
              .withColumn("capacity", F.coalesce("capacity", F.lit(0)))
-             .join(requests.select(*carried), key, "inner"))
+             .join(requests.select(*carried), key, "inner")
+             .checkpoint(eager=True))
 
     # A demand beyond the whole capacity can never be met.
     hopeless = pairs.filter(F.col("amount") > F.col("capacity")).select(key).distinct()
@@ -69,44 +70,37 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
                  .select("resource"))
     live = pairs.join(hopeless, key, "left_anti").join(contested, "resource", "left_semi")
 
-    state = tag_blocks(live.withColumn("accepted", F.lit(False)), ["resource", *order])
+    # status: U undecided, A accepted, R rejected (kept for one round so the
+    # round's rejections can be read back from its checkpoint).
+    state = tag_blocks(live.withColumn("status", F.lit("U")), ["resource", *order])
     decided: list[DataFrame] = []
     rounds = 0
     while True:
-        undecided = state.filter(~F.col("accepted")).select(key).distinct()
-        if undecided.isEmpty():
+        if state.filter(F.col("status") == "U").isEmpty():
             log.info("settled in %d rounds", rounds)
             break
         rounds += 1
         if rounds > max_rounds:
             raise SettlementDidNotConverge(f"more than {max_rounds} settlement rounds")
+        live_rows = state.filter(F.col("status") != "R")
         sums = running_sums(
-            state, order,
-            {"acc_before": F.when(F.col("accepted"), F.col("amount")),
+            live_rows, order,
+            {"acc_before": F.when(F.col("status") == "A", F.col("amount")),
              "pend_before": F.col("amount")},
             keys=["resource"], inclusive=False, tagged=True)
-        verdict = (sums.filter(~F.col("accepted"))
+        verdict = (sums.filter(F.col("status") == "U")
                    .groupBy(key)
                    .agg(F.bool_or(F.col("acc_before") + F.col("amount") > F.col("capacity"))
                         .alias("reject"),
                         F.bool_and(F.col("pend_before") + F.col("amount") <= F.col("capacity"))
                         .alias("fit"))
-                   .select(key, F.when(F.col("reject"), F.lit(False))
-                           .when(F.col("fit"), F.lit(True)).alias("verdict"))
-                   .filter(F.col("verdict").isNotNull()))
-        verdict = verdict.checkpoint(eager=True)
-        decided.append(verdict.filter(~F.col("verdict")).select(key))
-        rejected_now = verdict.filter(~F.col("verdict")).select(key)
-        accepted_now = verdict.filter(F.col("verdict")).select(key, F.lit(True).alias("_acc"))
-        state = (state.join(rejected_now, key, "left_anti")
-                 .join(accepted_now, key, "left")
-                 .withColumn("accepted", F.col("accepted") | F.coalesce("_acc", F.lit(False)))
-                 .drop("_acc"))
-        # Resources with nothing left to decide no longer matter.
-        open_resources = state.filter(~F.col("accepted")).select("resource").distinct()
-        state = state.join(open_resources, "resource", "left_semi").select(
-            "resource", "amount", "capacity", *carried, "accepted", BLOCK)
-        state = state.checkpoint(eager=True)
+                   .select(key, F.when(F.col("reject"), F.lit("R"))
+                           .when(F.col("fit"), F.lit("A")).alias("_new")))
+        updated = (live_rows.join(verdict, key, "left")
+                   .withColumn("status", F.coalesce("_new", "status")).drop("_new"))
+        state = updated.select("resource", "amount", "capacity", *carried, "status",
+                               BLOCK).checkpoint(eager=True)
+        decided.append(state.filter(F.col("status") == "R").select(key))
 
     rejected = hopeless
     for r in decided:
@@ -114,4 +108,5 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
     rejected = rejected.distinct().withColumn("_rej", F.lit(True))
     return (requests.select(key).distinct()
             .join(rejected, key, "left")
-            .select(key, F.col("_rej").isNull().alias("accepted")))
+            .select(key, F.col("_rej").isNull().alias("accepted"))
+            .checkpoint(eager=True))
