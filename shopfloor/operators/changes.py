@@ -650,7 +650,7 @@ def replay_forms(shop: Shop) -> ReplayResult:
         # Each step's tables are checkpointed, so later plans start from data
         # rather than from the whole chain of earlier changes.
         res = op(current)
-        rejected.append(res.rejected.checkpoint(eager=True))
+        rejected.append(res.rejected)
         return current.replace(**{k: v.checkpoint(eager=True) for k, v in res.tables.items()})
 
     state = shop
@@ -686,3 +686,116 @@ def replay_summary(shop: Shop, result: ReplayResult) -> DataFrame:
             .cast("long").alias("forms_applied"),
             applied.select("_r").scalar().cast("long").alias("forms_rejected")))
     return _union(*parts)
+
+# Shapes of accepted form text, as DuckDB regular expressions.
+_DEC = "'\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*'"
+_INT = "'\\s*[+-]?[0-9]+\\s*'"
+_DATE = "'[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}'"
+
+
+def _sql_decimal(c: str, t: str = "DECIMAL(12,2)") -> str:
+    return (f"CASE WHEN regexp_full_match(coalesce({c}, ''), {_DEC}) "
+            f"THEN TRY_CAST(TRY_CAST(trim({c}) AS DECIMAL(38,10)) AS {t}) END")
+
+
+def _sql_long(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(coalesce({c}, ''), {_INT}) THEN TRY_CAST(trim({c}) AS BIGINT) END"
+
+
+def _sql_expiry_ok(c: str) -> str:
+    return (f"({c} IS NULL OR {c} = '' OR (regexp_full_match({c}, {_DATE}) "
+            f"AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL))")
+
+
+def _sql_expiry(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} = '' THEN NULL ELSE CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"
+
+
+def _sql_blank(c: str) -> str:
+    return f"regexp_full_match(coalesce({c}, ''), '\\s*')"
+
+
+STOCK_EDIT_SQL = f"""
+WITH e AS (
+  SELECT target_key AS upc, seq,
+         {_sql_decimal('fields.price')} AS price, {_sql_long('fields.quantity')} AS quantity,
+         {_sql_expiry('fields.expiration_date')} AS expiration_date,
+         fields.is_promotional IS NOT NULL AS is_promotional,
+         {_sql_expiry_ok('fields.expiration_date')} AS expiry_ok
+  FROM form_posts WHERE form = 'stock_edit'),
+v AS (SELECT * FROM e WHERE price IS NOT NULL AND quantity IS NOT NULL AND price >= 0
+        AND quantity >= 0 AND expiry_ok),
+w AS (SELECT * FROM v WHERE seq = (SELECT max(seq) FROM v v2 WHERE v2.upc = v.upc))
+SELECT s.upc,
+       CASE WHEN w.upc IS NULL THEN s.price ELSE w.price END AS price,
+       CASE WHEN w.upc IS NULL THEN s.quantity ELSE w.quantity END AS quantity,
+       CASE WHEN w.upc IS NULL THEN s.expiration_date ELSE w.expiration_date END AS expiration_date,
+       CASE WHEN w.upc IS NULL THEN s.is_promotional ELSE w.is_promotional END AS is_promotional,
+       CASE WHEN w.upc IS NULL THEN s.promo_price
+            WHEN w.is_promotional THEN CAST(round(w.price * 0.8, 2) AS DECIMAL(12,2)) END
+         AS promo_price,
+       s.product_id
+FROM store_product s LEFT JOIN w ON w.upc = s.upc
+"""
+
+CARD_EDIT_SQL = f"""
+WITH e AS (
+  SELECT target_key AS card_number, seq, fields.last_name AS last_name,
+         fields.first_name AS first_name, coalesce(fields.middle_name, '') AS middle_name,
+         fields.phone AS phone,
+         CASE WHEN {_sql_blank('fields.city')} THEN '' ELSE fields.city END AS city,
+         CASE WHEN {_sql_blank('fields.street')} THEN '' ELSE fields.street END AS street,
+         CASE WHEN {_sql_blank('fields.postal_code')} THEN '' ELSE fields.postal_code END
+           AS postal_code,
+         {_sql_decimal('fields.discount_percent', 'DECIMAL(5,2)')} AS discount_percent
+  FROM form_posts
+  WHERE form = 'card_edit' AND NOT {_sql_blank('fields.last_name')}
+    AND NOT {_sql_blank('fields.first_name')} AND NOT {_sql_blank('fields.phone')}
+    AND regexp_full_match(coalesce(fields.phone, ''), '\\+380[0-9]{{9}}')),
+v AS (SELECT * FROM e WHERE discount_percent IS NOT NULL AND discount_percent >= 0),
+w AS (SELECT * FROM v WHERE seq = (SELECT max(seq) FROM v v2 WHERE v2.card_number = v.card_number))
+SELECT c.card_number,
+       CASE WHEN w.seq IS NULL THEN c.last_name ELSE w.last_name END AS last_name,
+       CASE WHEN w.seq IS NULL THEN c.first_name ELSE w.first_name END AS first_name,
+       CASE WHEN w.seq IS NULL THEN c.middle_name ELSE w.middle_name END AS middle_name,
+       CASE WHEN w.seq IS NULL THEN c.phone ELSE w.phone END AS phone,
+       CASE WHEN w.seq IS NULL THEN c.city ELSE w.city END AS city,
+       CASE WHEN w.seq IS NULL THEN c.street ELSE w.street END AS street,
+       CASE WHEN w.seq IS NULL THEN c.postal_code ELSE w.postal_code END AS postal_code,
+       CASE WHEN w.seq IS NULL THEN c.discount_percent ELSE w.discount_percent END
+         AS discount_percent
+FROM customer_card c LEFT JOIN w ON w.card_number = c.card_number
+"""
+
+STOCK_RESTOCK_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM deliveries),
+p AS (
+  SELECT seq, upc, {_sql_decimal('price')} AS price, {_sql_long('quantity')} AS quantity,
+         {_sql_expiry('expiration_date')} AS expiration_date,
+         is_promotional IS NOT NULL AS is_promotional, {_sql_long('product_id')} AS pid,
+         {_sql_blank('upc')} AS blank_upc, {_sql_expiry_ok('expiration_date')} AS expiry_ok
+  FROM d),
+v AS (SELECT *, EXISTS (SELECT 1 FROM store_product s WHERE s.upc = p.upc) AS known
+      FROM p WHERE price IS NOT NULL AND quantity IS NOT NULL AND price >= 0 AND quantity >= 0
+        AND expiry_ok),
+f AS (SELECT upc, min(seq) AS first_seq FROM v
+      WHERE NOT known AND NOT blank_upc AND pid IS NOT NULL AND price <> 0 AND quantity <> 0
+      GROUP BY upc),
+a AS (SELECT v.* FROM v LEFT JOIN f ON f.upc = v.upc WHERE v.known OR v.seq >= f.first_seq),
+last AS (SELECT * FROM a WHERE seq = (SELECT max(seq) FROM a a2 WHERE a2.upc = a.upc)),
+firsts AS (SELECT * FROM a WHERE seq = (SELECT min(seq) FROM a a2 WHERE a2.upc = a.upc)),
+t AS (SELECT l.upc, (SELECT sum(quantity) FROM a WHERE a.upc = l.upc) AS added,
+             l.price, l.expiration_date, l.is_promotional, fi.pid
+      FROM last l JOIN firsts fi ON fi.upc = l.upc)
+SELECT coalesce(s.upc, t.upc) AS upc,
+       CASE WHEN t.upc IS NULL THEN s.price ELSE t.price END AS price,
+       CAST(coalesce(s.quantity, 0) + coalesce(t.added, 0) AS BIGINT) AS quantity,
+       CASE WHEN t.upc IS NULL THEN s.expiration_date ELSE t.expiration_date END
+         AS expiration_date,
+       CASE WHEN t.upc IS NULL THEN s.is_promotional ELSE t.is_promotional END AS is_promotional,
+       CASE WHEN t.upc IS NULL THEN s.promo_price
+            WHEN t.is_promotional THEN CAST(round(t.price * 0.8, 2) AS DECIMAL(12,2)) END
+         AS promo_price,
+       coalesce(s.product_id, t.pid) AS product_id
+FROM store_product s FULL JOIN t ON t.upc = s.upc
+"""

@@ -234,3 +234,6 @@ class Shop:
     baskets = property(lambda self: self.table("baskets"))
     deliveries = property(lambda self: self.table("deliveries"))
     form_posts = property(lambda self: self.table("form_posts"))
+
+
+RECEIPT_ITEM_SCAN_SQL = "SELECT id, receipt_number, upc, quantity FROM receipt_item"

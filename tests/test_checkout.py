@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -106,3 +107,28 @@ def test_settlement_with_unit_capacities(spark):
     got = {r.request_id: r.accepted
            for r in settle_in_order(requests, demands, capacity, ["seq"]).collect()}
     assert got == {1: False, 2: True, 3: False}
+
+
+def _rows(con, root, table):
+    cur = con.execute(f"SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    names = [d[0] for d in cur.description]
+    return [dict(zip(names, r)) for r in cur.fetchall()]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_checkout_matches_model_on_whole_tables(spark, scale):
+    import duckdb
+    from conftest import data_root
+    from shopfloor.sources.tables import Shop
+    root = data_root(scale)
+    res = checkout(Shop.open(spark, root))
+    con = duckdb.connect()
+    max_line = con.execute(
+        f"SELECT coalesce(max(id), 0) FROM read_parquet('{root}/receipt_item.parquet')").fetchone()[0]
+    dmodel, smodel, lmodel = models.checkout_model(
+        _rows(con, root, "baskets"), _rows(con, root, "employee"),
+        _rows(con, root, "store_product"), _rows(con, root, "customer_card"),
+        [r["receipt_number"] for r in _rows(con, root, "receipt")], max_line)
+    assert {r.basket_id: tuple(r)[1:] for r in res.decisions.collect()} == dmodel
+    assert {r.upc: r.quantity for r in res.stock.collect()} == smodel
+    assert sorted(tuple(r) for r in res.new_lines.collect()) == sorted(lmodel)
