@@ -50,3 +50,104 @@ def checkout_model(baskets, employees, stock, cards, receipts, max_line_id):
             line_id += 1
             lines.append((line_id, number, i["upc"], i["quantity"]))
     return decisions, left, lines
+
+
+POSITIONS = ("Касир", "Менеджер")
+_INT = re.compile(r"\s*[+-]?[0-9]+\s*")
+_DEC = re.compile(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*")
+_DATE = re.compile(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
+
+
+def _int(text):
+    return int(text.strip()) if text is not None and _INT.fullmatch(text) else None
+
+
+def _money(text):
+    from decimal import ROUND_HALF_UP, Decimal
+    if text is None or not _DEC.fullmatch(text):
+        return None
+    return Decimal(text.strip()).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def _date(text):
+    import datetime as dt
+    if text is None or not _DATE.fullmatch(text):
+        return None
+    y, m, d = (int(x) for x in text.split("-"))
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+def _staff_fields(post):
+    """Parse a staff form as the shop does; None when a field rule fails."""
+    f = post["fields"]
+    name = (f["full_name"] or "").strip()
+    if not name:
+        return None
+    parts = re.split(r"\s+", name, maxsplit=2)
+    last, first, middle = (parts + ["", ""])[:3]
+    if f["address"] is None or len(f["address"].split(",")) != 3:
+        return None
+    city, street, postal = (p.strip() for p in f["address"].split(","))
+    salary = _money(f["salary"])
+    birth, start = _date(f["birth_date"]), _date(f["start_date"])
+    email, phone = f["email"], f["phone"]
+    if (_int(post["target_key"]) is None or f["position"] not in POSITIONS or salary is None
+            or salary < 0 or birth is None or start is None
+            or not (phone and re.fullmatch(r"\+380[0-9]{9}", phone))
+            or not (email and re.fullmatch(r"[^@]+@[^@]+", email))):
+        return None
+    return dict(id=_int(post["target_key"]), last_name=last, first_name=first,
+                middle_name=middle, position=f["position"], salary=salary, start_date=start,
+                birth_date=birth, phone=phone, city=city, street=street, postal_code=postal,
+                password=f["password"], email=email)
+
+
+def _age(birth, day):
+    return day.year - birth.year - ((day.month, day.day) < (birth.month, birth.day))
+
+
+def employee_add_model(posts, employees):
+    """Apply staff add forms one at a time in seq order; returns the new table as dicts."""
+    table = [dict(e) for e in employees]
+    ids = {e["id"] for e in table}
+    emails = {e["email"] for e in table}
+    for p in sorted((p for p in posts if p["form"] == "employee_add"), key=lambda p: p["seq"]):
+        row = _staff_fields(p)
+        if row is None or _age(row["birth_date"], p["posted_at"].date()) < 18:
+            continue
+        if row["id"] in ids or row["email"] in emails:
+            continue
+        ids.add(row["id"])
+        emails.add(row["email"])
+        table.append(row)
+    return table
+
+
+def employee_edit_model(posts, employees):
+    """Apply staff edit forms as the batch rules state them; returns the new table."""
+    by_id = {e["id"]: dict(e) for e in employees}
+    owner = {e["email"]: e["id"] for e in employees}
+    valid = {}
+    for p in sorted((p for p in posts if p["form"] == "employee_edit"), key=lambda p: p["seq"]):
+        row = _staff_fields(p)
+        if row is None or row["id"] not in by_id:
+            continue
+        if row["email"] in owner and owner[row["email"]] != row["id"]:
+            continue
+        valid.setdefault(row["id"], []).append((p["seq"], row))
+    winners = {}
+    for i, edits in valid.items():
+        seq, row = edits[-1]
+        given = [r["password"] for _, r in edits if r["password"]]
+        row = dict(row, password=given[-1] if given else by_id[i]["password"])
+        winners[i] = (seq, row)
+    first_seq = {}
+    for i, (seq, row) in winners.items():
+        first_seq[row["email"]] = min(seq, first_seq.get(row["email"], seq))
+    for i, (seq, row) in winners.items():
+        if first_seq[row["email"]] == seq:
+            by_id[i] = row
+    return list(by_id.values())

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from builders import card, employee, money, post, shop, stock
 from shopfloor.operators import changes, keys
 
@@ -211,3 +213,31 @@ def test_resolve_upcs_continues_from_textual_max(spark):
              store_product=[stock("900", 1, 1, product_id=1), stock("1000", 2, 1, product_id=1)])
     got = {r.product_id: (r.exists, r.upc) for r in keys.resolve_upcs(s).collect()}
     assert got == {1: (True, "1000"), 2: (False, "901"), 3: (False, "902")}
+
+
+def _table_rows(root, table):
+    import duckdb
+    con = duckdb.connect()
+    cur = con.execute(f"SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    names = [d[0] for d in cur.description]
+    return [dict(zip(names, r)) for r in cur.fetchall()]
+
+
+def _as_tuples(rows):
+    from shopfloor.sources.tables import EMPLOYEE
+    cols = [f.name for f in EMPLOYEE.fields]
+    return sorted((tuple(r[c] for c in cols) for r in rows), key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_staff_changes_match_one_at_a_time_models(spark, scale):
+    import models
+    from conftest import data_root
+    from shopfloor.sources.tables import Shop
+    root = data_root(scale)
+    shop_ = Shop.open(spark, root)
+    posts, staff = _table_rows(root, "form_posts"), _table_rows(root, "employee")
+    added = [r.asDict() for r in changes.employee_insert(shop_).table.collect()]
+    assert _as_tuples(added) == _as_tuples(models.employee_add_model(posts, staff))
+    edited = [r.asDict() for r in changes.employee_update(shop_).table.collect()]
+    assert _as_tuples(edited) == _as_tuples(models.employee_edit_model(posts, staff))
