@@ -27,22 +27,32 @@ from shopfloor.operators.listings import receipt_list
 from shopfloor.sources.tables import Shop
 
 
-def receipt_values(shop: Shop, rule: str = "list") -> DataFrame:
+def receipt_values(shop: Shop, rule: str = "list", only: DataFrame | None = None) -> DataFrame:
     """(receipt_number, value): sum of quantity x price over lines whose UPC is in stock.
 
     Receipts without a priced line do not appear, so a left join gives NULL
-    (analytics) or, coalesced, 0 (listings).
+    (analytics) or, coalesced, 0 (listings). With `only` (a frame of receipt
+    numbers), lines of other receipts are dropped before aggregating; a short
+    period's numbers are then broadcast and the lines filtered as they are
+    read.
     """
     stock = shop.store_product.select("upc", prices.price_by_rule(rule).alias("_price"))
-    return (shop.receipt_item.select("receipt_number", "upc", "quantity")
-            .join(stock, "upc")
+    lines = shop.receipt_item.select("receipt_number", "upc", "quantity")
+    if only is not None:
+        lines = lines.join(only.select("receipt_number"), "receipt_number", "left_semi")
+    return (lines.join(stock, "upc")
             .groupBy("receipt_number")
             .agg(F.sum(F.col("quantity") * F.col("_price")).cast(TOTAL).alias("value")))
 
 
-def receipt_totals(receipts: DataFrame, shop: Shop, rule: str = "promo_or_list") -> DataFrame:
-    """Receipts with total_sum (0 without priced lines) and VAT, 20% of the gross total."""
-    values = receipt_values(shop, rule)
+def receipt_totals(receipts: DataFrame, shop: Shop, rule: str = "promo_or_list",
+                   restrict: bool = False) -> DataFrame:
+    """Receipts with total_sum (0 without priced lines) and VAT, 20% of the gross total.
+
+    `restrict` prices only the lines of the given receipts (worth it when
+    they are a filtered part of the table).
+    """
+    values = receipt_values(shop, rule, only=receipts if restrict else None)
     return (receipts.join(values, "receipt_number", "left")
             .withColumn("total_sum", F.coalesce(F.col("value"), F.lit(0)).cast(TOTAL))
             .withColumn("vat", vat("total_sum"))
@@ -59,7 +69,8 @@ def receipt_register(shop: Shop, viewer_id: int, employee_id: int | None = None,
     passes through the Python driver and no window gathers the table.
     """
     listed = receipt_list(shop, viewer_id, employee_id, date_from, date_to, number_prefix)
-    totals = receipt_totals(listed.select("receipt_number", "date", "employee_id"), shop)
+    totals = receipt_totals(listed.select("receipt_number", "date", "employee_id"), shop,
+                            restrict=True)
     grand = totals.select(F.coalesce(F.sum("total_sum"), F.lit(0)).cast(TOTAL)).scalar()
     return (totals.select("receipt_number", "date", "employee_id", "total_sum", "vat",
                           grand.alias("grand_total"))
@@ -70,7 +81,7 @@ def sales_total(shop: Shop, viewer_id: int, employee_id: int | None = None,
                 date_from: str | None = None, date_to: str | None = None) -> DataFrame:
     """One row: the promo-aware sales total of a period, for one cashier or all."""
     listed = receipt_list(shop, viewer_id, employee_id, date_from, date_to)
-    totals = receipt_totals(listed.select("receipt_number"), shop)
+    totals = receipt_totals(listed.select("receipt_number"), shop, restrict=True)
     return totals.agg(F.coalesce(F.sum("total_sum"), F.lit(0)).cast(TOTAL).alias("total_sum"))
 
 
