@@ -322,3 +322,14 @@ def form_replay(spark: SparkSession, root: str) -> DataFrame:
     """Per table: rows before and after replaying every submitted form, and form counts."""
     shop = _shop(spark, root)
     return changes.replay_summary(shop, changes.replay_forms(shop))
+
+
+def sales_total(spark: SparkSession, root: str, viewer_id: int = 100,
+                date_from: str = "2025-01-01", date_to: str = "2025-12-31") -> DataFrame:
+    """One row: the promo-aware sales total of a period (whole days), as a viewer sees it."""
+    return sales.sales_total(_shop(spark, root), viewer_id, None, date_from, date_to)
+
+
+def basket_consolidate(spark: SparkSession, root: str) -> DataFrame:
+    """Posted baskets with repeated scans of a UPC merged, lines numbered by first scan."""
+    return sales.basket_consolidate(sales.basket_lines(_shop(spark, root).baskets))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import prices, text
@@ -225,12 +225,13 @@ def basket_lines(baskets: DataFrame) -> DataFrame:
 
 def basket_consolidate(lines: DataFrame) -> DataFrame:
     """Repeated scans of a UPC in one basket become one line with the summed quantity,
-    numbered (from 1) in order of first scan."""
+    numbered (from 1) in order of first scan. A window per basket is bounded by the
+    basket's own distinct UPCs."""
     merged = lines.groupBy("basket_id", "upc").agg(F.sum("quantity").alias("quantity"),
                                                    F.min("pos").alias("_first"))
-    from pyspark.sql import Window
     w = Window.partitionBy("basket_id").orderBy("_first")
-    return merged.select("basket_id", F.row_number().over(w).alias("line"), "upc", "quantity")
+    return merged.select("basket_id", F.row_number().over(w).alias("line"), "upc",
+                         F.col("quantity").cast("long").alias("quantity"))
 
 
 def basket_quote(shop: Shop, baskets: DataFrame | None = None) -> DataFrame:
@@ -377,3 +378,22 @@ SELECT b.basket_id, CAST(coalesce(t.total, 0) AS DECIMAL(38,2)) AS total,
 FROM b LEFT JOIN t ON t.basket_id = b.basket_id
 LEFT JOIN customer_card c ON c.card_number = b.card_number
 """
+
+SALES_TOTAL_SQL = f"""
+SELECT CAST(coalesce(sum({_PROMO_TOTAL}), 0) AS DECIMAL(38,2)) AS total_sum
+FROM receipt r
+WHERE EXISTS (SELECT 1 FROM employee e WHERE e.id = r.employee_id)
+  AND r.date >= TIMESTAMP '2025-01-01 00:00:00' AND r.date < TIMESTAMP '2026-01-01 00:00:00'
+"""
+
+BASKET_CONSOLIDATE_SQL = """
+WITH b AS (SELECT basket_id, any_value(items) AS items FROM baskets GROUP BY basket_id),
+l AS (SELECT b.basket_id, u.pos, u.item.upc AS upc, u.item.quantity AS quantity
+      FROM b, LATERAL (SELECT unnest(b.items) AS item,
+                              generate_subscripts(b.items, 1) AS pos) u),
+m AS (SELECT basket_id, upc, sum(quantity) AS quantity, min(pos) AS first_pos
+      FROM l GROUP BY basket_id, upc)
+SELECT basket_id, row_number() OVER (PARTITION BY basket_id ORDER BY first_pos) AS line, upc,
+       CAST(quantity AS BIGINT) AS quantity
+FROM m
+"""
