@@ -667,25 +667,26 @@ def replay_forms(shop: Shop) -> ReplayResult:
 
 def replay_summary(shop: Shop, result: ReplayResult) -> DataFrame:
     """Per table: rows before and after the replay, forms applied and forms rejected."""
-    posts = shop.form_posts.select("seq", "form")
-    rej = result.rejected.select("seq").distinct().withColumn("_rejected", F.lit(True))
-    per_form = (posts.join(rej, "seq", "left")
-                .groupBy("form").agg(F.count(F.lit(1)).alias("_posted"),
-                                     F.count("_rejected").alias("_rejected")))
-    parts = []
-    for table, forms in FORM_TABLES.items():
-        before = shop.table(table).agg(F.count(F.lit(1)).alias("rows_before"))
-        after = result.tables[table].agg(F.count(F.lit(1)).alias("rows_after"))
-        applied = (per_form.filter(F.col("form").isin(*forms))
-                   .agg(F.coalesce(F.sum("_posted"), F.lit(0)).alias("_p"),
-                        F.coalesce(F.sum("_rejected"), F.lit(0)).alias("_r")))
-        parts.append(before.select(
-            F.lit(table).alias("table_name"), "rows_before",
-            after.select("rows_after").scalar().alias("rows_after"),
-            (applied.select("_p").scalar() - applied.select("_r").scalar())
-            .cast("long").alias("forms_applied"),
-            applied.select("_r").scalar().cast("long").alias("forms_rejected")))
-    return _union(*parts)
+    spark = shop.spark
+    form_table = spark.createDataFrame(
+        [(form, table) for table, forms in FORM_TABLES.items() for form in forms],
+        "form string, table_name string")
+    rej = result.rejected.select("seq").distinct().withColumn("_rejected", F.lit(1))
+    per_table = (shop.form_posts.select("seq", "form").join(rej, "seq", "left")
+                 .join(form_table, "form")
+                 .groupBy("table_name")
+                 .agg(F.count(F.lit(1)).alias("_posted"),
+                      F.coalesce(F.sum("_rejected"), F.lit(0)).alias("_rejected")))
+    before = _union(*[shop.table(t).agg(F.count(F.lit(1)).alias("rows_before"))
+                      .withColumn("table_name", F.lit(t)) for t in FORM_TABLES])
+    after = _union(*[result.tables[t].agg(F.count(F.lit(1)).alias("rows_after"))
+                     .withColumn("table_name", F.lit(t)) for t in FORM_TABLES])
+    return (before.join(after, "table_name").join(per_table, "table_name", "left")
+            .select("table_name", "rows_before", "rows_after",
+                    (F.coalesce("_posted", F.lit(0)) - F.coalesce("_rejected", F.lit(0)))
+                    .cast("long").alias("forms_applied"),
+                    F.coalesce("_rejected", F.lit(0)).cast("long").alias("forms_rejected")))
+
 
 # Shapes of accepted form text, as DuckDB regular expressions.
 _DEC = "'\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*'"
