@@ -136,3 +136,46 @@ SELECT 'receipt_item', CAST(id AS VARCHAR), 'upc', upc
 FROM receipt_item i WHERE upc IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM store_product s WHERE s.upc = i.upc)
 """
+
+
+def enforce_keys(existing: DataFrame, rows: DataFrame, key: str, unique: tuple[str, ...] = (),
+                 required: tuple[str, ...] = (), order: str = "seq") -> tuple[DataFrame, DataFrame]:
+    """Split new rows into those that may be inserted and rejects with a reason.
+
+    A row is rejected when a required column is NULL, or when its key or a
+    unique column's value is held by the table or by an earlier accepted row
+    (in `order`). A row rejected for one value does not claim the others, so
+    the values are settled in order by the admission engine, each value a
+    resource of capacity one.
+    """
+    from shopfloor.plans.settle import settle_in_order
+    cols = (key, *unique)
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"{c} is NULL"))
+                                        for c in required]))
+    tagged = rows.withColumn("_missing", missing)
+    bad = tagged.filter(F.size("_missing") > 0).select(
+        "*", F.array_join("_missing", ", ").alias("reason")).drop("_missing")
+    ok = tagged.filter(F.size("_missing") == 0).drop("_missing")
+
+    def resource(c: str) -> F.Column:
+        return F.concat(F.lit(c + ":"), F.col(c).cast("string"))
+
+    taken = None
+    for c in cols:
+        part = existing.select(resource(c).alias("resource"))
+        taken = part if taken is None else taken.unionByName(part)
+    demands = None
+    for c in cols:
+        part = ok.filter(F.col(c).isNotNull()).select(
+            F.col(order).alias("request_id"), resource(c).alias("resource"), F.lit(1).alias("amount"))
+        demands = part if demands is None else demands.unionByName(part)
+    capacity = (demands.select("resource").distinct()
+                .join(taken.distinct().withColumn("_taken", F.lit(True)), "resource", "left")
+                .select("resource", F.when(F.col("_taken"), 0).otherwise(1).alias("capacity")))
+    verdict = settle_in_order(ok.select(F.col(order).alias("request_id"), order), demands,
+                              capacity, [order], key="request_id")
+    decided = ok.join(verdict.withColumnRenamed("request_id", order), order)
+    accepted = decided.filter("accepted").drop("accepted")
+    clash = (decided.filter(~F.col("accepted")).drop("accepted")
+             .withColumn("reason", F.lit("key or unique value already in use")))
+    return accepted, bad.unionByName(clash)

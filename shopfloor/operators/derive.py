@@ -169,3 +169,35 @@ SELECT upc, price, quantity, expiration_date,
        product_id
 FROM store_product
 """
+
+
+NAME_STYLES = ("strict", "compact", "given_first", "short")
+
+
+def format_names(df: DataFrame, style: str, out: str = "full_name",
+                 last: str = "last_name", first: str = "first_name",
+                 middle: str = "middle_name") -> DataFrame:
+    """Add a display name: `strict` (NULL if any part is NULL), `compact` (empty parts
+    skipped), `given_first` (first middle last, empty parts skipped) or `short` (last first)."""
+    from shopfloor.functions import text
+    if style == "strict":
+        c = text.strict_name(last, first, middle)
+    elif style == "compact":
+        c = text.compact_join(" ", last, first, middle)
+    elif style == "given_first":
+        c = text.compact_join(" ", first, middle, last)
+    elif style == "short":
+        c = text.short_name(last, first)
+    else:
+        raise ValueError(f"unknown name style {style!r}; expected one of {NAME_STYLES}")
+    return df.withColumn(out, c)
+
+
+def format_addresses(df: DataFrame, skip_empty: bool = True, sep: str = ", ",
+                     out: str = "address") -> DataFrame:
+    """Add 'city, street, postal code'; with `skip_empty`, empty or NULL parts are left out."""
+    from shopfloor.functions import text
+    parts = ("city", "street", "postal_code")
+    c = (text.compact_join(sep, *parts) if skip_empty
+         else F.concat_ws(sep, *[F.coalesce(F.col(p), F.lit("")) for p in parts]))
+    return df.withColumn(out, c)

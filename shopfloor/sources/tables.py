@@ -237,3 +237,35 @@ class Shop:
 
 
 RECEIPT_ITEM_SCAN_SQL = "SELECT id, receipt_number, upc, quantity FROM receipt_item"
+
+
+# The default manager every new shop database starts with.
+DEFAULT_MANAGER = dict(
+    id=100, last_name="Адміністратор", first_name="Головний", middle_name=None,
+    position="Менеджер", salary=None, start_date=None, birth_date=None, phone="+380000000000",
+    city="", street="", postal_code="", password="", email="admin@shop.local")
+
+
+def init_catalog(spark: SparkSession, root: str, reset: bool = False,
+                 manager: dict | None = None) -> None:
+    """Create the seven shop tables under `root` when absent, the staff table holding one
+    manager (id 100). With `reset`, every table is recreated empty but for that manager."""
+    import datetime as dt
+    from decimal import Decimal
+    row = dict(DEFAULT_MANAGER if manager is None else manager)
+    row.setdefault("salary", None)
+    row["salary"] = row["salary"] if row["salary"] is not None else Decimal("0.00")
+    row["start_date"] = row["start_date"] or dt.date.today()
+    row["birth_date"] = row["birth_date"] or dt.date(1970, 1, 1)
+    mode = "overwrite" if reset else "ignore"
+    for name in SHOP_TABLES:
+        schema = SCHEMAS[name]
+        rows = [tuple(row.get(f.name) for f in schema.fields)] if name == "employee" else []
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode(mode).parquet(
+            table_path(root, name))
+
+
+def read_baskets_json(spark: SparkSession, path: str) -> DataFrame:
+    """Baskets posted as JSON lines {basket_id, employee_id, ts, card_number, items: [{upc,
+    quantity}]}; fields beyond these are ignored, missing ones are NULL."""
+    return spark.read.schema(BASKETS).json(path)

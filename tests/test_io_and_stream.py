@@ -115,3 +115,28 @@ def test_stream_restart_resumes_from_checkpoint(spark, scratch):
 def test_stream_source_schema_is_fixed(spark):
     df = spark.readStream.schema(BASKETS).parquet(data_root("sf0.001"))
     assert df.schema == BASKETS
+
+
+def test_catalog_init_creates_tables_once(spark, scratch):
+    from shopfloor.sources.tables import SHOP_TABLES, init_catalog
+    root = os.path.join(scratch, "shop")
+    init_catalog(spark, root)
+    for name in SHOP_TABLES:
+        assert read_table(spark, root, name, verify=True).count() == (1 if name == "employee" else 0)
+    staff = read_table(spark, root, "employee").collect()[0]
+    assert (staff.id, staff.position) == (100, "Менеджер")
+    init_catalog(spark, root)  # present tables are left alone
+    assert read_table(spark, root, "employee").count() == 1
+
+
+def test_json_baskets_keep_nested_items(spark, scratch):
+    from shopfloor.sources.tables import read_baskets_json
+    path = os.path.join(scratch, "baskets.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"basket_id": 1, "employee_id": 101, "ts": "2027-01-01T10:00:00", '
+                '"card_number": null, "items": [{"upc": "a", "quantity": 2}], "extra": 5}\n')
+        f.write('{"basket_id": 2, "employee_id": 101, "ts": "2027-01-01T10:05:00"}\n')
+    rows = {r.basket_id: r for r in read_baskets_json(spark, path).collect()}
+    assert rows[1].items[0].upc == "a" and rows[1].items[0].quantity == 2
+    assert rows[2].items is None
+    assert rows[1].ts == datetime(2027, 1, 1, 10, 0, 0)

@@ -228,3 +228,29 @@ def test_unsold_regular_products_keeps_duplicates(spark):
              receipt_item=[line(1, "R1", "c", 1)])
     got = sorted(r.id for r in catalog.unsold_regular_products(s, "Напої").collect())
     assert got == [1, 1]
+
+
+def test_name_styles_and_addresses(spark):
+    s = shop(spark, customer_card=[card("1", middle=None, street=""), card("2", middle="")])
+    styles = {style: {r.card_number: r.full_name
+                      for r in derive.format_names(s.customer_card, style).collect()}
+              for style in derive.NAME_STYLES}
+    assert styles["strict"] == {"1": None, "2": "Мороз Анна "}
+    assert styles["compact"] == {"1": "Мороз Анна", "2": "Мороз Анна"}
+    assert styles["given_first"] == {"1": "Анна Мороз", "2": "Анна Мороз"}
+    assert styles["short"] == {"1": "Мороз Анна", "2": "Мороз Анна"}
+    skip = {r.card_number: r.address for r in derive.format_addresses(s.customer_card).collect()}
+    keep = {r.card_number: r.address
+            for r in derive.format_addresses(s.customer_card, False, " ").collect()}
+    assert skip["1"] == "Львів, 79000" and keep["1"] == "Львів  79000"
+
+
+def test_enforce_keys_lets_a_refused_row_free_its_other_values(spark):
+    from shopfloor.operators.audit import enforce_keys
+    existing = spark.createDataFrame([(1, "a@x")], "id long, email string")
+    rows = spark.createDataFrame(
+        [(1, 2, "a@x"), (2, 2, "b@x"), (3, 3, "b@x"), (4, None, "c@x"), (5, 5, None)],
+        "seq long, id long, email string")
+    ok, bad = enforce_keys(existing, rows, "id", unique=("email",), required=("id",))
+    assert sorted(r.seq for r in ok.collect()) == [2, 5]
+    assert sorted(r.seq for r in bad.collect()) == [1, 3, 4]
