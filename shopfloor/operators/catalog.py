@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions import prices, text
 from shopfloor.functions.money import TOTAL
 from shopfloor.functions.validate import CASHIER, is_cashier
+from shopfloor.plans.joins import left_join_nullable_key
 from shopfloor.sources.tables import Shop
 
 
@@ -49,8 +50,8 @@ def receipt_headers(shop: Shop) -> DataFrame:
     card = shop.customer_card.select(
         F.col("card_number").alias("customer_card_number"),
         text.short_name().alias("card_holder"), "discount_percent")
-    return (shop.receipt.join(emp, "employee_id")
-            .join(card, "customer_card_number", "left")
+    return (left_join_nullable_key(shop.receipt.join(emp, "employee_id"), card,
+                                   "customer_card_number")
             .select("receipt_number", "date", "employee_id", "cashier_name",
                     "customer_card_number", "card_holder", "discount_percent"))
 

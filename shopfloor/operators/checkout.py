@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.validate import CASHIER
 from shopfloor.operators.keys import assign_receipt_numbers, next_key, receipt_number_base
 from shopfloor.plans.commit import commit_tables
+from shopfloor.plans.joins import left_join_nullable_key
 from shopfloor.plans.ordering import number_rows
 from shopfloor.plans.settle import settle_in_order
 from shopfloor.sources.tables import RECEIPT, RECEIPT_ITEM, STORE_PRODUCT, Shop
@@ -121,8 +122,7 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
                               F.when(~F.col("accepted"), F.lit("not enough stock"))))
 
     cards = shop.customer_card.select("card_number", F.lit(True).alias("_card_exists"))
-    accepted = (decided.filter("accepted")
-                .join(cards, "card_number", "left")
+    accepted = (left_join_nullable_key(decided.filter("accepted"), cards, "card_number")
                 .withColumn("card_number", F.when(F.col("_card_exists") & (F.col("card_number") != ""),
                                                   F.col("card_number")))
                 .select("basket_id", "employee_id", "ts", "card_number"))

@@ -24,6 +24,7 @@ from shopfloor.functions import prices, text
 from shopfloor.functions.money import TOTAL, discounted, mean_to_cent, round2, vat
 from shopfloor.functions.validate import CASHIER
 from shopfloor.operators.listings import receipt_list
+from shopfloor.plans.joins import left_join_nullable_key
 from shopfloor.sources.tables import Shop
 
 
@@ -96,7 +97,7 @@ def receipt_settlement(shop: Shop) -> DataFrame:
         "receipt_number", F.col("customer_card_number").alias("card_number"))
     totals = receipt_totals(receipts, shop)
     cards = shop.customer_card.select("card_number", "discount_percent")
-    return (totals.join(cards, "card_number", "left")
+    return (left_join_nullable_key(totals, cards, "card_number")
             .select("receipt_number", "card_number", F.col("total_sum").alias("total"), "vat",
                     (F.col("total_sum") - F.col("vat")).cast(TOTAL).alias("net"),
                     discounted("total_sum", "discount_percent").alias("discounted")))
@@ -247,7 +248,7 @@ def basket_quote(shop: Shop, baskets: DataFrame | None = None) -> DataFrame:
               .groupBy("basket_id")
               .agg(F.sum(F.col("quantity") * F.col("_price")).alias("_total")))
     cards = shop.customer_card.select("card_number", "discount_percent")
-    j = (heads.join(totals, "basket_id", "left").join(cards, "card_number", "left")
+    j = (left_join_nullable_key(heads.join(totals, "basket_id", "left"), cards, "card_number")
          .withColumn("total", F.coalesce(F.col("_total"), F.lit(0)).cast(TOTAL)))
     return j.select("basket_id", "total",
                     F.coalesce(discounted("total", "discount_percent"), F.col("total"))
