@@ -25,6 +25,7 @@ from shopfloor.functions.money import TOTAL, discounted, mean_to_cent, round2, v
 from shopfloor.functions.validate import CASHIER
 from shopfloor.operators.listings import receipt_list
 from shopfloor.plans.joins import left_join_nullable_key
+from shopfloor.plans.session import checkpoint_dir
 from shopfloor.sources.tables import Shop
 
 
@@ -66,12 +67,15 @@ def receipt_register(shop: Shop, viewer_id: int, employee_id: int | None = None,
     """The receipt listing: scoped and filtered receipts with promo-aware total, VAT
     and the grand total of the period on every row (0 when nothing matches).
 
-    The grand total is a scalar subquery over the same listing, so no row
-    passes through the Python driver and no window gathers the table.
+    The per-receipt totals are computed once and checkpointed; the grand
+    total is a scalar subquery over that checkpoint, so no row passes through
+    the Python driver, no window gathers the table, and the lines are not
+    aggregated twice.
     """
+    checkpoint_dir(shop.spark)
     listed = receipt_list(shop, viewer_id, employee_id, date_from, date_to, number_prefix)
     totals = receipt_totals(listed.select("receipt_number", "date", "employee_id"), shop,
-                            restrict=True)
+                            restrict=True).checkpoint(eager=True)
     grand = totals.select(F.coalesce(F.sum("total_sum"), F.lit(0)).cast(TOTAL)).scalar()
     return (totals.select("receipt_number", "date", "employee_id", "total_sum", "vat",
                           grand.alias("grand_total"))
