@@ -31,7 +31,6 @@ from shopfloor.sources.tables import (CUSTOMER_CARD, EMPLOYEE, MONEY, PERCENT, P
                                       STORE_PRODUCT, Shop)
 
 ADULT_AGE = 18
-REJECT_COLUMNS = ["seq", "form", "target_key", "reason"]
 
 
 @dataclass
@@ -74,10 +73,6 @@ def _latest(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(winner, [key, "seq"], "left_semi")
 
 
-def _empty_rejects(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "seq long, form string, target_key string, reason string")
-
-
 def _union(*frames: DataFrame) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -135,8 +130,7 @@ def _staff_rows(rows: DataFrame) -> DataFrame:
         coerce.parse_date("birth_date").alias("birth_date"),
         "phone", city.alias("city"), street.alias("street"), postal.alias("postal_code"),
         F.col("password"), F.col("email"),
-        is_blank("full_name").alias("_blank_name"), three.alias("_three"),
-        F.col("salary").alias("_salary_text"))
+        is_blank("full_name").alias("_blank_name"), three.alias("_three"))
 
 
 def _staff_checks(r: DataFrame) -> list[tuple[Column, str]]:
@@ -510,8 +504,6 @@ def receipt_delete(shop: Shop) -> ChangeResult:
     return ChangeResult(receipts, unmatched, {"receipt": receipts, "receipt_item": lines})
 
 
-CARD_ADD_COLUMNS = ["seq", *CARD_COLUMNS]
-
 CATEGORY_ADD_SQL = """
 SELECT category_number, name FROM category
 UNION ALL

@@ -15,7 +15,6 @@ receipts then reuse the hash partitioning by receipt number.
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

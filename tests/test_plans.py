@@ -33,7 +33,7 @@ def test_plan_has_no_python_or_cartesian_steps(spark, name):
 
 
 def test_statistics_prune_columns_and_push_filters(spark):
-    plan = _plan(jobs.receipt_register(spark, data_root("sf0.001")))
+    plan = _plan(jobs.sales_total(spark, data_root("sf0.001")))
     assert "ReadSchema: struct<receipt_number:string,date:timestamp_ntz,employee_id:bigint>" in plan
     assert "GreaterThanOrEqual(date,2025-01-01T00:00)" in plan
     lines_scan = "ReadSchema: struct<receipt_number:string,upc:string,quantity:bigint>"
