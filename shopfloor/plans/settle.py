@@ -15,7 +15,9 @@ Settling proceeds in rounds over the still-undecided requests:
    accepted *or undecided* requests fits.
 
 The earliest undecided request always settles, so rounds end; in practice
-most settle in the first. Resources whose total demand fits are never
+most settle in the first. After each round, accepted demand ahead of a
+resource's first undecided request is folded into a lower capacity, so a
+round only touches the undecided frontier. Resources whose total demand fits are never
 binding and are left out up front, and each round's state is checkpointed to
 keep the plan short. Running sums use the skew-safe blocks of
 `shopfloor.plans.ordering`, so a popular resource does not land in one task.
@@ -40,6 +42,27 @@ class SettlementDidNotConverge(RuntimeError):
     pass
 
 
+def _compact(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Fold accepted rows that precede their resource's first undecided row into a
+    smaller capacity, and drop them.
+
+    Such rows can never change again, and every row still to be decided comes
+    after them, so removing them and lowering the capacity by their amount
+    leaves every later sum as it was. Resources with nothing undecided drop
+    out entirely. Each round then works on the undecided frontier only.
+    """
+    first_open = (rows.filter(F.col("status") == "U").groupBy("resource")
+                  .agg(F.min(F.struct(*order)).alias("_first")))
+    marked = rows.join(first_open, "resource", "left").withColumn(
+        "_done", (F.col("status") == "A")
+        & (F.col("_first").isNull() | (F.struct(*order) < F.col("_first"))))
+    used = (marked.filter("_done").groupBy("resource")
+            .agg(F.sum("amount").alias("_used")))
+    return (marked.filter(~F.col("_done")).join(used, "resource", "left")
+            .withColumn("capacity", F.col("capacity") - F.coalesce("_used", F.lit(0)))
+            .drop("_first", "_done", "_used"))
+
+
 def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame,
                     order: Sequence[str], key: str = "request_id",
                     max_rounds: int = 100_000) -> DataFrame:
@@ -98,8 +121,8 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
                            .when(F.col("fit"), F.lit("A")).alias("_new")))
         updated = (live_rows.join(verdict, key, "left")
                    .withColumn("status", F.coalesce("_new", "status")).drop("_new"))
-        state = updated.select("resource", "amount", "capacity", *carried, "status",
-                               BLOCK).checkpoint(eager=True)
+        state = _compact(updated, order).select(
+            "resource", "amount", "capacity", *carried, "status", BLOCK).checkpoint(eager=True)
         decided.append(state.filter(F.col("status") == "R").select(key))
 
     rejected = hopeless
