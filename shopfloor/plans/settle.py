@@ -17,7 +17,7 @@ Settling proceeds in rounds over the still-undecided requests:
 The earliest undecided request always settles, so rounds end; in practice
 most settle in the first. After each round, accepted demand ahead of a
 resource's first undecided request is folded into a lower capacity, so a
-round only touches the undecided frontier. Resources whose total demand fits are never
+round only touches the undecided frontier (for states beyond one block). Resources whose total demand fits are never
 binding and are left out up front, and each round's state is checkpointed to
 keep the plan short. Running sums use the skew-safe blocks of
 `shopfloor.plans.ordering`, so a popular resource does not land in one task.
@@ -96,6 +96,7 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
     # status: U undecided, A accepted, R rejected (kept for one round so the
     # round's rejections can be read back from its checkpoint).
     state = tag_blocks(live.withColumn("status", F.lit("U")), ["resource", *order])
+    large = state.rdd.getNumPartitions() > 1
     decided: list[DataFrame] = []
     rounds = 0
     while True:
@@ -121,7 +122,11 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
                            .when(F.col("fit"), F.lit("A")).alias("_new")))
         updated = (live_rows.join(verdict, key, "left")
                    .withColumn("status", F.coalesce("_new", "status")).drop("_new"))
-        state = _compact(updated, order).select(
+        # Compacting costs a few shuffles; it pays off once the state spans
+        # several blocks, where re-reading settled rows would dominate.
+        if large:
+            updated = _compact(updated, order)
+        state = updated.select(
             "resource", "amount", "capacity", *carried, "status", BLOCK).checkpoint(eager=True)
         decided.append(state.filter(F.col("status") == "R").select(key))
 

@@ -132,3 +132,19 @@ def test_checkout_matches_model_on_whole_tables(spark, scale):
     assert {r.basket_id: tuple(r)[1:] for r in res.decisions.collect()} == dmodel
     assert {r.upc: r.quantity for r in res.stock.collect()} == smodel
     assert sorted(tuple(r) for r in res.new_lines.collect()) == sorted(lmodel)
+
+
+def test_compaction_keeps_decisions(spark):
+    # Small blocks force the multi-block path with compaction on a tiny input.
+    from shopfloor.plans import ordering
+    baskets = [basket(i, T0 + timedelta(minutes=i), [("a", 1 + i % 3), ("b", 1)])
+               for i in range(1, 40)]
+    stocks = [stock("a", 1, 20), stock("b", 1, 9)]
+    saved = ordering.ROWS_PER_BLOCK
+    ordering.ROWS_PER_BLOCK = 8
+    try:
+        _, res = _run(spark, baskets, stocks)
+        got = {r.basket_id: tuple(r)[1:] for r in res.decisions.collect()}
+    finally:
+        ordering.ROWS_PER_BLOCK = saved
+    assert got == _model(baskets, stocks)[0]
