@@ -333,3 +333,9 @@ def sales_total(spark: SparkSession, root: str, viewer_id: int = 100,
 def basket_consolidate(spark: SparkSession, root: str) -> DataFrame:
     """Posted baskets with repeated scans of a UPC merged, lines numbered by first scan."""
     return sales.basket_consolidate(sales.basket_lines(_shop(spark, root).baskets))
+
+
+def daily_sales(spark: SparkSession, root: str, viewer_id: int = 100,
+                date_from: str = "2025-01-01", date_to: str = "2025-12-31") -> DataFrame:
+    """Per day and cashier: receipt count, promo-aware total and VAT over a period."""
+    return sales.daily_sales(_shop(spark, root), viewer_id, date_from, date_to)

@@ -99,8 +99,8 @@ def report_customers(shop: Shop) -> DataFrame:
 def stamped(report: DataFrame, generated_at: datetime, stamp_format: str = DEFAULT_STAMP,
             column: str = "generated_at") -> DataFrame:
     """The report with its generation stamp, formatted as the printed page shows it."""
-    return report.withColumn(
-        column, F.date_format(F.lit(generated_at).cast("timestamp_ntz"), stamp_format))
+    wall_clock = F.to_timestamp_ntz(F.lit(generated_at.strftime("%Y-%m-%d %H:%M:%S")))
+    return report.withColumn(column, F.date_format(wall_clock, stamp_format))
 
 
 def export_report(report: DataFrame, path: str, fmt: str, generated_at: datetime,

@@ -89,6 +89,20 @@ def sales_total(shop: Shop, viewer_id: int, employee_id: int | None = None,
     return totals.agg(F.coalesce(F.sum("total_sum"), F.lit(0)).cast(TOTAL).alias("total_sum"))
 
 
+def daily_sales(shop: Shop, viewer_id: int, date_from: str | None = None,
+                date_to: str | None = None) -> DataFrame:
+    """Per day and cashier over a period (whole days): receipt count, promo-aware total
+    and VAT of that total, as the viewer may see them."""
+    listed = receipt_list(shop, viewer_id, None, date_from, date_to)
+    totals = receipt_totals(listed.select("receipt_number", "date", "employee_id",
+                                          "cashier_name"), shop, restrict=True)
+    return (totals.groupBy(F.to_date("date").alias("day"), "employee_id", "cashier_name")
+            .agg(F.count(F.lit(1)).alias("receipt_count"),
+                 F.sum("total_sum").cast(TOTAL).alias("total_sum"))
+            .withColumn("vat", vat("total_sum"))
+            .orderBy("day", "employee_id"))
+
+
 def receipt_settlement(shop: Shop) -> DataFrame:
     """Receipt detail figures: total, VAT, net = total - VAT, and the card-discounted amount.
 
@@ -401,3 +415,17 @@ SELECT basket_id, row_number() OVER (PARTITION BY basket_id ORDER BY first_pos)
        CAST(quantity AS BIGINT) AS quantity
 FROM m
 """
+
+DAILY_SALES_SQL = f"""
+WITH t AS (
+  SELECT CAST(r.date AS DATE) AS day, r.employee_id,
+         e.last_name || ' ' || e.first_name AS cashier_name,
+         {_PROMO_TOTAL} AS total_sum
+  FROM receipt r JOIN employee e ON e.id = r.employee_id
+  WHERE r.date >= TIMESTAMP '2025-01-01 00:00:00' AND r.date < TIMESTAMP '2026-01-01 00:00:00')
+SELECT day, employee_id, cashier_name, CAST(count(*) AS BIGINT) AS receipt_count,
+       CAST(sum(total_sum) AS DECIMAL(38,2)) AS total_sum,
+       CAST(round(sum(total_sum) * 0.2, 2) AS DECIMAL(38,2)) AS vat
+FROM t GROUP BY day, employee_id, cashier_name
+ORDER BY day, employee_id
+"""
