@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.plans.ordering import number_rows
+from shopfloor.plans.session import checkpoint_dir
 from shopfloor.sources.tables import Shop
 
 RECEIPT_NUMBER_TEXT = r"^R[0-9]+$"
@@ -106,20 +107,31 @@ def card_number_of_index(index: int) -> str:
 def assign_card_numbers(rows: DataFrame, cards: DataFrame, order: Sequence[str]) -> DataFrame:
     """Give each row an unused card number, distinct across the batch.
 
-    Candidates are the first (rows + cards) positions of a fixed permutation
-    of all 81,000,000 numbers; at most one candidate per existing card is
-    taken, so enough stay free. Rows and free candidates are paired by rank.
+    Candidates are the first positions of a fixed permutation of all
+    81,000,000 numbers. A candidate batch a little larger than the request
+    is checked against the cards: the card numbers are joined to the
+    candidates (the small side, which adaptive execution can broadcast), and
+    the batch doubles until enough candidates are free. Rows and free
+    candidates are then paired by rank.
     """
     spark = rows.sparkSession
-    n_rows, n_cards = rows.count(), cards.count()
+    checkpoint_dir(spark)
+    n_rows = rows.count()
     if n_rows == 0:
         return rows.withColumn("card_number", F.lit(None).cast("string"))
-    wanted = n_rows + n_cards
-    if wanted > CARD_SPACE:
-        raise ValueError("not enough free card numbers")
-    candidates = spark.range(wanted).select(
-        F.col("id").alias("_pos"), card_number_of(F.col("id")).alias("card_number"))
-    free = candidates.join(cards.select("card_number"), "card_number", "left_anti")
+    existing = cards.select("card_number")
+    wanted = n_rows * 2 + 1000
+    while True:
+        wanted = min(wanted, CARD_SPACE)
+        candidates = spark.range(wanted).select(
+            F.col("id").alias("_pos"), card_number_of(F.col("id")).alias("card_number"))
+        taken = existing.join(candidates.select("card_number"), "card_number").distinct()
+        free = candidates.join(taken, "card_number", "left_anti").checkpoint(eager=True)
+        if free.count() >= n_rows:
+            break
+        if wanted == CARD_SPACE:
+            raise ValueError("not enough free card numbers")
+        wanted *= 2
     free = number_rows(free, ["_pos"], start=1, name="_rank").select("_rank", "card_number")
     ranked = number_rows(rows, order, start=1, name="_rank")
     return ranked.join(free, "_rank").drop("_rank")

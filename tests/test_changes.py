@@ -241,3 +241,12 @@ def test_staff_changes_match_one_at_a_time_models(spark, scale):
     assert _as_tuples(added) == _as_tuples(models.employee_add_model(posts, staff))
     edited = [r.asDict() for r in changes.employee_update(shop_).table.collect()]
     assert _as_tuples(edited) == _as_tuples(models.employee_edit_model(posts, staff))
+
+
+def test_card_numbers_skip_a_dense_run_of_taken_numbers(spark):
+    from builders import frame
+    taken = [card(keys.card_number_of_index(i)) for i in range(1500)]
+    rows = spark.createDataFrame([(i,) for i in range(1, 6)], "seq long")
+    out = keys.assign_card_numbers(rows, frame(spark, "customer_card", taken), ["seq"]).collect()
+    numbers = [r.card_number for r in sorted(out, key=lambda r: r.seq)]
+    assert numbers == [keys.card_number_of_index(i) for i in range(1500, 1505)]
