@@ -93,6 +93,13 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
                  .select("resource"))
     live = pairs.join(hopeless, key, "left_anti").join(contested, "resource", "left_semi")
 
+    live = live.checkpoint(eager=True)
+    if live.isEmpty():
+        # Nothing is over-subscribed: every request that can fit alone is accepted.
+        return (requests.select(key).distinct()
+                .join(hopeless.withColumn("_rej", F.lit(True)), key, "left")
+                .select(key, F.col("_rej").isNull().alias("accepted"))
+                .checkpoint(eager=True))
     # status: U undecided, A accepted, R rejected (kept for one round so the
     # round's rejections can be read back from its checkpoint).
     state = tag_blocks(live.withColumn("status", F.lit("U")), ["resource", *order])
