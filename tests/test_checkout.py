@@ -84,6 +84,17 @@ def test_checkout_equals_one_at_a_time(spark, raw, qa, qb):
     assert got == dmodel
     assert {r.upc: r.quantity for r in res.stock.collect()} == smodel
     assert sorted(tuple(r) for r in res.new_lines.collect()) == sorted(lmodel)
+    # Stock is conserved and never negative; every distinct basket is decided once.
+    before = {x["upc"]: x["quantity"] for x in stocks}
+    after = {r.upc: r.quantity for r in res.stock.collect()}
+    sold = {}
+    for r in res.new_lines.collect():
+        sold[r.upc] = sold.get(r.upc, 0) + r.quantity
+    assert all(q >= 0 for q in after.values())
+    assert all(before[u] - after.get(u, 0) == sold.get(u, 0) for u in before)
+    assert len(got) == len({b["basket_id"] for b in baskets})
+    rejected = {r.basket_id for r in res.rejected.collect()}
+    assert rejected == {k for k, v in got.items() if not v[0]}
 
 
 def test_running_sums_split_a_hot_key_over_blocks(spark):
@@ -148,3 +159,14 @@ def test_compaction_keeps_decisions(spark):
     finally:
         ordering.ROWS_PER_BLOCK = saved
     assert got == _model(baskets, stocks)[0]
+
+
+def test_checkout_ignores_input_partitioning(spark):
+    baskets = [basket(i, T0 + timedelta(seconds=(i * 37) % 50), [("a", 1 + i % 2), ("b", i % 3 + 1)])
+               for i in range(1, 60)]
+    stocks = [stock("a", 1, 30), stock("b", 1, 25)]
+    s = shop(spark, baskets=baskets, store_product=stocks,
+             employee=[employee(101)])
+    plain = sorted(tuple(r) for r in checkout(s).decisions.collect())
+    spread = s.replace(baskets=s.baskets.repartition(7, "basket_id"))
+    assert sorted(tuple(r) for r in checkout(spread).decisions.collect()) == plain
