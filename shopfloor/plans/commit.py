@@ -54,3 +54,19 @@ def commit_tables(spark: SparkSession, root: str, version: int, tables: dict[str
 def read_version(spark: SparkSession, root: str, version: int, name: str, schema=None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{version_path(root, version)}/{name}.parquet")
+
+
+def current_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Path of the newest committed copy of every table published under `root`."""
+    rows = []
+    try:
+        rows = spark.read.json(f"{root.rstrip('/')}/version-*/{COMMIT}").select(
+            "version", "tables").collect()
+    except Exception:  # nothing published yet
+        return {}
+    newest: dict[str, int] = {}
+    for r in rows:
+        for name in (r["tables"] or "").split(","):
+            if name and int(r["version"]) >= newest.get(name, -1):
+                newest[name] = int(r["version"])
+    return {name: f"{version_path(root, v)}/{name}.parquet" for name, v in newest.items()}

@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shopfloor.plans.commit import current_tables
+
 MONEY = T.DecimalType(12, 2)
 PERCENT = T.DecimalType(5, 2)
 
@@ -220,6 +222,14 @@ class Shop:
                 self.frames[name] = read_table(self.spark, self.root, name)
         return self.frames[name]
 
+    @classmethod
+    def current(cls, spark: SparkSession, base: str, published: str) -> "Shop":
+        """The shop as of its newest published changes: each table from the newest
+        committed version under `published` that holds it, else from `base`."""
+        frames = {name: spark.read.schema(SCHEMAS[name]).parquet(path)
+                  for name, path in current_tables(spark, published).items() if name in SCHEMAS}
+        return cls(spark, base, frames)
+
     def replace(self, **frames: DataFrame) -> "Shop":
         """A new shop with some tables swapped, e.g. the state after a change."""
         merged = dict(self.frames)

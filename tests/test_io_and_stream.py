@@ -140,3 +140,18 @@ def test_json_baskets_keep_nested_items(spark, scratch):
     assert rows[1].items[0].upc == "a" and rows[1].items[0].quantity == 2
     assert rows[2].items is None
     assert rows[1].ts == datetime(2027, 1, 1, 10, 0, 0)
+
+
+def test_current_shop_reads_newest_published_tables(spark, scratch):
+    from shopfloor.operators import changes
+    root = data_root("sf0.001")
+    base = Shop.open(spark, root)
+    published = os.path.join(scratch, "published")
+    checkout(base).commit(spark, published, 1, base)
+    after_checkout = Shop.current(spark, root, published)
+    changes.stock_delete(after_checkout).commit(spark, published, 2, "stock_remove")
+    now = Shop.current(spark, root, published)
+    v1_receipts = read_version(spark, published, 1, "receipt").count()
+    assert now.receipt.count() == v1_receipts
+    assert now.store_product.count() == read_version(spark, published, 2, "store_product").count()
+    assert now.category.count() == base.category.count()
