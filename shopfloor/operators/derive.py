@@ -199,3 +199,14 @@ SELECT upc, price, quantity, expiration_date,
        product_id
 FROM store_product
 """
+
+PACK_SPECIFICATIONS_SQL = """
+WITH o AS (SELECT id, specifications AS s FROM product
+           WHERE json_valid(specifications) AND json_type(specifications) = 'OBJECT'),
+kv AS (SELECT o.id, e.key AS k, e.type AS t, e.value ->> '$' AS v
+       FROM o, json_each(o.s) e)
+SELECT id AS product_id,
+       '{' || string_agg(to_json(k)::VARCHAR || ':' || to_json(v)::VARCHAR, ',' ORDER BY k)
+         || '}' AS specifications
+FROM kv GROUP BY id HAVING bool_and(t = 'VARCHAR')
+"""
