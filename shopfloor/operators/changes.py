@@ -792,3 +792,65 @@ SELECT coalesce(s.upc, t.upc) AS upc,
        coalesce(s.product_id, t.pid) AS product_id
 FROM store_product s FULL JOIN t ON t.upc = s.upc
 """
+
+_STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _sql_strip(c: str) -> str:
+    return _STRIP.format(c=c)
+
+
+def _sql_date(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(coalesce({c}, ''), {_DATE}) "
+            f"THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
+
+
+EMPLOYEE_EDIT_SQL = f"""
+WITH p AS (
+  SELECT seq, {_sql_long('target_key')} AS id,
+         {_sql_strip("coalesce(fields.full_name, '')")} AS nm,
+         string_split(fields.address, ',') AS parts, fields.position AS position,
+         {_sql_decimal('fields.salary')} AS salary,
+         {_sql_date('fields.birth_date')} AS birth_date,
+         {_sql_date('fields.start_date')} AS start_date,
+         fields.phone AS phone, fields.email AS email, fields.password AS password
+  FROM form_posts WHERE form = 'employee_edit'),
+q AS (
+  SELECT *, regexp_extract(nm, '^(\\S+)', 1) AS last_name,
+         regexp_extract(nm, '^\\S+\\s+(\\S+)', 1) AS first_name,
+         regexp_extract(nm, '^\\S+\\s+\\S+\\s+(.*)$', 1) AS middle_name,
+         {_sql_strip('parts[1]')} AS city, {_sql_strip('parts[2]')} AS street,
+         {_sql_strip('parts[3]')} AS postal_code
+  FROM p),
+v AS (
+  SELECT * FROM q
+  WHERE id IS NOT NULL AND nm <> '' AND len(parts) = 3
+    AND position IN ('Касир', 'Менеджер') AND salary IS NOT NULL AND salary >= 0
+    AND birth_date IS NOT NULL AND start_date IS NOT NULL
+    AND regexp_full_match(coalesce(phone, ''), '\\+380[0-9]{{9}}')
+    AND regexp_full_match(coalesce(email, ''), '[^@]+@[^@]+')
+    AND EXISTS (SELECT 1 FROM employee e WHERE e.id = q.id)
+    AND NOT EXISTS (SELECT 1 FROM employee e WHERE e.email = q.email AND e.id <> q.id)),
+w AS (SELECT * FROM v WHERE seq = (SELECT max(seq) FROM v v2 WHERE v2.id = v.id)),
+pw AS (SELECT id, password FROM v
+       WHERE password IS NOT NULL AND password <> ''
+         AND seq = (SELECT max(seq) FROM v v2 WHERE v2.id = v.id
+                    AND v2.password IS NOT NULL AND v2.password <> '')),
+k AS (SELECT * FROM w WHERE seq = (SELECT min(seq) FROM w w2 WHERE w2.email = w.email))
+SELECT e.id,
+       CASE WHEN k.id IS NULL THEN e.last_name ELSE k.last_name END AS last_name,
+       CASE WHEN k.id IS NULL THEN e.first_name ELSE k.first_name END AS first_name,
+       CASE WHEN k.id IS NULL THEN e.middle_name ELSE k.middle_name END AS middle_name,
+       CASE WHEN k.id IS NULL THEN e.position ELSE k.position END AS position,
+       CASE WHEN k.id IS NULL THEN e.salary ELSE k.salary END AS salary,
+       CASE WHEN k.id IS NULL THEN e.start_date ELSE k.start_date END AS start_date,
+       CASE WHEN k.id IS NULL THEN e.birth_date ELSE k.birth_date END AS birth_date,
+       CASE WHEN k.id IS NULL THEN e.phone ELSE k.phone END AS phone,
+       CASE WHEN k.id IS NULL THEN e.city ELSE k.city END AS city,
+       CASE WHEN k.id IS NULL THEN e.street ELSE k.street END AS street,
+       CASE WHEN k.id IS NULL THEN e.postal_code ELSE k.postal_code END AS postal_code,
+       CASE WHEN k.id IS NULL THEN e.password ELSE coalesce(pw.password, e.password) END
+         AS password,
+       CASE WHEN k.id IS NULL THEN e.email ELSE k.email END AS email
+FROM employee e LEFT JOIN k ON k.id = e.id LEFT JOIN pw ON pw.id = e.id
+"""
