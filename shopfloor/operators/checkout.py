@@ -147,3 +147,50 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
                                                          F.col("_reason").alias("reason"))
     return CheckoutResult(decisions, new_receipts.select(*[f.name for f in RECEIPT.fields]),
                           new_lines, new_stock, rejected)
+
+
+# Checkout stated one basket at a time: a recursive query carrying the stock
+# left after each basket as a map from UPC to quantity.
+CHECKOUT_DECISIONS_SQL = """
+WITH RECURSIVE
+b AS (SELECT basket_id, any_value(employee_id) AS employee_id, any_value(ts) AS ts,
+             any_value(card_number) AS card_number, any_value(items) AS items
+      FROM baskets GROUP BY basket_id),
+r AS (
+  SELECT b.basket_id, b.card_number,
+         row_number() OVER (ORDER BY b.ts, b.basket_id) AS rn,
+         EXISTS (SELECT 1 FROM employee e WHERE e.id = b.employee_id AND e.position = 'Касир')
+           AND coalesce(len(b.items), 0) > 0
+           AND list_bool_and(list_transform(b.items, lambda x: coalesce(x.quantity > 0, false)))
+           AS valid,
+         (SELECT map_from_entries(list(struct_pack(k := u.upc, v := u.q)))
+          FROM (SELECT x.upc AS upc, sum(x.quantity) AS q
+                FROM (SELECT unnest(b.items) AS x) GROUP BY x.upc) u) AS need
+  FROM b),
+s(rn, stock, accepted) AS (
+  SELECT 0, (SELECT map_from_entries(list(struct_pack(k := upc, v := quantity)))
+             FROM store_product), NULL::BOOLEAN
+  UNION ALL
+  SELECT r.rn,
+         CASE WHEN f.fits THEN map_from_entries(list_transform(map_entries(s.stock),
+              lambda e: struct_pack(k := e.key,
+                               v := e.value - coalesce(map_extract_value(r.need, e.key), 0))))
+              ELSE s.stock END,
+         f.fits
+  FROM s JOIN r ON r.rn = s.rn + 1,
+  LATERAL (SELECT r.valid AND list_bool_and(list_transform(map_entries(r.need),
+           lambda e: e.key IS NOT NULL
+                AND coalesce(map_extract_value(s.stock, e.key), 0) >= e.value)) AS fits) f
+),
+a AS (SELECT r.basket_id, r.card_number, r.rn FROM r JOIN s ON s.rn = r.rn WHERE s.accepted),
+m AS (SELECT coalesce(max(TRY_CAST(substr(receipt_number, 2) AS BIGINT)), 0) AS m
+      FROM receipt WHERE regexp_full_match(receipt_number, 'R[0-9]+'))
+SELECT r.basket_id, coalesce(s.accepted, false) AS accepted,
+       CASE WHEN s.accepted THEN
+         'R' || CAST((SELECT m FROM m) + (SELECT count(*) FROM a WHERE a.rn <= r.rn) AS VARCHAR)
+       END AS receipt_number,
+       CASE WHEN s.accepted AND r.card_number <> ''
+                 AND EXISTS (SELECT 1 FROM customer_card c WHERE c.card_number = r.card_number)
+            THEN r.card_number END AS card_number
+FROM r JOIN s ON s.rn = r.rn
+"""
