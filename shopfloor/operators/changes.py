@@ -854,3 +854,48 @@ SELECT e.id,
        CASE WHEN k.id IS NULL THEN e.email ELSE k.email END AS email
 FROM employee e LEFT JOIN k ON k.id = e.id LEFT JOIN pw ON pw.id = e.id
 """
+
+EMPLOYEE_ADD_SQL = f"""
+WITH RECURSIVE p AS (
+  SELECT seq, posted_at, {_sql_long('target_key')} AS id,
+         {_sql_strip("coalesce(fields.full_name, '')")} AS nm,
+         string_split(fields.address, ',') AS parts, fields.position AS position,
+         {_sql_decimal('fields.salary')} AS salary,
+         {_sql_date('fields.birth_date')} AS birth_date,
+         {_sql_date('fields.start_date')} AS start_date,
+         fields.phone AS phone, fields.email AS email, fields.password AS password
+  FROM form_posts WHERE form = 'employee_add'),
+v AS (
+  SELECT *, row_number() OVER (ORDER BY seq) AS rn,
+         regexp_extract(nm, '^(\\S+)', 1) AS last_name,
+         regexp_extract(nm, '^\\S+\\s+(\\S+)', 1) AS first_name,
+         regexp_extract(nm, '^\\S+\\s+\\S+\\s+(.*)$', 1) AS middle_name,
+         {_sql_strip('parts[1]')} AS city, {_sql_strip('parts[2]')} AS street,
+         {_sql_strip('parts[3]')} AS postal_code
+  FROM p
+  WHERE id IS NOT NULL AND nm <> '' AND len(parts) = 3
+    AND position IN ('Касир', 'Менеджер') AND salary IS NOT NULL AND salary >= 0
+    AND birth_date IS NOT NULL AND start_date IS NOT NULL
+    AND year(posted_at) - year(birth_date)
+        - CASE WHEN 100 * month(posted_at) + day(posted_at)
+                    < 100 * month(birth_date) + day(birth_date) THEN 1 ELSE 0 END >= 18
+    AND regexp_full_match(coalesce(phone, ''), '\\+380[0-9]{{9}}')
+    AND regexp_full_match(coalesce(email, ''), '[^@]+@[^@]+')),
+s(rn, ids, emails, accepted) AS (
+  SELECT 0, (SELECT list(id) FROM employee), (SELECT list(email) FROM employee), NULL::BOOLEAN
+  UNION ALL
+  SELECT v.rn,
+         CASE WHEN f.ok THEN list_append(s.ids, v.id) ELSE s.ids END,
+         CASE WHEN f.ok THEN list_append(s.emails, v.email) ELSE s.emails END,
+         f.ok
+  FROM s JOIN v ON v.rn = s.rn + 1,
+  LATERAL (SELECT NOT list_contains(s.ids, v.id) AND NOT list_contains(s.emails, v.email)
+           AS ok) f)
+SELECT id, last_name, first_name, middle_name, position, salary, start_date, birth_date, phone,
+       city, street, postal_code, password, email
+FROM employee
+UNION ALL
+SELECT v.id, v.last_name, v.first_name, v.middle_name, v.position, v.salary, v.start_date,
+       v.birth_date, v.phone, v.city, v.street, v.postal_code, v.password, v.email
+FROM v JOIN s ON s.rn = v.rn WHERE s.accepted
+"""
