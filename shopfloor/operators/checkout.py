@@ -52,10 +52,14 @@ class CheckoutResult:
                 "store_product": self.stock}
 
     def commit(self, spark: SparkSession, root: str, version: int, shop: Shop) -> str:
-        out = self.tables(shop)
-        out["checkout_decisions"] = self.decisions
-        out["rejected_baskets"] = self.rejected
-        return commit_tables(spark, root, version, out, note="checkout")
+        """Publish the new stock table, the new receipt and line rows (appended, so the
+        cost follows the batch, not the tables), the decisions and the rejects together."""
+        return commit_tables(
+            spark, root, version,
+            {"store_product": self.stock, "checkout_decisions": self.decisions,
+             "rejected_baskets": self.rejected},
+            note="checkout",
+            appends={"receipt": self.new_receipts, "receipt_item": self.new_lines})
 
 
 def basket_lines(baskets: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ version of every table it changes into a fresh folder and publishes it by
 writing a commit record last. Readers take the newest version that has a
 record; a failed or half-written version is never seen, and the folder being
 read is never overwritten. Version names are chosen by the caller (a batch
-id, for instance), which makes replaying the same version harmless.
+id, for instance), which makes replaying the same version harmless. A version
+holds full copies of changed tables and, for append-only tables, just the
+rows it adds; a reader combines the newest full copy with later appends.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT = "_commit"
+APPEND = ".append.parquet"
 
 
 def version_path(root: str, version: int) -> str:
@@ -39,14 +42,23 @@ def is_committed(spark: SparkSession, root: str, version: int) -> bool:
 
 
 def commit_tables(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame],
-                  note: str = "") -> str:
-    """Write every table of `tables` under a new version and publish them together."""
+                  note: str = "", appends: dict[str, DataFrame] | None = None) -> str:
+    """Write every table of `tables` (full copies) and of `appends` (rows added to an
+    append-only table, such as new receipts) under a new version, and publish them together.
+
+    Appending keeps the cost of a change proportional to the change: a checkout
+    writes its new receipts, not the whole receipt table again.
+    """
+    appends = appends or {}
     target = version_path(root, version)
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+    for name, df in appends.items():
+        df.write.mode("overwrite").parquet(f"{target}/{name}{APPEND}")
     stamp = datetime.now(timezone.utc).isoformat()
-    record = spark.createDataFrame([(version, stamp, note, ",".join(sorted(tables)))],
-                                   "version long, committed_at string, note string, tables string")
+    record = spark.createDataFrame(
+        [(version, stamp, note, ",".join(sorted(tables)), ",".join(sorted(appends)))],
+        "version long, committed_at string, note string, tables string, appends string")
     record.coalesce(1).write.mode("overwrite").json(f"{target}/{COMMIT}")
     return target
 
@@ -56,17 +68,21 @@ def read_version(spark: SparkSession, root: str, version: int, name: str, schema
     return reader.parquet(f"{version_path(root, version)}/{name}.parquet")
 
 
-def current_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """Path of the newest committed copy of every table published under `root`."""
-    rows = []
+def current_tables(spark: SparkSession, root: str) -> dict[str, tuple[str | None, list[str]]]:
+    """For every table published under `root`: the newest committed full copy (or None,
+    meaning the original table) and the appended row sets committed after it, in order."""
     try:
-        rows = spark.read.json(f"{root.rstrip('/')}/version-*/{COMMIT}").select(
-            "version", "tables").collect()
+        rec = spark.read.json(f"{root.rstrip('/')}/version-*/{COMMIT}")
     except Exception:  # nothing published yet
         return {}
-    newest: dict[str, int] = {}
+    cols = ["version", "tables"] + (["appends"] if "appends" in rec.columns else [])
+    rows = sorted(rec.select(*cols).collect(), key=lambda r: int(r["version"]))
+    out: dict[str, tuple[str | None, list[str]]] = {}
     for r in rows:
-        for name in (r["tables"] or "").split(","):
-            if name and int(r["version"]) >= newest.get(name, -1):
-                newest[name] = int(r["version"])
-    return {name: f"{version_path(root, v)}/{name}.parquet" for name, v in newest.items()}
+        v = int(r["version"])
+        for name in filter(None, (r["tables"] or "").split(",")):
+            out[name] = (f"{version_path(root, v)}/{name}.parquet", [])
+        for name in filter(None, ((r["appends"] if "appends" in cols else None) or "").split(",")):
+            full, added = out.get(name, (None, []))
+            out[name] = (full, added + [f"{version_path(root, v)}/{name}{APPEND}"])
+    return out

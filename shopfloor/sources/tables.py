@@ -225,9 +225,18 @@ class Shop:
     @classmethod
     def current(cls, spark: SparkSession, base: str, published: str) -> "Shop":
         """The shop as of its newest published changes: each table from the newest
-        committed version under `published` that holds it, else from `base`."""
-        frames = {name: spark.read.schema(SCHEMAS[name]).parquet(path)
-                  for name, path in current_tables(spark, published).items() if name in SCHEMAS}
+        committed full copy under `published` (else from `base`), plus the rows
+        appended to it by later versions."""
+        shop = cls(spark, base)
+        frames = {}
+        for name, (full, added) in current_tables(spark, published).items():
+            if name not in SCHEMAS:
+                continue
+            df = (spark.read.schema(SCHEMAS[name]).parquet(full) if full
+                  else shop.table(name))
+            if added:
+                df = df.unionByName(spark.read.schema(SCHEMAS[name]).parquet(*added))
+            frames[name] = df
         return cls(spark, base, frames)
 
     def replace(self, **frames: DataFrame) -> "Shop":

@@ -22,5 +22,7 @@ def test_cli_runs_exports_and_applies(spark, scratch):
     assert main(["apply", "stock_remove", "--tables", root, "--state", state,
                  "--version", "4"]) == 0
     assert committed_versions(spark, state) == [3, 4]
-    receipts = read_version(spark, state, 3, "receipt").count()
-    assert receipts >= spark.read.parquet(f"{root}/receipt.parquet").count()
+    from shopfloor.sources.tables import Shop
+    accepted = read_version(spark, state, 3, "checkout_decisions").filter("accepted").count()
+    receipts = Shop.current(spark, root, state).receipt.count()
+    assert receipts == spark.read.parquet(f"{root}/receipt.parquet").count() + accepted

@@ -151,7 +151,8 @@ def test_current_shop_reads_newest_published_tables(spark, scratch):
     after_checkout = Shop.current(spark, root, published)
     changes.stock_delete(after_checkout).commit(spark, published, 2, "stock_remove")
     now = Shop.current(spark, root, published)
-    v1_receipts = read_version(spark, published, 1, "receipt").count()
-    assert now.receipt.count() == v1_receipts
+    issued = read_version(spark, published, 1, "checkout_decisions").filter("accepted").count()
+    assert now.receipt.count() == base.receipt.count() + issued
+    assert now.receipt_item.count() > base.receipt_item.count() or issued == 0
     assert now.store_product.count() == read_version(spark, published, 2, "store_product").count()
     assert now.category.count() == base.category.count()
