@@ -55,11 +55,9 @@ class CheckoutResult:
         """Publish the new stock table, the new receipt and line rows (appended, so the
         cost follows the batch, not the tables), the decisions and the rejects together."""
         return commit_tables(
-            spark, root, version,
-            {"store_product": self.stock, "checkout_decisions": self.decisions,
-             "rejected_baskets": self.rejected},
-            note="checkout",
-            appends={"receipt": self.new_receipts, "receipt_item": self.new_lines})
+            spark, root, version, {"store_product": self.stock}, note="checkout",
+            appends={"receipt": self.new_receipts, "receipt_item": self.new_lines,
+                     "checkout_decisions": self.decisions, "rejected_baskets": self.rejected})
 
 
 def basket_lines(baskets: DataFrame) -> DataFrame:

@@ -223,12 +223,12 @@ class Shop:
         return self.frames[name]
 
     @classmethod
-    def current(cls, spark: SparkSession, base: str, published: str) -> "Shop":
+    def current(cls, spark: SparkSession, base: "str | Shop", published: str) -> "Shop":
         """The shop as of its newest published changes: each table from the newest
-        committed full copy under `published` (else from `base`), plus the rows
-        appended to it by later versions."""
-        shop = cls(spark, base)
-        frames = {}
+        committed full copy under `published` (else from `base`, a folder or a
+        shop), plus the rows appended to it by later versions."""
+        shop = base if isinstance(base, Shop) else cls(spark, base)
+        frames = dict(shop.frames)
         for name, (full, added) in current_tables(spark, published).items():
             if name not in SCHEMAS:
                 continue
@@ -237,7 +237,7 @@ class Shop:
             if added:
                 df = df.unionByName(spark.read.schema(SCHEMAS[name]).parquet(*added))
             frames[name] = df
-        return cls(spark, base, frames)
+        return cls(spark, shop.root, frames)
 
     def replace(self, **frames: DataFrame) -> "Shop":
         """A new shop with some tables swapped, e.g. the state after a change."""

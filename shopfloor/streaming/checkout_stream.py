@@ -2,9 +2,11 @@
 
 Baskets are read as a stream under their fixed nested schema. Each
 micro-batch is settled by the batch checkout operator against the stock left
-by the previous batch, and its results (decisions, new receipts and lines,
-rejected baskets, the new stock table and the running key counters) are
-published as one version named by the batch id. That makes every batch
+by the previous batch, and its results are published as one version named by
+the batch id: the new stock table and the running key counters as full
+copies, the new receipts, lines, decisions and rejected baskets as appended
+rows. `Shop.current(spark, base, state)` therefore reads the shop as of the
+stream's last committed batch. That makes every batch
 idempotent:
 
 * a replayed batch id whose version is already committed is skipped;
@@ -30,11 +32,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopfloor.operators.checkout import DECISION_COLUMNS, checkout
 from shopfloor.operators.keys import next_key, receipt_number_base
-from shopfloor.plans.commit import commit_tables, committed_versions, read_version
+from shopfloor.plans.commit import (APPEND, commit_tables, committed_versions, read_version,
+                                    version_path)
 from shopfloor.plans.session import checkpoint_dir
 from shopfloor.sources.tables import BASKETS, STORE_PRODUCT, Shop
 
 COUNTERS = "counters"
+DECISIONS = "checkout_decisions"
 
 
 def stream_source_path(path: str) -> str:
@@ -52,11 +56,14 @@ def read_baskets_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(stream_source_path(path))
 
 
+def _decision_paths(state: str, versions: list[int]) -> list[str]:
+    return [f"{version_path(state, v)}/{DECISIONS}{APPEND}" for v in versions]
+
+
 def _settled_ids(spark: SparkSession, state: str, versions: list[int]) -> DataFrame | None:
     if not versions:
         return None
-    paths = [f"{state.rstrip('/')}/version-{v:012d}/checkout_decisions.parquet" for v in versions]
-    return spark.read.parquet(*paths).select("basket_id")
+    return spark.read.parquet(*_decision_paths(state, versions)).select("basket_id")
 
 
 def settle_batch(shop: Shop, state: str, batch: DataFrame, batch_id: int) -> None:
@@ -87,14 +94,11 @@ def settle_batch(shop: Shop, state: str, batch: DataFrame, batch_id: int) -> Non
         .cast("long").alias("receipt_base"),
         F.coalesce(result.new_lines.select(F.max("id") + 1).scalar(), line_base)
         .cast("long").alias("line_base"))
-    commit_tables(spark, state, batch_id, {
-        "checkout_decisions": result.decisions,
-        "new_receipts": result.new_receipts,
-        "new_lines": result.new_lines,
-        "rejected_baskets": result.rejected,
-        "store_product": result.stock,
-        COUNTERS: counters,
-    }, note="checkout batch")
+    commit_tables(spark, state, batch_id,
+                  {"store_product": result.stock, COUNTERS: counters},
+                  note="checkout batch",
+                  appends={"receipt": result.new_receipts, "receipt_item": result.new_lines,
+                           DECISIONS: result.decisions, "rejected_baskets": result.rejected})
 
 
 def start_checkout_stream(shop: Shop, source: str, state: str, checkpoint: str,
@@ -117,8 +121,7 @@ def stream_decisions(spark: SparkSession, state: str) -> DataFrame:
     if settled is None:
         return spark.createDataFrame(
             [], "basket_id long, accepted boolean, receipt_number string, card_number string")
-    paths = [f"{state.rstrip('/')}/version-{v:012d}/checkout_decisions.parquet" for v in versions]
-    return spark.read.parquet(*paths).select(*DECISION_COLUMNS)
+    return spark.read.parquet(*_decision_paths(state, versions)).select(*DECISION_COLUMNS)
 
 
 def stream_stock(spark: SparkSession, state: str) -> DataFrame | None:

@@ -84,6 +84,8 @@ def test_stream_in_order_batches_equal_one_batch_and_replays_change_nothing(spar
     assert got == expected
     numbers = [r[2] for r in got if r[2]]
     assert len(numbers) == len(set(numbers))
+    now = Shop.current(spark, s, state)
+    assert sorted(r.receipt_number for r in now.receipt.collect()) == sorted(numbers)
 
     before = sorted(tuple(r) for r in stream_stock(spark, state).collect())
     last = committed_versions(spark, state)[-1]
@@ -151,7 +153,9 @@ def test_current_shop_reads_newest_published_tables(spark, scratch):
     after_checkout = Shop.current(spark, root, published)
     changes.stock_delete(after_checkout).commit(spark, published, 2, "stock_remove")
     now = Shop.current(spark, root, published)
-    issued = read_version(spark, published, 1, "checkout_decisions").filter("accepted").count()
+    issued = spark.read.parquet(os.path.join(published, "version-000000000001",
+                                             "checkout_decisions.append.parquet")
+                                ).filter("accepted").count()
     assert now.receipt.count() == base.receipt.count() + issued
     assert now.receipt_item.count() > base.receipt_item.count() or issued == 0
     assert now.store_product.count() == read_version(spark, published, 2, "store_product").count()
