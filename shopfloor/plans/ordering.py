@@ -59,23 +59,25 @@ def _window_sums(df: DataFrame, order: Sequence[str], src: dict[str, Column],
 
 def running_sums(df: DataFrame, order: Sequence[str], values: dict[str, str | Column],
                  keys: Sequence[str] = (), inclusive: bool = True,
-                 blocks: int | None = None, tagged: bool = False) -> DataFrame:
+                 blocks: int | None = None, tagged: bool = False,
+                 single: bool | None = None) -> DataFrame:
     """Add running sums of `values` within each `keys` group, in `order`.
 
     `values` maps an output column to the column summed. With `inclusive`
     the current row counts; otherwise the sum covers earlier rows only.
     `order` must make rows unique within a group. Pass `tagged=True` when
-    `df` already came from `tag_blocks` on the same keys and order.
+    `df` already came from `tag_blocks` on the same keys and order, and
+    `single` when it is known whether all rows are in one block.
     """
     keys = list(keys)
     src = {out: (F.col(v) if isinstance(v, str) else v) for out, v in values.items()}
-    if tagged:
-        # A tagged frame is a checkpoint with one partition per block.
-        single = df.rdd.getNumPartitions() == 1
-    elif blocks is None:
-        single = df.count() <= ROWS_PER_BLOCK
-    else:
-        single = blocks == 1
+    if single is None:
+        if tagged:
+            single = df.agg(F.max(BLOCK)).first()[0] in (None, 0)
+        elif blocks is None:
+            single = df.count() <= ROWS_PER_BLOCK
+        else:
+            single = blocks == 1
     if single:
         return _window_sums(df, order, src, keys, inclusive)
     base = df if tagged else tag_blocks(df, [*keys, *order], blocks)

@@ -15,11 +15,11 @@ Settling proceeds in rounds over the still-undecided requests:
    accepted *or undecided* requests fits.
 
 The earliest undecided request always settles, so rounds end; in practice
-most settle in the first. After each round, accepted demand ahead of a
-resource's first undecided request is folded into a lower capacity, so a
-round only touches the undecided frontier (for states beyond one block). Resources whose total demand fits are never
+most settle in the first. Resources whose total demand fits are never
 binding and are left out up front, and each round's state is checkpointed to
-keep the plan short. Running sums use the skew-safe blocks of
+keep the plan short. For states beyond one block, accepted demand ahead of a
+resource's first undecided request is folded into a lower capacity after
+each round, so a round only touches the undecided frontier. Running sums use the skew-safe blocks of
 `shopfloor.plans.ordering`, so a popular resource does not land in one task.
 """
 
@@ -103,6 +103,7 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
     # status: U undecided, A accepted, R rejected (kept for one round so the
     # round's rejections can be read back from its checkpoint).
     state = tag_blocks(live.withColumn("status", F.lit("U")), ["resource", *order])
+    # tag_blocks writes one partition per block.
     large = state.rdd.getNumPartitions() > 1
     decided: list[DataFrame] = []
     rounds = 0
@@ -118,7 +119,7 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
             live_rows, order,
             {"acc_before": F.when(F.col("status") == "A", F.col("amount")),
              "pend_before": F.col("amount")},
-            keys=["resource"], inclusive=False, tagged=True)
+            keys=["resource"], inclusive=False, tagged=True, single=not large)
         verdict = (sums.filter(F.col("status") == "U")
                    .groupBy(key)
                    .agg(F.bool_or(F.col("acc_before") + F.col("amount") > F.col("capacity"))
