@@ -1,4 +1,7 @@
-"""Build small shop tables in tests; columns not given are NULL."""
+"""Build small shop tables in tests; columns not given are NULL.
+
+Names, phones, addresses, card numbers and password values here are made up for the tests.
+"""
 
 from __future__ import annotations
 

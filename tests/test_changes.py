@@ -1,4 +1,7 @@
-"""Table changes from form posts and deliveries: new tables and rejected rows."""
+"""Table changes from form posts and deliveries: new tables and rejected rows.
+
+Names, phones, addresses, card numbers and password values here are made up for the tests.
+"""
 
 from datetime import date
 

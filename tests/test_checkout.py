@@ -1,4 +1,7 @@
-"""Checkout and the ordered engines behind it, against one-at-a-time models."""
+"""Checkout and the ordered engines behind it, against one-at-a-time models.
+
+Names, phones, addresses, card numbers and password values here are made up for the tests.
+"""
 
 from datetime import datetime, timedelta
 

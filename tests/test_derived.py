@@ -1,4 +1,7 @@
-"""Jobs whose output is not fixed by a statement: round trips, properties and examples."""
+"""Jobs whose output is not fixed by a statement: round trips, properties and examples.
+
+Names, phones, addresses, card numbers and password values here are made up for the tests.
+"""
 
 import json
 from datetime import date

@@ -1,4 +1,7 @@
-"""Sources, sinks, atomic publication and the streaming checkout."""
+"""Sources, sinks, atomic publication and the streaming checkout.
+
+Names, phones, addresses, card numbers and password values here are made up for the tests.
+"""
 
 import os
 from datetime import datetime, timedelta

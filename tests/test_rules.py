@@ -1,4 +1,7 @@
-"""Hand-worked cases for the shop's pricing, naming, search and date rules."""
+"""Hand-worked cases for the shop's pricing, naming, search and date rules.
+
+Names, phones, addresses, card numbers and password values here are made up for the tests.
+"""
 
 from datetime import date
 from decimal import Decimal
