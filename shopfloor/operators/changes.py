@@ -638,19 +638,23 @@ def replay_forms(shop: Shop) -> ReplayResult:
     rejected: list[DataFrame] = []
     checkpoint_dir(shop.spark)
 
-    def step(current: Shop, op) -> Shop:
+    def step(current: Shop, op, last: bool = False) -> Shop:
         # Each step's tables are checkpointed, so later plans start from data
-        # rather than from the whole chain of earlier changes.
+        # rather than from the whole chain of earlier changes; a table's last
+        # change is read by nothing later and needs no checkpoint.
         res = op(current)
         rejected.append(res.rejected)
-        return current.replace(**{k: v.checkpoint(eager=True) for k, v in res.tables.items()})
+        changed = res.tables if last else {k: v.checkpoint(eager=True)
+                                           for k, v in res.tables.items()}
+        return current.replace(**changed)
 
     state = shop
     for op in (category_insert, category_rename, product_insert, product_update, stock_update,
-               stock_delete, product_delete, category_delete, employee_insert, employee_update,
-               employee_delete, customer_update, customer_delete, receipt_delete):
+               stock_delete, product_delete, employee_insert, employee_update,
+               customer_update, customer_delete):
         state = step(state, op)
-    state = step(state, customer_insert)
+    for op in (category_delete, employee_delete, receipt_delete, customer_insert):
+        state = step(state, op, last=True)
     tables = {name: state.table(name) for name in
               ("employee", "customer_card", "category", "product", "store_product", "receipt",
                "receipt_item")}
