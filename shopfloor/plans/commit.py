@@ -4,14 +4,22 @@ Parquet has no multi-table transaction, so each change writes a complete new
 version of every table it changes into a fresh folder and publishes it by
 writing a commit record last. Readers take the newest version that has a
 record; a failed or half-written version is never seen, and the folder being
-read is never overwritten. Version names are chosen by the caller (a batch
-id, for instance), which makes replaying the same version harmless. A version
-holds full copies of changed tables and, for append-only tables, just the
-rows it adds; a reader combines the newest full copy with later appends.
+read is never overwritten.
+
+Every attempt to publish a version writes into its own new folder
+(`version-N/attempt-<id>/`) and the commit record names the attempt, so a
+rerun after a failure neither deletes nor reuses what the failed attempt
+left. Version names are chosen by the caller (a batch id, for instance), and
+a version that already has a record is not published twice, which makes
+replaying the same version harmless. A version holds full copies of changed
+tables and, for append-only tables, just the rows it adds; a reader combines
+the newest full copy with later appends.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +28,46 @@ COMMIT = "_commit"
 APPEND = ".append.parquet"
 
 
+class AlreadyPublished(RuntimeError):
+    """Raised when a version that already has a commit record is published again."""
+
+
+@dataclass(frozen=True)
+class Published:
+    version: int
+    folder: str
+    tables: tuple[str, ...]
+    appends: tuple[str, ...]
+
+    def table_path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def append_path(self, name: str) -> str:
+        return f"{self.folder}/{name}{APPEND}"
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version-{version:012d}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def published(spark: SparkSession, root: str) -> list[Published]:
+    """Every committed version under `root`, oldest first."""
     try:
-        rows = spark.read.json(f"{root.rstrip('/')}/version-*/{COMMIT}").select("version").collect()
-    except Exception:  # no version written yet
+        rec = spark.read.json(f"{root.rstrip('/')}/version-*/{COMMIT}")
+        rows = rec.select("version", "attempt", "tables", "appends").collect()
+    except Exception:  # nothing published yet
         return []
-    return sorted({int(r["version"]) for r in rows})
+    out = {}
+    for r in rows:
+        v = int(r["version"])
+        out[v] = Published(v, f"{version_path(root, v)}/attempt-{r['attempt']}",
+                           tuple(filter(None, (r["tables"] or "").split(","))),
+                           tuple(filter(None, (r["appends"] or "").split(","))))
+    return [out[v] for v in sorted(out)]
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return [p.version for p in published(spark, root)]
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
@@ -41,6 +79,13 @@ def is_committed(spark: SparkSession, root: str, version: int) -> bool:
     return version in committed_versions(spark, root)
 
 
+def find(spark: SparkSession, root: str, version: int) -> Published:
+    for p in published(spark, root):
+        if p.version == version:
+            return p
+    raise KeyError(f"version {version} is not published under {root}")
+
+
 def commit_tables(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame],
                   note: str = "", appends: dict[str, DataFrame] | None = None) -> str:
     """Write every table of `tables` (full copies) and of `appends` (rows added to an
@@ -49,40 +94,50 @@ def commit_tables(spark: SparkSession, root: str, version: int, tables: dict[str
     Appending keeps the cost of a change proportional to the change: a checkout
     writes its new receipts, not the whole receipt table again.
     """
+    if is_committed(spark, root, version):
+        raise AlreadyPublished(f"version {version} is already published under {root}")
     appends = appends or {}
-    target = version_path(root, version)
+    attempt = uuid.uuid4().hex
+    folder = f"{version_path(root, version)}/attempt-{attempt}"
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
     for name, df in appends.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}{APPEND}")
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}{APPEND}")
     stamp = datetime.now(timezone.utc).isoformat()
     record = spark.createDataFrame(
-        [(version, stamp, note, ",".join(sorted(tables)), ",".join(sorted(appends)))],
-        "version long, committed_at string, note string, tables string, appends string")
-    record.coalesce(1).write.mode("overwrite").json(f"{target}/{COMMIT}")
-    return target
+        [(version, attempt, stamp, note, ",".join(sorted(tables)), ",".join(sorted(appends)))],
+        "version long, attempt string, committed_at string, note string, tables string, "
+        "appends string")
+    record.coalesce(1).write.mode("errorifexists").json(f"{version_path(root, version)}/{COMMIT}")
+    return folder
 
 
 def read_version(spark: SparkSession, root: str, version: int, name: str, schema=None) -> DataFrame:
+    """A full table copy published by one version."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(find(spark, root, version).table_path(name))
+
+
+def read_appended(spark: SparkSession, root: str, versions: list[int], name: str,
+                  schema=None) -> DataFrame | None:
+    """All rows appended to `name` by the given versions (None when there are none)."""
+    wanted = set(versions)
+    paths = [p.append_path(name) for p in published(spark, root)
+             if p.version in wanted and name in p.appends]
+    if not paths:
+        return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{version_path(root, version)}/{name}.parquet")
+    return reader.parquet(*paths)
 
 
 def current_tables(spark: SparkSession, root: str) -> dict[str, tuple[str | None, list[str]]]:
     """For every table published under `root`: the newest committed full copy (or None,
     meaning the original table) and the appended row sets committed after it, in order."""
-    try:
-        rec = spark.read.json(f"{root.rstrip('/')}/version-*/{COMMIT}")
-    except Exception:  # nothing published yet
-        return {}
-    cols = ["version", "tables"] + (["appends"] if "appends" in rec.columns else [])
-    rows = sorted(rec.select(*cols).collect(), key=lambda r: int(r["version"]))
     out: dict[str, tuple[str | None, list[str]]] = {}
-    for r in rows:
-        v = int(r["version"])
-        for name in filter(None, (r["tables"] or "").split(",")):
-            out[name] = (f"{version_path(root, v)}/{name}.parquet", [])
-        for name in filter(None, ((r["appends"] if "appends" in cols else None) or "").split(",")):
+    for p in published(spark, root):
+        for name in p.tables:
+            out[name] = (p.table_path(name), [])
+        for name in p.appends:
             full, added = out.get(name, (None, []))
-            out[name] = (full, added + [f"{version_path(root, v)}/{name}{APPEND}"])
+            out[name] = (full, added + [p.append_path(name)])
     return out

@@ -267,20 +267,17 @@ DEFAULT_MANAGER = dict(
     city="", street="", postal_code="", password="", email="admin@shop.local")
 
 
-def init_catalog(spark: SparkSession, root: str, reset: bool = False,
-                 manager: dict | None = None) -> None:
-    """Create the seven shop tables under `root` when absent, the staff table holding one
-    manager (id 100). With `reset`, every table is recreated empty but for that manager."""
+def init_catalog(spark: SparkSession, root: str, manager: dict | None = None) -> None:
+    """Create the seven shop tables under `root` where they are absent, the staff table
+    holding one manager (id 100). Tables already present are left as they are."""
     row = dict(DEFAULT_MANAGER if manager is None else manager)
-    row.setdefault("salary", None)
-    row["salary"] = row["salary"] if row["salary"] is not None else Decimal("0.00")
-    row["start_date"] = row["start_date"] or dt.date.today()
-    row["birth_date"] = row["birth_date"] or dt.date(1970, 1, 1)
-    mode = "overwrite" if reset else "ignore"
+    row["salary"] = row.get("salary") if row.get("salary") is not None else Decimal("0.00")
+    row["start_date"] = row.get("start_date") or dt.date.today()
+    row["birth_date"] = row.get("birth_date") or dt.date(1970, 1, 1)
     for name in SHOP_TABLES:
         schema = SCHEMAS[name]
         rows = [tuple(row.get(f.name) for f in schema.fields)] if name == "employee" else []
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode(mode).parquet(
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("ignore").parquet(
             table_path(root, name))
 
 

@@ -10,8 +10,8 @@ stream's last committed batch. That makes every batch
 idempotent:
 
 * a replayed batch id whose version is already committed is skipped;
-* a batch that failed half-way left no commit record, so its rerun
-  overwrites the partial folder and nothing of it was ever visible;
+* a batch that failed half-way left no commit record, so nothing of it was
+  ever visible; its rerun writes a fresh attempt folder beside the partial one;
 * a basket id settled by an earlier batch is dropped, so a row delivered
   again later is never sold twice and never gets a second receipt number.
 
@@ -32,8 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopfloor.operators.checkout import DECISION_COLUMNS, checkout
 from shopfloor.operators.keys import next_key, receipt_number_base
-from shopfloor.plans.commit import (APPEND, commit_tables, committed_versions, read_version,
-                                    version_path)
+from shopfloor.plans.commit import (commit_tables, committed_versions, read_appended,
+                                    read_version)
 from shopfloor.plans.session import checkpoint_dir
 from shopfloor.sources.tables import BASKETS, STORE_PRODUCT, Shop
 
@@ -56,14 +56,9 @@ def read_baskets_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(stream_source_path(path))
 
 
-def _decision_paths(state: str, versions: list[int]) -> list[str]:
-    return [f"{version_path(state, v)}/{DECISIONS}{APPEND}" for v in versions]
-
-
 def _settled_ids(spark: SparkSession, state: str, versions: list[int]) -> DataFrame | None:
-    if not versions:
-        return None
-    return spark.read.parquet(*_decision_paths(state, versions)).select("basket_id")
+    settled = read_appended(spark, state, versions, DECISIONS)
+    return None if settled is None else settled.select("basket_id")
 
 
 def settle_batch(shop: Shop, state: str, batch: DataFrame, batch_id: int) -> None:
@@ -116,12 +111,11 @@ def start_checkout_stream(shop: Shop, source: str, state: str, checkpoint: str,
 
 def stream_decisions(spark: SparkSession, state: str) -> DataFrame:
     """All basket decisions published so far, one row per basket."""
-    versions = committed_versions(spark, state)
-    settled = _settled_ids(spark, state, versions)
-    if settled is None:
+    decisions = read_appended(spark, state, committed_versions(spark, state), DECISIONS)
+    if decisions is None:
         return spark.createDataFrame(
             [], "basket_id long, accepted boolean, receipt_number string, card_number string")
-    return spark.read.parquet(*_decision_paths(state, versions)).select(*DECISION_COLUMNS)
+    return decisions.select(*DECISION_COLUMNS)
 
 
 def stream_stock(spark: SparkSession, state: str) -> DataFrame | None:

@@ -23,8 +23,7 @@ def test_cli_runs_exports_and_applies(spark, scratch):
                  "--version", "4"]) == 0
     assert committed_versions(spark, state) == [3, 4]
     from shopfloor.sources.tables import Shop
-    accepted = spark.read.parquet(os.path.join(state, "version-000000000003",
-                                               "checkout_decisions.append.parquet")
-                                  ).filter("accepted").count()
+    from shopfloor.plans.commit import read_appended
+    accepted = read_appended(spark, state, [3], "checkout_decisions").filter("accepted").count()
     receipts = Shop.current(spark, root, state).receipt.count()
     assert receipts == spark.read.parquet(f"{root}/receipt.parquet").count() + accepted

@@ -58,6 +58,10 @@ def test_half_written_version_stays_invisible(spark, scratch):
     assert committed_versions(spark, scratch) == [1]
     assert latest_version(spark, scratch) == 1
     assert read_version(spark, scratch, 1, "t").count() == 3
+    # A version is published once; a second attempt is refused, not overwritten.
+    from shopfloor.plans.commit import AlreadyPublished
+    with pytest.raises(AlreadyPublished):
+        commit_tables(spark, scratch, 1, {"t": one})
 
 
 def _baskets(n):
@@ -156,9 +160,8 @@ def test_current_shop_reads_newest_published_tables(spark, scratch):
     after_checkout = Shop.current(spark, root, published)
     changes.stock_delete(after_checkout).commit(spark, published, 2, "stock_remove")
     now = Shop.current(spark, root, published)
-    issued = spark.read.parquet(os.path.join(published, "version-000000000001",
-                                             "checkout_decisions.append.parquet")
-                                ).filter("accepted").count()
+    from shopfloor.plans.commit import read_appended
+    issued = read_appended(spark, published, [1], "checkout_decisions").filter("accepted").count()
     assert now.receipt.count() == base.receipt.count() + issued
     assert now.receipt_item.count() > base.receipt_item.count() or issued == 0
     assert now.store_product.count() == read_version(spark, published, 2, "store_product").count()
