@@ -18,6 +18,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def cents_to_money(c: str | Column) -> Column:
+    """A whole number of cents as an exact two-place decimal."""
+    return (_col(c).cast("decimal(38,0)") / F.lit(100)).cast(TOTAL)
+
+
 def round2(c: str | Column) -> Column:
     """Round a decimal to 2 places, half up (Spark rounds decimals HALF_UP)."""
     return F.round(_col(c), 2).cast(TOTAL)

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import prices, text
-from shopfloor.functions.money import TOTAL, discounted, mean_to_cent, round2, vat
+from shopfloor.functions.money import (TOTAL, cents_to_money, discounted, mean_to_cent, round2,
+                                      vat)
 from shopfloor.functions.validate import CASHIER
 from shopfloor.operators.listings import receipt_list
 from shopfloor.plans.joins import left_join_nullable_key
@@ -41,9 +42,14 @@ def receipt_values(shop: Shop, rule: str = "list", only: DataFrame | None = None
     lines = shop.receipt_item.select("receipt_number", "upc", "quantity")
     if only is not None:
         lines = lines.join(only.select("receipt_number"), "receipt_number", "left_semi")
+    # Sum whole cents as longs: exact like decimals, but without the object
+    # arithmetic Spark uses for decimals wider than 18 digits (ANSI mode
+    # raises on an overflow rather than wrapping).
+    cents = F.col("quantity") * (F.col("_price") * 100).cast("long")
     return (lines.join(stock, "upc")
             .groupBy("receipt_number")
-            .agg(F.sum(F.col("quantity") * F.col("_price")).cast(TOTAL).alias("value")))
+            .agg(F.sum(cents).alias("_cents"))
+            .select("receipt_number", cents_to_money("_cents").alias("value")))
 
 
 def receipt_totals(receipts: DataFrame, shop: Shop, rule: str = "promo_or_list",
