@@ -36,6 +36,23 @@ def build_session(app_name: str = "shopfloor", master: str | None = None,
     return builder.getOrCreate()
 
 
+def sized_conf(input_bytes: int, cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings that keep partitions near `partition_bytes` for a given input volume.
+
+    File splits are read at that size, shuffles start with enough partitions
+    for the whole input (at least three per core) and adaptive execution
+    coalesces them when a stage turns out smaller, so no task holds more than
+    it can sort or hash in memory without spilling heavily.
+    """
+    partitions = max(cores * 3, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 2),
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the cluster names it in spark.checkpoint.dir.
 

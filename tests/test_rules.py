@@ -257,3 +257,12 @@ def test_enforce_keys_lets_a_refused_row_free_its_other_values(spark):
     ok, bad = enforce_keys(existing, rows, "id", unique=("email",), required=("id",))
     assert sorted(r.seq for r in ok.collect()) == [2, 5]
     assert sorted(r.seq for r in bad.collect()) == [1, 3, 4]
+
+
+def test_sized_conf_scales_partitions_with_input():
+    from shopfloor.plans.session import sized_conf
+    small = sized_conf(10 << 20, cores=8)
+    big = sized_conf(100 << 40, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(128 << 20)
