@@ -91,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "apply":
         shop = Shop.open(spark, args.tables)
         if args.change == "checkout":
-            checkout.checkout(shop).commit(spark, args.state, args.version, shop)
+            checkout.checkout(shop).commit(spark, args.state, args.version)
         elif args.change == "form_replay":
             changes.replay_forms(shop).commit(spark, args.state, args.version)
         else:

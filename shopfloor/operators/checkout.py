@@ -51,7 +51,7 @@ class CheckoutResult:
                 "receipt_item": shop.receipt_item.unionByName(self.new_lines),
                 "store_product": self.stock}
 
-    def commit(self, spark: SparkSession, root: str, version: int, shop: Shop) -> str:
+    def commit(self, spark: SparkSession, root: str, version: int) -> str:
         """Publish the new stock table, the new receipt and line rows (appended, so the
         cost follows the batch, not the tables), the decisions and the rejects together."""
         return commit_tables(
@@ -91,12 +91,12 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
     id) and `stock` default to values read from the shop tables; a stream
     passes the values left by its previous batch.
     """
-    spark = shop.spark
     baskets = (shop.baskets if baskets is None else baskets).dropDuplicates(["basket_id"])
     stock = shop.store_product if stock is None else stock
 
-    emp = shop.employee.select(F.col("id").alias("employee_id"),
-                               (F.col("position") == F.lit(CASHIER)).alias("_cashier"))
+    # Existence tests, so a key listed twice in a table cannot repeat a basket.
+    emp = (shop.employee.groupBy(F.col("id").alias("employee_id"))
+           .agg(F.bool_or(F.col("position") == F.lit(CASHIER)).alias("_cashier")))
     heads = baskets.select("basket_id", "employee_id", "ts", "card_number",
                            F.size("items").alias("_n_items")).join(emp, "employee_id", "left")
     lines = basket_lines(baskets)
@@ -109,7 +109,7 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
     # Validated heads and their lines are reused by every later step.
     heads = heads.withColumn("_reason", reason).checkpoint(eager=True)
     lines = lines.checkpoint(eager=True)
-    valid = heads.filter(F.col("_reason").isNull()).select("basket_id", *ORDER[:1])
+    valid = heads.filter(F.col("_reason").isNull()).select("basket_id", "ts")
 
     demands = (lines.join(valid.select("basket_id"), "basket_id", "left_semi")
                .select(F.col("basket_id"), F.col("upc").alias("resource"),
@@ -123,10 +123,11 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
         "_reason", F.coalesce(F.col("_reason"),
                               F.when(~F.col("accepted"), F.lit("not enough stock"))))
 
-    cards = shop.customer_card.select("card_number", F.lit(True).alias("_card_exists"))
+    cards = (shop.customer_card.select("card_number").distinct()
+             .withColumn("_card_exists", F.lit(True)))
+    known_card = F.col("_card_exists") & (F.col("card_number") != F.lit(""))
     accepted = (left_join_nullable_key(decided.filter("accepted"), cards, "card_number")
-                .withColumn("card_number", F.when(F.col("_card_exists") & (F.col("card_number") != ""),
-                                                  F.col("card_number")))
+                .withColumn("card_number", F.when(known_card, F.col("card_number")))
                 .select("basket_id", "employee_id", "ts", "card_number"))
     base = receipt_base if receipt_base is not None else receipt_number_base(shop.receipt)
     numbered = assign_receipt_numbers(accepted, shop.receipt, ORDER, base=base)

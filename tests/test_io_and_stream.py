@@ -156,7 +156,7 @@ def test_current_shop_reads_newest_published_tables(spark, scratch):
     root = data_root("sf0.001")
     base = Shop.open(spark, root)
     published = os.path.join(scratch, "published")
-    checkout(base).commit(spark, published, 1, base)
+    checkout(base).commit(spark, published, 1)
     after_checkout = Shop.current(spark, root, published)
     changes.stock_delete(after_checkout).commit(spark, published, 2, "stock_remove")
     now = Shop.current(spark, root, published)
