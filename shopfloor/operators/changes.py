@@ -35,17 +35,24 @@ ADULT_AGE = 18
 
 @dataclass
 class ChangeResult:
-    """Outcome of a change: the new table, rejected inputs and all changed tables."""
+    """Outcome of a change: the new table, rejected inputs, and what changed: full new
+    copies of rewritten tables and, for insert-only changes, just the added rows."""
 
     table: DataFrame
     rejected: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    appends: dict[str, DataFrame] = field(default_factory=dict)
+
+    def apply_to(self, shop: Shop) -> Shop:
+        """The shop with this change applied."""
+        added = {name: shop.table(name).unionByName(rows) for name, rows in self.appends.items()}
+        return shop.replace(**self.tables, **added)
 
     def commit(self, spark: SparkSession, root: str, version: int, name: str) -> str:
-        """Publish every changed table and the rejects as one new version."""
-        out = dict(self.tables) if self.tables else {name: self.table}
-        out[f"rejected_{name}"] = self.rejected
-        return commit_tables(spark, root, version, out, note=name)
+        """Publish the changed tables, the added rows and the rejects as one new version."""
+        appends = dict(self.appends)
+        appends[f"rejected_{name}"] = self.rejected
+        return commit_tables(spark, root, version, dict(self.tables), note=name, appends=appends)
 
 
 def form_rows(shop: Shop, form: str) -> DataFrame:
@@ -179,8 +186,8 @@ def employee_insert(shop: Shop) -> ChangeResult:
     decided = ok.join(verdict.withColumnRenamed("request_id", "seq"), "seq")
     accepted = decided.filter("accepted").select(*EMPLOYEE_COLUMNS)
     clash = _rejects(decided.filter(~F.col("accepted")), "id or email already in use")
-    table = emp.unionByName(accepted)
-    return ChangeResult(table, bad.unionByName(clash), {"employee": table})
+    return ChangeResult(emp.unionByName(accepted), bad.unionByName(clash),
+                        appends={"employee": accepted})
 
 
 def employee_update(shop: Shop) -> ChangeResult:
@@ -262,8 +269,7 @@ def customer_insert(shop: Shop) -> ChangeResult:
         F.when(is_blank("discount_percent"), F.lit(0).cast(PERCENT)).otherwise(discount)
         .cast(PERCENT).alias("discount_percent"))
     issued = assign_card_numbers(ok, shop.customer_card, ["seq"]).select("seq", *CARD_COLUMNS)
-    table = shop.customer_card.unionByName(issued.drop("seq"))
-    return ChangeResult(issued, bad, {"customer_card": table})
+    return ChangeResult(issued, bad, appends={"customer_card": issued.drop("seq")})
 
 
 def customer_update(shop: Shop) -> ChangeResult:
@@ -309,8 +315,8 @@ def category_insert(shop: Shop) -> ChangeResult:
     ok, bad = _split_checked(rows, [(F.col("name").isNull() | (F.col("name") == F.lit("")),
                                      "empty name")])
     new = assign_ids(ok.select("seq", "name"), shop.category, "category_number", ["seq"])
-    table = shop.category.unionByName(new.select("category_number", "name"))
-    return ChangeResult(table, bad, {"category": table})
+    added = new.select("category_number", "name")
+    return ChangeResult(shop.category.unionByName(added), bad, appends={"category": added})
 
 
 def category_rename(shop: Shop) -> ChangeResult:
@@ -364,8 +370,8 @@ def product_insert(shop: Shop) -> ChangeResult:
     new = assign_ids(ok.select("seq", "name", "manufacturer", "specifications",
                                coerce.parse_long("category_number").alias("category_number")),
                      shop.product, "id", ["seq"])
-    table = shop.product.unionByName(new.select(*PRODUCT_COLUMNS))
-    return ChangeResult(table, bad, {"product": table})
+    added = new.select(*PRODUCT_COLUMNS)
+    return ChangeResult(shop.product.unionByName(added), bad, appends={"product": added})
 
 
 def product_update(shop: Shop) -> ChangeResult:
@@ -644,9 +650,11 @@ def replay_forms(shop: Shop) -> ReplayResult:
         # change is read by nothing later and needs no checkpoint.
         res = op(current)
         rejected.append(res.rejected)
-        changed = res.tables if last else {k: v.checkpoint(eager=True)
-                                           for k, v in res.tables.items()}
-        return current.replace(**changed)
+        after = res.apply_to(current)
+        if last:
+            return after
+        changed = set(res.tables) | set(res.appends)
+        return after.replace(**{k: after.table(k).checkpoint(eager=True) for k in changed})
 
     state = shop
     for op in (category_insert, category_rename, product_insert, product_update, stock_update,

@@ -82,7 +82,7 @@ def test_card_add_on_whole_table(spark):
     posted = {r.seq for r in s.form_posts.filter("form = 'card_add'").collect()}
     rejected = {r.seq for r in res.rejected.collect()}
     assert {r.seq for r in issued} | rejected == posted and not rejected & {r.seq for r in issued}
-    assert res.tables["customer_card"].count() == len(existing) + len(issued)
+    assert res.apply_to(s).customer_card.count() == len(existing) + len(issued)
 
 
 def test_stream_equals_batch_on_whole_table(spark):
