@@ -166,3 +166,8 @@ def test_current_shop_reads_newest_published_tables(spark, scratch):
     assert now.receipt_item.count() > base.receipt_item.count() or issued == 0
     assert now.store_product.count() == read_version(spark, published, 2, "store_product").count()
     assert now.category.count() == base.category.count()
+    cards = changes.customer_insert(now)
+    issued = cards.table.count()
+    cards.commit(spark, published, 3, "card_add")
+    later = Shop.current(spark, root, published)
+    assert later.customer_card.count() == base.customer_card.count() + issued
