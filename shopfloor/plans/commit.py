@@ -7,9 +7,8 @@ record; a failed or half-written version is never seen, and the folder being
 read is never overwritten.
 
 Every attempt to publish a version writes into its own new folder
-(`version-N/attempt-<id>/`) and the commit record names the attempt, so a
-rerun after a failure neither deletes nor reuses what the failed attempt
-left. Version names are chosen by the caller (a batch id, for instance), and
+(`version-N/attempt-<id>/`), its commit record last, so a rerun after a
+failure neither deletes nor reuses what the failed attempt left. Version names are chosen by the caller (a batch id, for instance), and
 a version that already has a record is not published twice, which makes
 replaying the same version harmless. A version holds full copies of changed
 tables and, for append-only tables, just the rows it adds; a reader combines
@@ -26,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMMIT = "_commit"
 APPEND = ".append.parquet"
+RECORD = ("version long, attempt string, committed_at string, note string, tables string, "
+          "appends string")
 
 
 class AlreadyPublished(RuntimeError):
@@ -53,12 +54,13 @@ def version_path(root: str, version: int) -> str:
 def published(spark: SparkSession, root: str) -> list[Published]:
     """Every committed version under `root`, oldest first."""
     try:
-        rec = spark.read.json(f"{root.rstrip('/')}/version-*/{COMMIT}")
-        rows = rec.select("version", "attempt", "tables", "appends").collect()
+        rec = spark.read.schema(RECORD).json(f"{root.rstrip('/')}/version-*/attempt-*/{COMMIT}")
+        rows = rec.select("version", "attempt", "committed_at", "tables", "appends").collect()
     except Exception:  # nothing published yet
         return []
     out = {}
-    for r in rows:
+    # Should two attempts of one version both have committed, the earlier one counts.
+    for r in sorted(rows, key=lambda r: (int(r["version"]), r["committed_at"]), reverse=True):
         v = int(r["version"])
         out[v] = Published(v, f"{version_path(root, v)}/attempt-{r['attempt']}",
                            tuple(filter(None, (r["tables"] or "").split(","))),
@@ -106,9 +108,8 @@ def commit_tables(spark: SparkSession, root: str, version: int, tables: dict[str
     stamp = datetime.now(timezone.utc).isoformat()
     record = spark.createDataFrame(
         [(version, attempt, stamp, note, ",".join(sorted(tables)), ",".join(sorted(appends)))],
-        "version long, attempt string, committed_at string, note string, tables string, "
-        "appends string")
-    record.coalesce(1).write.mode("errorifexists").json(f"{version_path(root, version)}/{COMMIT}")
+        RECORD)
+    record.coalesce(1).write.mode("errorifexists").json(f"{folder}/{COMMIT}")
     return folder
 
 

@@ -171,3 +171,15 @@ def test_current_shop_reads_newest_published_tables(spark, scratch):
     cards.commit(spark, published, 3, "card_add")
     later = Shop.current(spark, root, published)
     assert later.customer_card.count() == base.customer_card.count() + issued
+
+
+def test_crashed_attempt_neither_shows_nor_blocks_a_retry(spark, scratch):
+    one = spark.range(2).withColumnRenamed("id", "x")
+    # What a writer that died while writing its commit record leaves behind.
+    os.makedirs(os.path.join(scratch, "version-000000000005", "attempt-dead", "_commit",
+                             "_temporary"))
+    one.write.parquet(os.path.join(scratch, "version-000000000005", "attempt-dead", "t.parquet"))
+    assert committed_versions(spark, scratch) == []
+    commit_tables(spark, scratch, 5, {"t": one})
+    assert committed_versions(spark, scratch) == [5]
+    assert read_version(spark, scratch, 5, "t").count() == 2
