@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from shopfloor.functions.validate import CASHIER
 from shopfloor.operators.keys import assign_receipt_numbers, next_key, receipt_number_base
 from shopfloor.plans.commit import commit_tables
-from shopfloor.plans.joins import left_join_nullable_key
 from shopfloor.plans.ordering import number_rows
 from shopfloor.plans.settle import settle_in_order
 from shopfloor.sources.tables import RECEIPT, RECEIPT_ITEM, STORE_PRODUCT, Shop
@@ -123,11 +122,15 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
         "_reason", F.coalesce(F.col("_reason"),
                               F.when(~F.col("accepted"), F.lit("not enough stock"))))
 
-    cards = (shop.customer_card.select("card_number").distinct()
-             .withColumn("_card_exists", F.lit(True)))
-    known_card = F.col("_card_exists") & (F.col("card_number") != F.lit(""))
-    accepted = (left_join_nullable_key(decided.filter("accepted"), cards, "card_number")
-                .withColumn("card_number", F.when(known_card, F.col("card_number")))
+    taken = decided.filter(F.col("accepted"))
+    # A semi-join tests that the card exists without repeating a basket.
+    with_card = (taken.filter(F.col("card_number").isNotNull() & (F.col("card_number") != ""))
+                 .select("basket_id", "card_number")
+                 .join(shop.customer_card.select("card_number"), "card_number", "left_semi")
+                 .select("basket_id", F.lit(True).alias("_card_exists")))
+    accepted = (taken.join(with_card, "basket_id", "left")
+                .withColumn("card_number",
+                            F.when(F.col("_card_exists"), F.col("card_number")))
                 .select("basket_id", "employee_id", "ts", "card_number"))
     base = receipt_base if receipt_base is not None else receipt_number_base(shop.receipt)
     numbered = assign_receipt_numbers(accepted, shop.receipt, ORDER, base=base)
