@@ -27,3 +27,17 @@ def test_cli_runs_exports_and_applies(spark, scratch):
     accepted = read_appended(spark, state, [3], "checkout_decisions").filter("accepted").count()
     receipts = Shop.current(spark, root, state).receipt.count()
     assert receipts == spark.read.parquet(f"{root}/receipt.parquet").count() + accepted
+
+
+def test_cli_publishes_a_form_replay(spark, scratch):
+    from shopfloor.sources.tables import Shop
+    root = data_root("sf0.001")
+    state = os.path.join(scratch, "replayed")
+    assert main(["apply", "form_replay", "--tables", root, "--state", state,
+                 "--version", "1"]) == 0
+    assert committed_versions(spark, state) == [1]
+    now = Shop.current(spark, root, state)
+    base = Shop.open(spark, root)
+    added = base.form_posts.filter("form = 'card_add'").count()
+    assert base.customer_card.count() <= now.customer_card.count() <= (
+        base.customer_card.count() + added)
