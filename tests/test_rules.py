@@ -95,6 +95,12 @@ def test_register_scopes_cashiers_and_includes_end_day(spark):
     assert {r.grand_total for r in every} == {money(30)}
     none = sales.receipt_register(s, 100, None, "2024-01-01", "2024-01-31")
     assert none.count() == 0
+    # A cashier asking for a colleague's receipts still sees only their own.
+    asked = sales.receipt_register(s, 101, 102, "2025-01-01", "2025-12-31").collect()
+    assert [r.receipt_number for r in asked] == ["R1"]
+    # A manager choosing a cashier sees that cashier's receipts.
+    chosen = sales.receipt_register(s, 100, 102, "2025-01-01", "2025-12-31").collect()
+    assert [r.receipt_number for r in chosen] == ["R3"]
 
 
 def test_units_sold_excludes_end_day_and_groups_by_name(spark):
