@@ -272,3 +272,21 @@ def test_sized_conf_scales_partitions_with_input():
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
     assert big["spark.sql.files.maxPartitionBytes"] == str(128 << 20)
+
+
+def test_stock_list_promotion_filter_skips_null_flags(spark):
+    s = shop(spark,
+             category=[dict(category_number=2, name="Молочні продукти")],
+             product=[dict(id=1, name="Молоко", manufacturer="m", category_number=2)],
+             store_product=[stock("4820001", 10, 50, promo=True, promo_price=8),
+                            stock("4820002", 10, 40, promo=False),
+                            stock("4820003", 10, 60, promo=None),
+                            stock("5900004", 10, 70, promo=False)])
+    def upcs(**kw):
+        return [r.upc for r in listings.stock_list(s, category=2, sort="quantity",
+                                                   order="desc", **kw).collect()]
+    assert upcs(promo="yes") == ["4820001"]
+    assert upcs(promo="no") == ["5900004", "4820002"]
+    assert upcs(promo="no", upc_prefix="482") == ["4820002"]
+    assert upcs(min_quantity="55") == ["5900004", "4820003"]
+    assert upcs(min_quantity="many") == ["5900004", "4820003", "4820001", "4820002"]
