@@ -290,3 +290,28 @@ def test_stock_list_promotion_filter_skips_null_flags(spark):
     assert upcs(promo="no", upc_prefix="482") == ["4820002"]
     assert upcs(min_quantity="55") == ["5900004", "4820003"]
     assert upcs(min_quantity="many") == ["5900004", "4820003", "4820001", "4820002"]
+
+
+def test_orphan_audit_reports_each_missing_parent(spark):
+    from shopfloor.operators import audit
+    s = shop(spark,
+             category=[dict(category_number=1, name="a")],
+             product=[dict(id=1, name="p", manufacturer="m", category_number=1),
+                      dict(id=2, name="q", manufacturer="m", category_number=99)],
+             store_product=[stock("u1", 1, 1, product_id=1), stock("u2", 1, 1, product_id=7)],
+             employee=[employee(101)],
+             customer_card=[card("1000-0001")],
+             receipt=[receipt("R1", "2025-01-01 10:00:00", card="1000-0001"),
+                      receipt("R2", "2025-01-01 10:00:00", card=None),
+                      receipt("R3", "2025-01-01 10:00:00", card="9999-9999", employee_id=555)],
+             receipt_item=[line(1, "R1", "u1", 1), line(2, "R9", "u1", 1),
+                           line(3, "R1", "gone", 1)])
+    got = sorted(tuple(r) for r in audit.orphan_audit(s).collect())
+    assert got == sorted([
+        ("product", "2", "category_number", "99"),
+        ("store_product", "u2", "product_id", "7"),
+        ("receipt", "R3", "customer_card_number", "9999-9999"),
+        ("receipt", "R3", "employee_id", "555"),
+        ("receipt_item", "2", "receipt_number", "R9"),
+        ("receipt_item", "3", "upc", "gone"),
+    ])
