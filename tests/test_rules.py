@@ -315,3 +315,19 @@ def test_orphan_audit_reports_each_missing_parent(spark):
         ("receipt_item", "2", "receipt_number", "R9"),
         ("receipt_item", "3", "upc", "gone"),
     ])
+
+
+def test_row_validation_reasons(spark):
+    from shopfloor.operators import audit
+    s = shop(spark,
+             employee=[employee(1), employee(2, last=" ", phone="0501234567", position="Охорона",
+                                             email="a@b@c", salary=money(-1))],
+             customer_card=[card("1"), card("2", discount=None, street="\t"),
+                            card("3", discount="-0.50", phone="+38050123456")])
+    got = sorted(tuple(r) for r in audit.row_validation(s).collect())
+    assert got == sorted([
+        ("employee", "2", "blank"), ("employee", "2", "phone"), ("employee", "2", "position"),
+        ("employee", "2", "email"), ("employee", "2", "negative"),
+        ("customer_card", "2", "blank"),
+        ("customer_card", "3", "phone"), ("customer_card", "3", "negative"),
+    ])
