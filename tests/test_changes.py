@@ -253,3 +253,13 @@ def test_card_numbers_skip_a_dense_run_of_taken_numbers(spark):
     out = keys.assign_card_numbers(rows, frame(spark, "customer_card", taken), ["seq"]).collect()
     numbers = [r.card_number for r in sorted(out, key=lambda r: r.seq)]
     assert numbers == [keys.card_number_of_index(i) for i in range(1500, 1505)]
+
+
+def test_resolve_upcs_restarts_when_the_top_code_is_not_numeric(spark):
+    s = shop(spark,
+             product=[dict(id=i, name="p", manufacturer="m", category_number=1) for i in (5, 3)],
+             store_product=[stock("482X", 1, 1, product_id=9)])
+    got = {r.product_id: r.upc for r in keys.resolve_upcs(s).collect()}
+    assert got == {3: "100000000000", 5: "100000000001"}
+    empty = shop(spark, product=[dict(id=1, name="p", manufacturer="m", category_number=1)])
+    assert [r.upc for r in keys.resolve_upcs(empty).collect()] == ["100000000000"]
