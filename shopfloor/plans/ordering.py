@@ -2,12 +2,12 @@
 
 A global `row_number()` or a running sum over one big window runs in a
 single task, and a window partitioned by a hot key puts that key in one task.
-Both are avoided here for inputs beyond one block (ROWS_PER_BLOCK rows, a
-size checked by counting); an input within one block uses plain windows. Rows are range-partitioned on the full ordering, so
-a hot key spreads over several blocks; each block is tagged with its
-partition id and checkpointed, which makes the tags stable on recomputation.
-Per-block totals (at most one row per key and block) give each block's
-offset, and a window inside the block finishes the job.
+Both are avoided here: rows are range-partitioned on the full ordering, so a
+hot key spreads over several blocks, and adaptive execution merges blocks that
+turn out small. Each block is tagged with its partition id and checkpointed,
+which makes the tags stable on recomputation. Per-block totals (at most one
+row per key and block) give each block's offset, and a window inside the block
+finishes the job.
 """
 
 from __future__ import annotations
@@ -17,70 +17,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.plans.session import checkpoint_dir, shuffle_partitions
+from shopfloor.plans.session import checkpoint_dir
 
 BLOCK = "_block"
 
 
-# Rows per block when the block count is derived from the data size.
-ROWS_PER_BLOCK = 1_000_000
-
-
-def tag_blocks(df: DataFrame, order: Sequence[str | Column], blocks: int | None = None) -> DataFrame:
-    """Range-partition by `order`, tag rows with their block, and checkpoint the result.
-
-    Without `blocks`, the input is checkpointed and counted first, and gets
-    one block per ROWS_PER_BLOCK rows (at most the shuffle partition count
-    times 64), so a small input is not split into many tiny tasks.
-    """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    if blocks is None:
-        df = df.checkpoint(eager=True)
-        rows = df.count()
-        blocks = max(1, min(-(-rows // ROWS_PER_BLOCK), shuffle_partitions(spark) * 64))
-    if blocks == 1:
-        tagged = df.repartition(1).withColumn(BLOCK, F.lit(0))
-    else:
-        tagged = df.repartitionByRange(blocks, *order).withColumn(BLOCK, F.spark_partition_id())
-    return tagged.checkpoint(eager=True)
-
-
-def _window_sums(df: DataFrame, order: Sequence[str], src: dict[str, Column],
-                 keys: Sequence[str], inclusive: bool) -> DataFrame:
-    """Running sums with one window per key group; only for inputs of checked, bounded size."""
-    end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    return df.select(
-        *[c for c in df.columns if c != BLOCK],
-        *[F.coalesce(F.sum(F.coalesce(c, F.lit(0))).over(w), F.lit(0)).alias(out)
-          for out, c in src.items()])
+def tag_blocks(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Range-partition by `order`, tag rows with their block, and checkpoint the result."""
+    checkpoint_dir(df.sparkSession)
+    return (df.repartitionByRange(*order)
+            .withColumn(BLOCK, F.spark_partition_id())
+            .checkpoint(eager=True))
 
 
 def running_sums(df: DataFrame, order: Sequence[str], values: dict[str, str | Column],
                  keys: Sequence[str] = (), inclusive: bool = True,
-                 blocks: int | None = None, tagged: bool = False,
-                 single: bool | None = None) -> DataFrame:
+                 tagged: bool = False) -> DataFrame:
     """Add running sums of `values` within each `keys` group, in `order`.
 
     `values` maps an output column to the column summed. With `inclusive`
     the current row counts; otherwise the sum covers earlier rows only.
     `order` must make rows unique within a group. Pass `tagged=True` when
-    `df` already came from `tag_blocks` on the same keys and order, and
-    `single` when it is known whether all rows are in one block.
+    `df` already came from `tag_blocks` on the same keys and order.
     """
     keys = list(keys)
     src = {out: (F.col(v) if isinstance(v, str) else v) for out, v in values.items()}
-    if single is None:
-        if tagged:
-            single = df.agg(F.max(BLOCK)).first()[0] in (None, 0)
-        elif blocks is None:
-            single = df.count() <= ROWS_PER_BLOCK
-        else:
-            single = blocks == 1
-    if single:
-        return _window_sums(df, order, src, keys, inclusive)
-    base = df if tagged else tag_blocks(df, [*keys, *order], blocks)
+    base = df if tagged else tag_blocks(df, [*keys, *order])
     base = base.select("*", *[F.coalesce(c, F.lit(0)).alias(f"_v_{out}") for out, c in src.items()])
 
     per_block = base.groupBy(*keys, BLOCK).agg(
@@ -88,24 +50,26 @@ def running_sums(df: DataFrame, order: Sequence[str], values: dict[str, str | Co
     earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_block.select(
-        *keys, BLOCK,
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(BLOCK).alias("_b"),
         *[F.coalesce(F.sum(f"_t_{out}").over(earlier_blocks), F.lit(0)).alias(f"_o_{out}")
           for out in src])
 
     end = Window.currentRow if inclusive else -1
     in_block = Window.partitionBy(BLOCK, *keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, end)
-    joined = base.join(offsets, [*keys, BLOCK], "inner")
-    out = joined.select(
+    same = F.col(BLOCK) == F.col("_b")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    joined = base.join(offsets, same, "inner")
+    return joined.select(
         *[c for c in df.columns if c != BLOCK],
         *[(F.col(f"_o_{out}") + F.coalesce(F.sum(f"_v_{out}").over(in_block), F.lit(0)))
           .alias(out) for out in src])
-    return out
 
 
 def number_rows(df: DataFrame, order: Sequence[str], start: Column | int = 1,
-                name: str = "n", keys: Sequence[str] = (), blocks: int | None = None) -> DataFrame:
+                name: str = "n", keys: Sequence[str] = ()) -> DataFrame:
     """Consecutive numbers start, start+1, ... in `order` (within each `keys` group)."""
-    counted = running_sums(df, order, {name: F.lit(1)}, keys=keys, inclusive=True, blocks=blocks)
+    counted = running_sums(df, order, {name: F.lit(1)}, keys=keys, inclusive=True)
     first = start if isinstance(start, Column) else F.lit(start)
     return counted.withColumn(name, (F.col(name) - 1 + first).cast("long"))

@@ -8,8 +8,6 @@ that size check rather than forced.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -56,21 +54,14 @@ def sized_conf(input_bytes: int, cores: int, partition_bytes: int = 128 << 20) -
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the cluster names it in spark.checkpoint.dir.
 
-    Only a local-mode session without that setting gets a private temporary
-    folder, because there every task runs on this machine.
+    A session without that setting checkpoints below its warehouse folder,
+    which all executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopfloor-checkpoint-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors share")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", f"{warehouse}/checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

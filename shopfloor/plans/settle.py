@@ -17,9 +17,7 @@ Settling proceeds in rounds over the still-undecided requests:
 The earliest undecided request always settles, so rounds end; in practice
 most settle in the first. Resources whose total demand fits are never
 binding and are left out up front, and each round's state is checkpointed to
-keep the plan short. For states beyond one block, accepted demand ahead of a
-resource's first undecided request is folded into a lower capacity after
-each round, so a round only touches the undecided frontier. Running sums use the skew-safe blocks of
+keep the plan short. Running sums use the skew-safe blocks of
 `shopfloor.plans.ordering`, so a popular resource does not land in one task.
 """
 
@@ -31,41 +29,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.plans.ordering import BLOCK, running_sums, tag_blocks
+from shopfloor.plans.ordering import running_sums, tag_blocks
 from shopfloor.plans.session import checkpoint_dir
 
 
 log = logging.getLogger(__name__)
 
 
-class SettlementDidNotConverge(RuntimeError):
-    pass
-
-
-def _compact(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Fold accepted rows that precede their resource's first undecided row into a
-    smaller capacity, and drop them.
-
-    Such rows can never change again, and every row still to be decided comes
-    after them, so removing them and lowering the capacity by their amount
-    leaves every later sum as it was. Resources with nothing undecided drop
-    out entirely. Each round then works on the undecided frontier only.
-    """
-    first_open = (rows.filter(F.col("status") == "U").groupBy("resource")
-                  .agg(F.min(F.struct(*order)).alias("_first")))
-    marked = rows.join(first_open, "resource", "left").withColumn(
-        "_done", (F.col("status") == "A")
-        & (F.col("_first").isNull() | (F.struct(*order) < F.col("_first"))))
-    used = (marked.filter("_done").groupBy("resource")
-            .agg(F.sum("amount").alias("_used")))
-    return (marked.filter(~F.col("_done")).join(used, "resource", "left")
-            .withColumn("capacity", F.col("capacity") - F.coalesce("_used", F.lit(0)))
-            .drop("_first", "_done", "_used"))
-
-
 def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame,
-                    order: Sequence[str], key: str = "request_id",
-                    max_rounds: int = 100_000) -> DataFrame:
+                    order: Sequence[str], key: str = "request_id") -> DataFrame:
     """Decide every request: (key, accepted).
 
     requests: one row per `key` with the `order` columns (unique order).
@@ -93,33 +65,16 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
                  .select("resource"))
     live = pairs.join(hopeless, key, "left_anti").join(contested, "resource", "left_semi")
 
-    live = live.checkpoint(eager=True)
-    if live.isEmpty():
-        # Nothing is over-subscribed: every request that can fit alone is accepted.
-        return (requests.select(key).distinct()
-                .join(hopeless.withColumn("_rej", F.lit(True)), key, "left")
-                .select(key, F.col("_rej").isNull().alias("accepted"))
-                .checkpoint(eager=True))
-    # status: U undecided, A accepted, R rejected (kept for one round so the
-    # round's rejections can be read back from its checkpoint).
+    # status: U undecided, A accepted, R rejected.
     state = tag_blocks(live.withColumn("status", F.lit("U")), ["resource", *order])
-    # tag_blocks writes one partition per block.
-    large = state.rdd.getNumPartitions() > 1
-    decided: list[DataFrame] = []
     rounds = 0
-    while True:
-        if state.filter(F.col("status") == "U").isEmpty():
-            log.info("settled in %d rounds", rounds)
-            break
+    while not state.filter(F.col("status") == "U").isEmpty():
         rounds += 1
-        if rounds > max_rounds:
-            raise SettlementDidNotConverge(f"more than {max_rounds} settlement rounds")
-        live_rows = state.filter(F.col("status") != "R")
         sums = running_sums(
-            live_rows, order,
+            state, order,
             {"acc_before": F.when(F.col("status") == "A", F.col("amount")),
-             "pend_before": F.col("amount")},
-            keys=["resource"], inclusive=False, tagged=True, single=not large)
+             "pend_before": F.when(F.col("status") != "R", F.col("amount"))},
+            keys=["resource"], inclusive=False, tagged=True)
         verdict = (sums.filter(F.col("status") == "U")
                    .groupBy(key)
                    .agg(F.bool_or(F.col("acc_before") + F.col("amount") > F.col("capacity"))
@@ -128,20 +83,12 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
                         .alias("fit"))
                    .select(key, F.when(F.col("reject"), F.lit("R"))
                            .when(F.col("fit"), F.lit("A")).alias("_new")))
-        updated = (live_rows.join(verdict, key, "left")
-                   .withColumn("status", F.coalesce("_new", "status")).drop("_new"))
-        # Compacting costs a few shuffles; it pays off once the state spans
-        # several blocks, where re-reading settled rows would dominate.
-        if large:
-            updated = _compact(updated, order)
-        state = updated.select(
-            "resource", "amount", "capacity", *carried, "status", BLOCK).checkpoint(eager=True)
-        decided.append(state.filter(F.col("status") == "R").select(key))
-
-    rejected = hopeless
-    for r in decided:
-        rejected = rejected.unionByName(r)
-    rejected = rejected.distinct().withColumn("_rej", F.lit(True))
+        state = (state.join(verdict, key, "left")
+                 .withColumn("status", F.coalesce("_new", "status")).drop("_new")
+                 .checkpoint(eager=True))
+    log.info("settled in %d rounds", rounds)
+    rejected = (hopeless.unionByName(state.filter(F.col("status") == "R").select(key))
+                .distinct().withColumn("_rej", F.lit(True)))
     return (requests.select(key).distinct()
             .join(rejected, key, "left")
             .select(key, F.col("_rej").isNull().alias("accepted"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import models
 from builders import basket, card, employee, line, receipt, shop, stock
 from shopfloor.operators.checkout import checkout
-from shopfloor.plans.ordering import number_rows, running_sums
+from shopfloor.plans.ordering import BLOCK, number_rows, running_sums, tag_blocks
 from shopfloor.plans.settle import settle_in_order
 
 T0 = datetime(2027, 1, 1, 9, 0, 0)
@@ -103,12 +103,20 @@ def test_checkout_equals_one_at_a_time(spark, raw, qa, qb):
 def test_running_sums_split_a_hot_key_over_blocks(spark):
     rows = [("hot", i, 1) for i in range(300)] + [("cold", i, 2) for i in range(10)]
     df = spark.createDataFrame(rows, "k string, o long, v long")
-    out = running_sums(df, ["o"], {"s": F.col("v")}, keys=["k"], inclusive=False, blocks=7)
-    got = {(r.k, r.o): r.s for r in out.collect()}
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # else so few rows are merged to one block
+    try:
+        blocks = tag_blocks(df, ["k", "o"]).filter("k = 'hot'").select(BLOCK).distinct().count()
+        out = running_sums(df, ["o"], {"s": F.col("v")}, keys=["k"], inclusive=False)
+        got = {(r.k, r.o): r.s for r in out.collect()}
+        numbered = number_rows(df.filter("k = 'hot'"), ["o"], start=5, name="n")
+        numbers = sorted(r.n for r in numbered.collect())
+    finally:
+        spark.conf.unset(merging)
+    assert blocks > 4
     assert got[("hot", 0)] == 0 and got[("hot", 299)] == 299
     assert got[("cold", 9)] == 18
-    numbered = number_rows(df.filter("k = 'hot'"), ["o"], start=5, name="n", blocks=4)
-    assert sorted(r.n for r in numbered.collect()) == list(range(5, 305))
+    assert numbers == list(range(5, 305))
 
 
 def test_settlement_with_unit_capacities(spark):
@@ -148,20 +156,12 @@ def test_checkout_matches_model_on_whole_tables(spark, scale):
     assert sorted(tuple(r) for r in res.new_lines.collect()) == sorted(lmodel)
 
 
-def test_compaction_keeps_decisions(spark):
-    # Small blocks force the multi-block path with compaction on a tiny input.
-    from shopfloor.plans import ordering
+def test_folding_settled_demand_keeps_decisions(spark):
     baskets = [basket(i, T0 + timedelta(minutes=i), [("a", 1 + i % 3), ("b", 1)])
                for i in range(1, 40)]
     stocks = [stock("a", 1, 20), stock("b", 1, 9)]
-    saved = ordering.ROWS_PER_BLOCK
-    ordering.ROWS_PER_BLOCK = 8
-    try:
-        _, res = _run(spark, baskets, stocks)
-        got = {r.basket_id: tuple(r)[1:] for r in res.decisions.collect()}
-    finally:
-        ordering.ROWS_PER_BLOCK = saved
-    assert got == _model(baskets, stocks)[0]
+    _, res = _run(spark, baskets, stocks)
+    assert {r.basket_id: tuple(r)[1:] for r in res.decisions.collect()} == _model(baskets, stocks)[0]
 
 
 def test_checkout_ignores_input_partitioning(spark):
