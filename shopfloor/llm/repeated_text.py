@@ -204,7 +204,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         kinds.filter("times > 1"), ["head", "whole"], "left_semi"))
     wanted = kinds.select("one.*", "times", F.pmod("head", F.lit(buckets)).alias("bucket")).groupBy("doc").agg(
         F.collect_list(F.struct("first", "last", "anchor", "bucket", "times")).alias("wanted"))
-    compared = (docs.select(_key(), "text").join(wanted, "doc").mapInArrow(_runs, RUN)
+    compared = (_keyed(docs).join(wanted, "doc").mapInArrow(_runs, RUN)
                 .groupBy("bucket").applyInArrow(_merged, "doc long, first long, end long"))
     return equal.select("doc", "first", (F.col("last") + LENGTH).alias("end")).unionByName(compared)
 
@@ -213,6 +213,11 @@ def _key():
     return F.xxhash64("doc_id", "text").alias("doc")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The texts as both joins take them, so that one exchange serves both."""
+    return docs.select("doc_id", "text", _key())
+
+
 @arrow_udf("text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = []
@@ -240,7 +245,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spans = repeated_spans(docs).groupBy("doc").agg(
         F.array_sort(F.collect_list(F.struct("first", "end"))).alias("spans"))
-    return (docs.select("doc_id", "text", _key()).join(spans, "doc", "left")
+    return (_keyed(docs).join(spans, "doc", "left")
             .select("doc_id", _without("text", "spans").alias("r")).select("doc_id", "r.*"))
 
 
