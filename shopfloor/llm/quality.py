@@ -55,7 +55,8 @@ def measure_text(text: bytes) -> tuple[int, ...]:
             len(lines), len(lines) - len(set(lines)), _repeated_words(words))
 
 
-measure = per_text(measure_text, ", ".join(f"{name} long" for name in MEASURES))
+def measure(text: str | Column) -> Column:
+    return per_text(measure_text, ", ".join(f"{name} long" for name in MEASURES))(text)
 
 
 def failures(measures: Column) -> Column:

@@ -69,7 +69,6 @@ def sections(text: bytes) -> list[tuple[int, int, int]]:
 SECTION = "first long, last long, anchor long, head long, whole long"
 
 
-@arrow_udf(f"array<struct<{SECTION}>>")
 def _sections(column: pa.Array) -> pa.Array:
     kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("first", "last", "anchor", "head", "whole")]))
     return pa.array([[{
@@ -191,7 +190,7 @@ def _merged(table: pa.Table) -> pa.Table:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc, first, end): stretches of bytes to remove, overlapping, with `doc` as `_key` gives it."""
     checkpoint_dir(docs.sparkSession)
-    found = (docs.select(_key(), F.explode(_sections("text")).alias("s")).select("doc", "s.*").checkpoint())
+    found = (docs.select(_key(), F.explode(arrow_udf(_sections, f"array<struct<{SECTION}>>")("text")).alias("s")).select("doc", "s.*").checkpoint())
     buckets = found.count() // SECTIONS_IN_BUCKET + 1
     groups = (found.groupBy("head").agg(F.count("*").alias("n"), F.min("whole").alias("low"),
                                         F.max("whole").alias("high"))
@@ -218,7 +217,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", _key())
 
 
-@arrow_udf("text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+KEPT = "text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+
+
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = []
     for text, found in zip(utf8(texts), spans):
@@ -246,7 +247,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(docs).groupBy("doc").agg(
         F.array_sort(F.collect_list(F.struct("first", "end"))).alias("spans"))
     return (_keyed(docs).join(spans, "doc", "left")
-            .select("doc_id", _without("text", "spans").alias("r")).select("doc_id", "r.*"))
+            .select("doc_id", arrow_udf(_without, KEPT)("text", "spans").alias("r")).select("doc_id", "r.*"))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,7 +116,6 @@ def matches(lexicon: Lexicon):
     return per_text(weigh, "written double, misspelt double")
 
 
-@arrow_udf("array<string>")
 def _terms(column: pa.Array) -> pa.Array:
     rows = []
     for text in utf8(column):
@@ -144,7 +143,7 @@ def learn_lexicon(sample: DataFrame, most: int = TERMS) -> Lexicon:
     if not toxic or toxic == rows:
         return Lexicon([])
     share = toxic / rows
-    counts = (sample.select("toxic", F.explode(_terms("text")).alias("term")).groupBy("term")
+    counts = (sample.select("toxic", F.explode(arrow_udf(_terms, "array<string>")("text")).alias("term")).groupBy("term")
               .agg(F.sum("toxic").alias("k"), F.count("*").alias("n")))
     gain = (F.col("k") * F.log(F.col("k") / F.col("n") / share)
             + F.when(F.col("n") > F.col("k"), (F.col("n") - F.col("k"))
