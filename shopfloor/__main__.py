@@ -17,6 +17,7 @@ from datetime import datetime
 
 from shopfloor import jobs
 from shopfloor.operators import changes, checkout, reports
+from shopfloor.plans.commit import committed_versions, read_appended
 from shopfloor.plans.session import build_session
 from shopfloor.sources.tables import Shop
 from shopfloor.streaming.checkout_stream import start_checkout_stream
@@ -51,7 +52,8 @@ def job_names() -> list[str]:
 def _write(df, path: str, fmt: str) -> None:
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     getattr(writer, fmt)(path)
 
 
@@ -89,13 +91,19 @@ def main(argv: list[str] | None = None) -> int:
         reports.export_report(report, args.out, args.format, datetime.now(),
                               REPORT_STAMPS.get(args.job, reports.DEFAULT_STAMP))
     elif args.command == "apply":
-        shop = Shop.open(spark, args.tables)
+        versions = committed_versions(spark, args.state)
+        last = versions[-1] if versions else None
+        shop = Shop.current(spark, args.tables, args.state)
         if args.change == "checkout":
-            checkout.checkout(shop).commit(spark, args.state, args.version)
+            baskets = shop.baskets
+            settled = read_appended(spark, args.state, versions, "checkout_decisions")
+            if settled is not None:
+                baskets = baskets.join(settled, "basket_id", "left_anti")
+            checkout.checkout(shop, baskets).commit(spark, args.state, args.version, last)
         elif args.change == "form_replay":
-            changes.replay_forms(shop).commit(spark, args.state, args.version)
+            changes.replay_forms(shop).commit(spark, args.state, args.version, last)
         else:
-            CHANGES[args.change](shop).commit(spark, args.state, args.version, args.change)
+            CHANGES[args.change](shop).commit(spark, args.state, args.version, args.change, last)
     elif args.command == "stream":
         shop = Shop.open(spark, args.tables)
         query = start_checkout_stream(shop, args.source, args.state, args.checkpoint,

@@ -13,7 +13,7 @@ from shopfloor.sources.tables import MONEY, PERCENT
 
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -32,6 +32,11 @@ def parse_decimal(c: str | Column, dtype=MONEY) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast("decimal(38,10)")).try_cast(dtype)
 
 
+def is_negative(c: str | Column) -> Column:
+    """Whether the number in a text is below zero, however little."""
+    return F.trim(_col(c)).try_cast("decimal(38,10)") < 0
+
+
 def parse_percent(c: str | Column) -> Column:
     return parse_decimal(c, PERCENT)
 

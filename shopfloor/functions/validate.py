@@ -10,8 +10,8 @@ CASHIER = "Касир"
 MANAGER = "Менеджер"
 POSITIONS = (CASHIER, MANAGER)
 
-PHONE_TEXT = r"^\+380[0-9]{9}$"
-EMAIL_TEXT = r"^[^@]+@[^@]+$"
+PHONE_TEXT = r"^\+380[0-9]{9}\z"
+EMAIL_TEXT = r"^[^@]+@[^@]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -377,6 +377,13 @@ def checkout_batch(spark: SparkSession, root: str) -> DataFrame:
     return checkout.checkout(_shop(spark, root)).decisions
 
 
+def checkout_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """The receipts and receipt lines that settling every posted basket writes, one row per line."""
+    result = checkout.checkout(_shop(spark, root))
+    return result.new_lines.join(result.new_receipts, "receipt_number").select(
+        "id", "receipt_number", "date", "employee_id", "customer_card_number", "upc", "quantity")
+
+
 def checkout_stream(spark: SparkSession, root: str) -> DataFrame:
     """The same decisions reached by the streaming checkout once every basket has arrived."""
     return streaming_checkout.run_checkout_stream(spark, root)
@@ -388,6 +395,16 @@ def form_replay(spark: SparkSession, root: str) -> DataFrame:
     return changes.replay_summary(shop, changes.replay_forms(shop))
 
 
+def category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units and promo-aware sales of each category by month, beside the same month a year earlier."""
+    return sales.category_sales(_shop(spark, root))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of UPCs that share receipts, with how often and how much more than by chance."""
+    return sales.bought_together(_shop(spark, root).receipt_item)
+
+
 def sales_total(spark: SparkSession, root: str, viewer_id: int = 100,
                 date_from: str = "2025-01-01", date_to: str = "2025-12-31") -> DataFrame:
     """One row: the promo-aware sales total of a period (whole days), as a viewer sees it."""

@@ -48,11 +48,13 @@ class ChangeResult:
         added = {name: shop.table(name).unionByName(rows) for name, rows in self.appends.items()}
         return shop.replace(**self.tables, **added)
 
-    def commit(self, spark: SparkSession, root: str, version: int, name: str) -> str:
+    def commit(self, spark: SparkSession, root: str, version: int, name: str,
+               built_on: int | None = None) -> str:
         """Publish the changed tables, the added rows and the rejects as one new version."""
         appends = dict(self.appends)
         appends[f"rejected_{name}"] = self.rejected
-        return commit_tables(spark, root, version, dict(self.tables), note=name, appends=appends)
+        return commit_tables(spark, root, version, dict(self.tables), note=name, appends=appends,
+                             built_on=built_on)
 
 
 def form_rows(shop: Shop, form: str) -> DataFrame:
@@ -132,7 +134,8 @@ def _staff_rows(rows: DataFrame) -> DataFrame:
         "seq", "posted_at", "form", "target_key",
         coerce.parse_long("target_key").alias("id"),
         last.alias("last_name"), first.alias("first_name"), middle.alias("middle_name"),
-        F.col("position"), coerce.parse_decimal("salary").alias("salary"),
+        F.col("position"),
+        F.when(~coerce.is_negative("salary"), coerce.parse_decimal("salary")).alias("salary"),
         coerce.parse_date("start_date").alias("start_date"),
         coerce.parse_date("birth_date").alias("birth_date"),
         "phone", city.alias("city"), street.alias("street"), postal.alias("postal_code"),
@@ -146,7 +149,7 @@ def _staff_checks(r: DataFrame) -> list[tuple[Column, str]]:
         (F.col("_blank_name"), "blank name"),
         (~F.col("_three"), "address needs three parts"),
         (~valid_position("position"), "unknown position"),
-        (F.col("salary").isNull() | (F.col("salary") < 0), "salary is not a non-negative number"),
+        (F.col("salary").isNull(), "salary is not a non-negative number"),
         (F.col("birth_date").isNull() | F.col("start_date").isNull(), "date is not yyyy-m-d"),
         (~valid_phone("phone"), "phone is not +380 and nine digits"),
         (~valid_email("email"), "malformed email"),
@@ -258,7 +261,7 @@ def customer_insert(shop: Shop) -> ChangeResult:
     checks = [(is_blank(c), f"blank {c}") for c in
               ("last_name", "first_name", "phone", "city", "street", "postal_code")]
     checks += [(~valid_phone("phone"), "phone is not +380 and nine digits"),
-               (~is_blank("discount_percent") & (discount.isNull() | (discount < 0)),
+               (~is_blank("discount_percent") & (discount.isNull() | coerce.is_negative("discount_percent")),
                 "discount is not a non-negative number")]
     ok, bad = _split_checked(rows, checks)
     ok = ok.select(
@@ -282,7 +285,7 @@ def customer_update(shop: Shop) -> ChangeResult:
     discount = coerce.parse_percent("discount_percent")
     checks = [(is_blank(c), f"blank {c}") for c in ("last_name", "first_name", "phone")]
     checks += [(~valid_phone("phone"), "phone is not +380 and nine digits"),
-               (discount.isNull() | (discount < 0), "discount is not a non-negative number")]
+               (discount.isNull() | coerce.is_negative("discount_percent"), "discount is not a non-negative number")]
     ok, bad = _split_checked(rows, checks)
     known, unknown = _unknown_keys(ok, cards, "card_number", "card_number")
 
@@ -408,7 +411,7 @@ def _stock_terms(price: str, quantity: str, expiry: str) -> tuple[list, Column,
     d = coerce.parse_date(expiry)
     checks = [(p.isNull(), "price is not a decimal number"),
               (q.isNull(), "quantity is not an integer"),
-              (p < 0, "negative price"), (q < 0, "negative quantity"),
+              (coerce.is_negative(price), "negative price"), (q < 0, "negative quantity"),
               (~empty_expiry & d.isNull(), "expiry is not a yyyy-m-d date")]
     return checks, p, q, F.when(~empty_expiry, d)
 
@@ -625,10 +628,11 @@ class ReplayResult:
     tables: dict[str, DataFrame]
     rejected: DataFrame
 
-    def commit(self, spark: SparkSession, root: str, version: int) -> str:
+    def commit(self, spark: SparkSession, root: str, version: int,
+               built_on: int | None = None) -> str:
         out = dict(self.tables)
         out["rejected_forms"] = self.rejected
-        return commit_tables(spark, root, version, out, note="form replay")
+        return commit_tables(spark, root, version, out, note="form replay", built_on=built_on)
 
 
 def replay_forms(shop: Shop) -> ReplayResult:

@@ -50,11 +50,13 @@ class CheckoutResult:
                 "receipt_item": shop.receipt_item.unionByName(self.new_lines),
                 "store_product": self.stock}
 
-    def commit(self, spark: SparkSession, root: str, version: int) -> str:
+    def commit(self, spark: SparkSession, root: str, version: int,
+               built_on: int | None = None) -> str:
         """Publish the new stock table, the new receipt and line rows (appended, so the
         cost follows the batch, not the tables), the decisions and the rejects together."""
         return commit_tables(
             spark, root, version, {"store_product": self.stock}, note="checkout",
+            built_on=built_on,
             appends={"receipt": self.new_receipts, "receipt_item": self.new_lines,
                      "checkout_decisions": self.decisions, "rejected_baskets": self.rejected})
 

@@ -63,9 +63,11 @@ def specification_attributes(products: DataFrame) -> DataFrame:
     Specifications that are NULL, not JSON, not an object, or hold a value
     that is not a string give no rows for that product.
     """
-    parsed = products.select(
-        F.col("id").alias("product_id"),
-        F.from_json("specifications", "map<string,variant>").alias("_m"))
+    # Inside brackets, text that is more or less than one JSON value is no array of one element.
+    whole = F.try_parse_json(F.concat(F.lit("["), "specifications", F.lit("]")))
+    parsed = (products.select(F.col("id").alias("product_id"), whole.alias("_v"))
+              .filter(F.try_variant_get("_v", "$[1]", "variant").isNull())
+              .select("product_id", F.try_variant_get("_v", "$[0]", "map<string,variant>").alias("_m")))
     flat = parsed.filter(
         F.col("_m").isNotNull()
         & F.forall(F.map_values("_m"), lambda v: F.schema_of_variant(v) == F.lit("STRING")))

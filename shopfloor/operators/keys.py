@@ -18,7 +18,7 @@ from shopfloor.plans.ordering import number_rows
 from shopfloor.plans.session import checkpoint_dir
 from shopfloor.sources.tables import Shop
 
-RECEIPT_NUMBER_TEXT = r"^R[0-9]+$"
+RECEIPT_NUMBER_TEXT = r"^R[0-9]+\z"
 # First UPC issued when the stock holds none that is purely numeric.
 FIRST_UPC = 100000000000
 # Loyalty-card numbers are NNNN-NNNN with each half in 1000..9999.
@@ -77,7 +77,7 @@ def resolve_upcs(shop: Shop, product_ids: DataFrame | None = None) -> DataFrame:
         "product_id", F.lit(True).alias("exists"), "_s.upc", "_s.price", "_s.expiration_date",
         "_s.is_promotional")
     top = stock.select(F.max("upc")).scalar()
-    base = F.when(top.rlike(r"^[0-9]+$"), top.try_cast("decimal(38,0)") + 1).otherwise(
+    base = F.when(top.rlike(r"^[0-9]+\z"), top.try_cast("decimal(38,0)") + 1).otherwise(
         F.lit(FIRST_UPC).cast("decimal(38,0)"))
     fresh = number_rows(ids.join(first, "product_id", "left_anti"), ["product_id"], start=0,
                         name="_k")

@@ -21,18 +21,23 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT = "_commit"
 APPEND = ".append.parquet"
 RECORD = ("version long, attempt string, committed_at string, note string, tables string, "
-          "appends string")
+          "appends string, built_on long")
 
 
 class AlreadyPublished(RuntimeError):
     """Raised when a version that already has a commit record is published again."""
 
 
+class Outdated(RuntimeError):
+    """Raised when a change was built on tables that a later version has replaced."""
+
+
 @dataclass(frozen=True)
 class Published:
     version: int
@@ -55,9 +60,11 @@ def published(spark: SparkSession, root: str) -> list[Published]:
     """Every committed version under `root`, oldest first."""
     try:
         rec = spark.read.schema(RECORD).json(f"{root.rstrip('/')}/version-*/attempt-*/{COMMIT}")
-        rows = rec.select("version", "attempt", "committed_at", "tables", "appends").collect()
-    except Exception:  # nothing published yet
-        return []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # nothing published yet
+    rows = rec.select("version", "attempt", "committed_at", "tables", "appends").collect()
     out = {}
     # Should two attempts of one version both have committed, the earlier one counts.
     for r in sorted(rows, key=lambda r: (int(r["version"]), r["committed_at"]), reverse=True):
@@ -89,15 +96,24 @@ def find(spark: SparkSession, root: str, version: int) -> Published:
 
 
 def commit_tables(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame],
-                  note: str = "", appends: dict[str, DataFrame] | None = None) -> str:
+                  note: str = "", appends: dict[str, DataFrame] | None = None,
+                  built_on: int | None = None) -> str:
     """Write every table of `tables` (full copies) and of `appends` (rows added to an
     append-only table, such as new receipts) under a new version, and publish them together.
 
     Appending keeps the cost of a change proportional to the change: a checkout
-    writes its new receipts, not the whole receipt table again.
+    writes its new receipts, not the whole receipt table again. `built_on`
+    is the version the change started from, None for the original tables; a
+    change is refused when another has been published since.
     """
-    if is_committed(spark, root, version):
-        raise AlreadyPublished(f"version {version} is already published under {root}")
+    def refuse_conflicts() -> None:
+        versions = committed_versions(spark, root)
+        if version in versions:
+            raise AlreadyPublished(f"version {version} is already published under {root}")
+        if versions and versions[-1] != built_on:
+            raise Outdated(f"version {version} builds on {built_on}, but {versions[-1]} is published")
+
+    refuse_conflicts()
     appends = appends or {}
     attempt = uuid.uuid4().hex
     folder = f"{version_path(root, version)}/attempt-{attempt}"
@@ -105,9 +121,10 @@ def commit_tables(spark: SparkSession, root: str, version: int, tables: dict[str
         df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
     for name, df in appends.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}{APPEND}")
+    refuse_conflicts()
     stamp = datetime.now(timezone.utc).isoformat()
     record = spark.createDataFrame(
-        [(version, attempt, stamp, note, ",".join(sorted(tables)), ",".join(sorted(appends)))],
+        [(version, attempt, stamp, note, ",".join(sorted(tables)), ",".join(sorted(appends)), built_on)],
         RECORD)
     record.coalesce(1).write.mode("errorifexists").json(f"{folder}/{COMMIT}")
     return folder

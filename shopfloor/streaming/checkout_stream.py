@@ -91,7 +91,7 @@ def settle_batch(shop: Shop, state: str, batch: DataFrame, batch_id: int) -> Non
         .cast("long").alias("line_base"))
     commit_tables(spark, state, batch_id,
                   {"store_product": result.stock, COUNTERS: counters},
-                  note="checkout batch",
+                  note="checkout batch", built_on=prior[-1] if prior else None,
                   appends={"receipt": result.new_receipts, "receipt_item": result.new_lines,
                            DECISIONS: result.decisions, "rejected_baskets": result.rejected})
 

@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+
 from conftest import data_root
-from shopfloor.__main__ import job_names, main
-from shopfloor.plans.commit import committed_versions, read_version
+from shopfloor.__main__ import _write, job_names, main
+from shopfloor.plans.commit import Outdated, commit_tables, committed_versions
+from shopfloor.sources.tables import Shop
 
 
 def test_cli_runs_exports_and_applies(spark, scratch):
@@ -41,3 +44,26 @@ def test_cli_publishes_a_form_replay(spark, scratch):
     added = base.form_posts.filter("form = 'card_add'").count()
     assert base.customer_card.count() <= now.customer_card.count() <= (
         base.customer_card.count() + added)
+
+
+def test_changes_build_on_the_last_version(spark, scratch):
+    root, state = data_root("sf0.001"), os.path.join(scratch, "shop")
+
+    def apply(change, version):
+        assert main(["apply", change, "--tables", root, "--state", state, "--version", str(version)]) == 0
+        return Shop.current(spark, root, state)
+
+    edited = {r.upc: r for r in apply("stock_edit", 1).store_product.collect()}
+    left = {r.upc: r for r in apply("stock_remove", 2).store_product.collect()}
+    assert left.keys() < edited.keys() and all(edited[upc] == row for upc, row in left.items())
+    first = apply("checkout", 3).receipt.count()
+    again = apply("checkout", 4).receipt
+    assert again.count() == first == again.select("receipt_number").distinct().count()
+    with pytest.raises(Outdated):
+        commit_tables(spark, state, 5, {}, built_on=3)
+
+
+def test_csv_keeps_spaces(spark, scratch):
+    out = os.path.join(scratch, "csv")
+    _write(spark.createDataFrame([(" a ",)], "name string"), out, "csv")
+    assert " a " in "".join(spark.read.text(out).toPandas()["value"])
