@@ -128,6 +128,17 @@ def _scorer(log_class: np.ndarray, log_mass: np.ndarray, words: np.ndarray, coun
     return per_text(score, "n_tokens long, n_known long, log_counts double, by_class double, rare array<long>")
 
 
+def _frequent(words: DataFrame, most: int) -> DataFrame:
+    """(item, n) of the most frequent words, `most` at most, found by how many words there are at each level."""
+    level = F.floor(8 * F.log2("n"))
+    least, kept = None, 0
+    for height, kinds in sorted(words.groupBy(level).count().collect(), reverse=True):
+        if (kept := kept + kinds) > most:
+            break
+        least = height
+    return words.filter(F.lit(False) if least is None else level >= least).select("item", "n")
+
+
 def score(docs: DataFrame, corpus: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for docs(doc_id, text).
 
@@ -148,7 +159,7 @@ def score(docs: DataFrame, corpus: DataFrame, frequent_words: int = FREQUENT_WOR
     for name, n, kinds in words.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
         mass[name] += n + kinds
         total, distinct = total + n, distinct + kinds
-    often = words.orderBy(F.desc("n"), "item").limit(frequent_words).select("item", "n").toPandas()
+    often = _frequent(words, frequent_words).toPandas()
     scorer = _scorer(fit(seen.reshape((CLASSES,) * 3)), np.log10(mass),
                      often["item"].to_numpy(np.int64), often["n"].to_numpy(np.int64))
     parts = (docs.select("doc_id", scorer("text").alias("s")).select("doc_id", "s.*")
