@@ -194,7 +194,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     buckets = found.count() // SECTIONS_IN_BUCKET + 1
     groups = (found.groupBy("head").agg(F.count("*").alias("n"), F.min("whole").alias("low"),
                                         F.max("whole").alias("high"))
-              .filter("n > 1").select("head", (F.col("low") != F.col("high")).alias("mixed")))
+              .filter("n > 1").select("head", (F.col("low") != F.col("high")).alias("mixed"))
+              .checkpoint())  # so that the join below can split a head that very many sections share
     alike = found.join(groups, "head").checkpoint()
     kinds = (alike.filter("mixed").groupBy("head", "whole")
              .agg(F.count("*").alias("times"), F.min(F.struct("doc", "first", "last", "anchor")).alias("one"))
