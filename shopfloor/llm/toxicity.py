@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,8 @@ TERMS = 400
 STEM_LETTERS = range(3, 8)
 #: Words of a document on either side that are searched for quotation marks.
 CONTEXT = 8
+#: Stretches without a match that a task remembers, and their longest length.
+REMEMBERED, REMEMBERED_LETTERS = 1 << 18, 40
 QUOTES = "\"“”„«»"
 
 _WORD = re.compile(r"[^\W_]+")
@@ -56,39 +57,52 @@ class Lexicon:
             # 1: matches as it is; 2: also with an edit.
             self.ends[node] = max(self.ends[node], 2 if len(term) >= 5 and term[-1] != "*"
                                   and term not in exact else 1)
-        self.start = self._closed({(0, 0)})
-        self.steps: dict = {}
+        # States 0 and 1 are final: no term can follow, and a beginning has matched.
+        self.places: list[frozenset] = [frozenset(), frozenset()]
+        self.moves: list[dict[str, int]] = [{}, {}]
+        self.verdicts = [0, 1]
+        self.numbers: dict[frozenset, int] = {frozenset(): 0}
+        self.start = self._number(self._closed({(0, 0)}))
 
     def _closed(self, places: set[tuple[int, int]]) -> frozenset:
         """Places in the trie with the edits so far, and those reached by skipping a letter of a term."""
         skipped = {(child, 1) for node, edits in places if not edits for child in self.next[node].values()}
         return frozenset(places | {p for p in skipped if (p[0], 0) not in places})
 
-    def _step(self, state: frozenset, letter: str) -> frozenset:
-        known = self.steps.get((state, letter))
-        if known is None:
-            after = set()
-            for node, edits in state:
-                if letter in self.next[node]:
-                    after.add((self.next[node][letter], edits))
-                if not edits:
-                    after.add((node, 1))
-                    after.update((child, 1) for child in self.next[node].values())
-            known = self.steps[state, letter] = self._closed(after)
-        return known
+    def _number(self, places: frozenset) -> int:
+        """The number of the state that stands for these places."""
+        if places not in self.numbers:
+            if any(not edits and self.stem[node] for node, edits in places):
+                self.numbers[places] = 1
+            else:
+                self.numbers[places] = len(self.places)
+                self.places.append(places)
+                self.moves.append({})
+                written = any(not edits and self.ends[node] for node, edits in places)
+                edited = any(edits and self.ends[node] == 2 for node, edits in places)
+                self.verdicts.append(1 if written else 2 if edited else 0)
+        return self.numbers[places]
+
+    def _move(self, state: int, letter: str) -> int:
+        after = set()
+        for node, edits in self.places[state]:
+            if letter in self.next[node]:
+                after.add((self.next[node][letter], edits))
+            if not edits:
+                after.add((node, 1))
+                after.update((child, 1) for child in self.next[node].values())
+        self.moves[state][letter] = self._number(self._closed(after))
+        return self.moves[state][letter]
 
     def match(self, word: str) -> int:
         """0 for no term, 1 for a term as it is written, 2 for one with an edit."""
         state = self.start
         for letter in word:
-            state = self._step(state, letter)
-            if not state:
-                return 0
-            if any(not edits and self.stem[node] for node, edits in state):
-                return 1
-        if any(not edits and self.ends[node] for node, edits in state):
-            return 1
-        return 2 if any(edits and self.ends[node] == 2 for node, edits in state) else 0
+            after = self.moves[state].get(letter)
+            state = self._move(state, letter) if after is None else after
+            if state < 2:
+                break
+        return self.verdicts[state]
 
 
 def _quoted(text: str, start: int, end: int) -> bool:
@@ -100,16 +114,25 @@ def _quoted(text: str, start: int, end: int) -> bool:
 
 def matches(lexicon: Lexicon):
     """A Spark function: a text's matches as (written, misspelt), each with its weight in context."""
-    match = None
+    clean: set[str] = set()
+
+    def any_match(lower: str) -> bool:
+        """Whether any word matches; stretches between spaces that hold no match are remembered."""
+        for stretch in set(lower.split()) - clean:
+            if any(map(lexicon.match, _WORD.findall(stretch))):
+                return True
+            if len(stretch) <= REMEMBERED_LETTERS:
+                if len(clean) >= REMEMBERED:
+                    clean.clear()
+                clean.add(stretch)
+        return False
 
     def weigh(text: bytes) -> tuple[float, float]:
-        nonlocal match
-        match = match or lru_cache(1 << 16)(lexicon.match)
         lower = text.decode().lower()
         kinds = [0.0, 0.0]
-        if any(map(match, _WORD.findall(lower))):
+        if any_match(lower):
             for word in _WORD.finditer(lower):
-                if kind := match(word[0]):
+                if kind := lexicon.match(word[0]):
                     kinds[kind - 1] += 0.5 if _quoted(lower, *word.span()) else 1.0
         return tuple(kinds)
 
