@@ -16,7 +16,7 @@ import sys
 from datetime import datetime
 
 from shopfloor import jobs
-from shopfloor.operators import changes, checkout, reports
+from shopfloor.operators import changes, checkout, replay, reports
 from shopfloor.plans.commit import committed_versions, read_appended
 from shopfloor.plans.session import build_session
 from shopfloor.sources.tables import Shop
@@ -101,7 +101,7 @@ def main(argv: list[str] | None = None) -> int:
                 baskets = baskets.join(settled, "basket_id", "left_anti")
             checkout.checkout(shop, baskets).commit(spark, args.state, args.version, last)
         elif args.change == "form_replay":
-            changes.replay_forms(shop).commit(spark, args.state, args.version, last)
+            replay.replay_forms(shop).commit(spark, args.state, args.version, last)
         else:
             CHANGES[args.change](shop).commit(spark, args.state, args.version, args.change, last)
     elif args.command == "stream":

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import (audit, catalog, changes, checkout, derive, keys, listings,
-                                 reports, sales)
+                                 replay, reports, sales)
 from shopfloor.sources.tables import Shop, read_table
 from shopfloor.streaming import checkout_stream as streaming_checkout
 
@@ -390,9 +390,8 @@ def checkout_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def form_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Per table: rows before and after replaying every submitted form, and form counts."""
-    shop = _shop(spark, root)
-    return changes.replay_summary(shop, changes.replay_forms(shop))
+    """Every row of every shop table after all submitted forms took effect in the order sent."""
+    return replay.replay_forms(_shop(spark, root)).rows()
 
 
 def category_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -63,7 +63,7 @@ def form_rows(shop: Shop, form: str) -> DataFrame:
             .select("seq", "posted_at", "form", "target_key", "fields.*"))
 
 
-def _split_checked(rows: DataFrame, checks: list[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
+def split_checked(rows: DataFrame, checks: list[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
     """Rows failing no check, and the others as rejects with their reasons."""
     tagged = rows.withColumn("_reasons", reasons(*checks))
     ok = tagged.filter(F.size("_reasons") == 0).drop("_reasons")
@@ -72,24 +72,23 @@ def _split_checked(rows: DataFrame, checks: list[tuple[Column, str]]) -> tuple[D
     return ok, bad
 
 
-def _rejects(rows: DataFrame, reason: str) -> DataFrame:
+def rejects(rows: DataFrame, reason: str) -> DataFrame:
     return rows.select("seq", "form", "target_key", F.lit(reason).alias("reason"))
 
 
-def _latest(rows: DataFrame, key: str) -> DataFrame:
+def latest(rows: DataFrame, key: str) -> DataFrame:
     """The row with the largest seq for each key."""
-    winner = rows.groupBy(key).agg(F.max("seq").alias("seq"))
-    return rows.join(winner, [key, "seq"], "left_semi")
+    return rows.groupBy(key).agg(F.max_by(F.struct("*"), "seq").alias("_row")).select("_row.*")
 
 
-def _union(*frames: DataFrame) -> DataFrame:
+def union_all(*frames: DataFrame) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def _replace_rows(table: DataFrame, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def replace_rows(table: DataFrame, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Rows of `table` with `columns` taken from `updates` where the key matches.
 
     A match flag is carried so that an update can also write NULL.
@@ -102,12 +101,13 @@ def _replace_rows(table: DataFrame, updates: DataFrame, key: str, columns: list[
                       if c in columns else F.col(c) for c in table.columns])
 
 
-def _unknown_keys(rows: DataFrame, table: DataFrame, key_col: str, table_key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose key exists in `table` and the unknown ones."""
-    keys = table.select(F.col(table_key).alias(key_col)).distinct()
-    known = rows.join(keys, key_col, "left_semi")
-    unknown = rows.join(keys, key_col, "left_anti")
-    return known, unknown
+def _unknown_keys(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key exists in `table` and the unknown ones.
+
+    The table is cut down to the keys that the rows name before it is compared.
+    """
+    named = table.select(key).join(rows.select(key), key, "left_semi")
+    return rows.join(named, key, "left_semi"), rows.join(named, key, "left_anti")
 
 
 # --- staff ------------------------------------------------------------------------
@@ -126,7 +126,7 @@ def split_address(c: str | Column) -> tuple[Column, Column, Column, Column]:
             strip(F.get(parts, 0)), strip(F.get(parts, 1)), strip(F.get(parts, 2)))
 
 
-def _staff_rows(rows: DataFrame) -> DataFrame:
+def staff_rows(rows: DataFrame) -> DataFrame:
     """Staff form fields parsed into employee columns, with validity flags."""
     last, first, middle = split_full_name("full_name")
     three, city, street, postal = split_address("address")
@@ -143,7 +143,7 @@ def _staff_rows(rows: DataFrame) -> DataFrame:
         is_blank("full_name").alias("_blank_name"), three.alias("_three"))
 
 
-def _staff_checks(r: DataFrame) -> list[tuple[Column, str]]:
+def staff_checks(r: DataFrame) -> list[tuple[Column, str]]:
     return [
         (F.col("id").isNull(), "id is not an integer"),
         (F.col("_blank_name"), "blank name"),
@@ -168,15 +168,15 @@ def employee_insert(shop: Shop) -> ChangeResult:
     other, so the keys are settled in seq order by the admission engine with
     each id and email a resource of capacity one.
     """
-    rows = _staff_rows(form_rows(shop, "employee_add"))
+    rows = staff_rows(form_rows(shop, "employee_add"))
     age = completed_years("birth_date", F.to_date("posted_at"))
-    ok, bad = _split_checked(rows, _staff_checks(rows) + [(age < ADULT_AGE, "under 18")])
+    ok, bad = split_checked(rows, staff_checks(rows) + [(age < ADULT_AGE, "under 18")])
 
     emp = shop.employee
-    taken = _union(emp.select(F.concat(F.lit("id:"), F.col("id").cast("string")).alias("resource")),
+    taken = union_all(emp.select(F.concat(F.lit("id:"), F.col("id").cast("string")).alias("resource")),
                    emp.select(F.concat(F.lit("email:"), F.col("email")).alias("resource"))
                    ).distinct().withColumn("_taken", F.lit(True))
-    demands = _union(
+    demands = union_all(
         ok.select(F.col("seq").alias("request_id"),
                   F.concat(F.lit("id:"), F.col("id").cast("string")).alias("resource")),
         ok.select(F.col("seq").alias("request_id"),
@@ -188,7 +188,7 @@ def employee_insert(shop: Shop) -> ChangeResult:
                               capacity, ["seq"], key="request_id")
     decided = ok.join(verdict.withColumnRenamed("request_id", "seq"), "seq")
     accepted = decided.filter("accepted").select(*EMPLOYEE_COLUMNS)
-    clash = _rejects(decided.filter(~F.col("accepted")), "id or email already in use")
+    clash = rejects(decided.filter(~F.col("accepted")), "id or email already in use")
     return ChangeResult(emp.unionByName(accepted), bad.unionByName(clash),
                         appends={"employee": accepted})
 
@@ -203,28 +203,28 @@ def employee_update(shop: Shop) -> ChangeResult:
     two ids carry one email, the later is rejected and its id keeps its row.
     """
     emp = shop.employee
-    rows = _staff_rows(form_rows(shop, "employee_edit"))
-    ok, bad = _split_checked(rows, _staff_checks(rows))
-    known, unknown = _unknown_keys(ok, emp, "id", "id")
+    rows = staff_rows(form_rows(shop, "employee_edit"))
+    ok, bad = split_checked(rows, staff_checks(rows))
+    known, unknown = _unknown_keys(ok, emp, "id")
     owners = emp.select(F.col("email"), F.col("id").alias("_owner"))
     taken = (known.join(owners, "email").filter(F.col("_owner") != F.col("id"))
              .select("seq").distinct())
     valid = known.join(taken, "seq", "left_anti")
-    email_taken = _rejects(known.join(taken, "seq", "left_semi"), "email belongs to another employee")
+    email_taken = rejects(known.join(taken, "seq", "left_semi"), "email belongs to another employee")
 
     given = valid.filter(F.col("password").isNotNull() & (F.col("password") != F.lit("")))
     last_password = given.groupBy("id").agg(F.max_by("password", "seq").alias("_password"))
-    winners = _latest(valid, "id").join(last_password, "id", "left")
+    winners = latest(valid, "id").join(last_password, "id", "left")
     first_by_email = winners.groupBy("email").agg(F.min("seq").alias("seq"))
     keep = winners.join(first_by_email, ["email", "seq"], "left_semi")
-    dup = _rejects(winners.join(first_by_email, ["email", "seq"], "left_anti"),
+    dup = rejects(winners.join(first_by_email, ["email", "seq"], "left_anti"),
                    "email used by another edit")
     old_pw = emp.select("id", F.col("password").alias("_old_password"))
     updates = (keep.join(old_pw, "id", "left")
                .withColumn("password", F.coalesce("_password", "_old_password")))
     cols = [c for c in EMPLOYEE_COLUMNS if c != "id"]
-    table = _replace_rows(emp, updates.select("id", *cols), "id", cols)
-    rejected = _union(bad, _rejects(unknown, "unknown id"), email_taken, dup)
+    table = replace_rows(emp, updates.select("id", *cols), "id", cols)
+    rejected = union_all(bad, rejects(unknown, "unknown id"), email_taken, dup)
     return ChangeResult(table, rejected, {"employee": table})
 
 
@@ -232,9 +232,8 @@ def delete_by_key(table: DataFrame, rows: DataFrame, key: str, parse=None) -> tu
     """Delete rows whose key is a posted target key; report keys that matched nothing."""
     keys = rows.select("seq", "form", "target_key",
                        (parse(F.col("target_key")) if parse else F.col("target_key")).alias(key))
-    present = table.select(key).distinct()
-    unmatched = _rejects(keys.join(present, key, "left_anti"), "no such key")
-    return table.join(keys.select(key).dropna().distinct(), key, "left_anti"), unmatched
+    _, unmatched = _unknown_keys(keys, table, key)
+    return table.join(keys.select(key), key, "left_anti"), rejects(unmatched, "no such key")
 
 
 def employee_delete(shop: Shop) -> ChangeResult:
@@ -249,7 +248,7 @@ def employee_delete(shop: Shop) -> ChangeResult:
 CARD_COLUMNS = [f.name for f in CUSTOMER_CARD.fields]
 
 
-def customer_insert(shop: Shop) -> ChangeResult:
+def card_additions(shop: Shop) -> tuple[DataFrame, DataFrame]:
     """Issue loyalty cards from card forms under fresh, unused card numbers.
 
     Blank name, phone or address parts reject the row (a blank address part
@@ -263,7 +262,7 @@ def customer_insert(shop: Shop) -> ChangeResult:
     checks += [(~valid_phone("phone"), "phone is not +380 and nine digits"),
                (~is_blank("discount_percent") & (discount.isNull() | coerce.is_negative("discount_percent")),
                 "discount is not a non-negative number")]
-    ok, bad = _split_checked(rows, checks)
+    ok, bad = split_checked(rows, checks)
     ok = ok.select(
         "seq", "last_name", "first_name",
         F.when(is_blank("middle_name"), F.lit(None).cast("string")).otherwise(
@@ -271,35 +270,44 @@ def customer_insert(shop: Shop) -> ChangeResult:
         "phone", "city", "street", "postal_code",
         F.when(is_blank("discount_percent"), F.lit(0).cast(PERCENT)).otherwise(discount)
         .cast(PERCENT).alias("discount_percent"))
-    issued = assign_card_numbers(ok, shop.customer_card, ["seq"]).select("seq", *CARD_COLUMNS)
+    return assign_card_numbers(ok, shop.customer_card, ["seq"]).select("seq", *CARD_COLUMNS), bad
+
+
+def customer_insert(shop: Shop) -> ChangeResult:
+    """Issue loyalty cards from card forms, as `card_additions` accepts them."""
+    issued, bad = card_additions(shop)
     return ChangeResult(issued, bad, appends={"customer_card": issued.drop("seq")})
 
 
-def customer_update(shop: Shop) -> ChangeResult:
-    """Apply card edit forms: replace every non-key field of existing cards.
+def card_edits(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """Valid card edits, typed, and the rejects.
 
     A blank address part is stored as '' and a NULL middle name as ''.
     """
-    cards = shop.customer_card
     rows = form_rows(shop, "card_edit").withColumn("card_number", F.col("target_key"))
     discount = coerce.parse_percent("discount_percent")
     checks = [(is_blank(c), f"blank {c}") for c in ("last_name", "first_name", "phone")]
     checks += [(~valid_phone("phone"), "phone is not +380 and nine digits"),
                (discount.isNull() | coerce.is_negative("discount_percent"), "discount is not a non-negative number")]
-    ok, bad = _split_checked(rows, checks)
-    known, unknown = _unknown_keys(ok, cards, "card_number", "card_number")
+    ok, bad = split_checked(rows, checks)
 
     def blank_to_empty(c: str) -> Column:
         return F.when(is_blank(c), F.lit("")).otherwise(F.col(c)).alias(c)
 
-    updates = _latest(known, "card_number").select(
-        "card_number", "last_name", "first_name",
+    return ok.select(
+        "seq", "form", "target_key", "card_number", "last_name", "first_name",
         F.coalesce("middle_name", F.lit("")).alias("middle_name"), "phone",
         blank_to_empty("city"), blank_to_empty("street"), blank_to_empty("postal_code"),
-        discount.alias("discount_percent"))
+        discount.alias("discount_percent")), bad
+
+
+def customer_update(shop: Shop) -> ChangeResult:
+    """Apply card edit forms: replace every non-key field of existing cards."""
+    ok, bad = card_edits(shop)
+    known, unknown = _unknown_keys(ok, shop.customer_card, "card_number")
     cols = [c for c in CARD_COLUMNS if c != "card_number"]
-    table = _replace_rows(cards, updates, "card_number", cols)
-    return ChangeResult(table, bad.unionByName(_rejects(unknown, "unknown card")),
+    table = replace_rows(shop.customer_card, latest(known, "card_number"), "card_number", cols)
+    return ChangeResult(table, bad.unionByName(rejects(unknown, "unknown card")),
                         {"customer_card": table})
 
 
@@ -312,26 +320,36 @@ def customer_delete(shop: Shop) -> ChangeResult:
 
 # --- categories and products ------------------------------------------------------------
 
-def category_insert(shop: Shop) -> ChangeResult:
-    """Add categories with non-empty names under the next free numbers, in seq order."""
+def category_additions(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """Categories with non-empty names under the next free numbers, in seq order, and the rejects."""
     rows = form_rows(shop, "category_add")
-    ok, bad = _split_checked(rows, [(F.col("name").isNull() | (F.col("name") == F.lit("")),
+    ok, bad = split_checked(rows, [(F.col("name").isNull() | (F.col("name") == F.lit("")),
                                      "empty name")])
-    new = assign_ids(ok.select("seq", "name"), shop.category, "category_number", ["seq"])
+    return assign_ids(ok.select("seq", "name"), shop.category, "category_number", ["seq"]), bad
+
+
+def category_insert(shop: Shop) -> ChangeResult:
+    """Add categories from submitted forms."""
+    new, bad = category_additions(shop)
     added = new.select("category_number", "name")
     return ChangeResult(shop.category.unionByName(added), bad, appends={"category": added})
 
 
-def category_rename(shop: Shop) -> ChangeResult:
-    """Set non-empty category names by number; the last valid form per number wins."""
+def category_edits(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """Category edits with non-empty names, and the rejects."""
     rows = form_rows(shop, "category_edit").withColumn(
         "category_number", coerce.parse_long("target_key"))
-    ok, bad = _split_checked(rows, [(F.col("name").isNull() | (F.col("name") == F.lit("")),
+    ok, bad = split_checked(rows, [(F.col("name").isNull() | (F.col("name") == F.lit("")),
                                      "empty name")])
-    known, unknown = _unknown_keys(ok, shop.category, "category_number", "category_number")
-    updates = _latest(known, "category_number").select("category_number", "name")
-    table = _replace_rows(shop.category, updates, "category_number", ["name"])
-    return ChangeResult(table, bad.unionByName(_rejects(unknown, "unknown category")),
+    return ok.select("seq", "form", "target_key", "category_number", "name"), bad
+
+
+def category_rename(shop: Shop) -> ChangeResult:
+    """Set non-empty category names by number; the last valid form per number wins."""
+    ok, bad = category_edits(shop)
+    known, unknown = _unknown_keys(ok, shop.category, "category_number")
+    table = replace_rows(shop.category, latest(known, "category_number"), "category_number", ["name"])
+    return ChangeResult(table, bad.unionByName(rejects(unknown, "unknown category")),
                         {"category": table})
 
 
@@ -340,13 +358,10 @@ def _guarded_delete(table: DataFrame, rows: DataFrame, key: str, users: DataFram
     """Delete keys that no row of `users` refers to; refuse and report the others."""
     keys = rows.select("seq", "form", "target_key",
                        (parse(F.col("target_key")) if parse else F.col("target_key")).alias(key))
-    in_use = users.select(F.col(user_key).alias(key)).distinct()
-    refused = _rejects(keys.join(in_use, key, "left_semi"), "still referenced")
-    allowed = keys.join(in_use, key, "left_anti")
-    present = table.select(key).distinct()
-    unmatched = _rejects(allowed.join(present, key, "left_anti"), "no such key")
-    new = table.join(allowed.select(key).dropna().distinct(), key, "left_anti")
-    return new, refused.unionByName(unmatched)
+    in_use, allowed = _unknown_keys(keys, users.select(F.col(user_key).alias(key)), key)
+    _, unmatched = _unknown_keys(allowed, table, key)
+    return (table.join(allowed.select(key), key, "left_anti"),
+            rejects(in_use, "still referenced").unionByName(rejects(unmatched, "no such key")))
 
 
 def category_delete(shop: Shop) -> ChangeResult:
@@ -367,27 +382,37 @@ def _product_checks() -> list[tuple[Column, str]]:
             (coerce.parse_long("category_number").isNull(), "category is not an integer")]
 
 
-def product_insert(shop: Shop) -> ChangeResult:
-    """Add products under the next free ids; the category's existence is not checked."""
-    ok, bad = _split_checked(form_rows(shop, "product_add"), _product_checks())
+def product_additions(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """New products under the next free ids, and the rejects; the category need not exist."""
+    ok, bad = split_checked(form_rows(shop, "product_add"), _product_checks())
     new = assign_ids(ok.select("seq", "name", "manufacturer", "specifications",
                                coerce.parse_long("category_number").alias("category_number")),
                      shop.product, "id", ["seq"])
+    return new, bad
+
+
+def product_insert(shop: Shop) -> ChangeResult:
+    """Add products from submitted forms."""
+    new, bad = product_additions(shop)
     added = new.select(*PRODUCT_COLUMNS)
     return ChangeResult(shop.product.unionByName(added), bad, appends={"product": added})
 
 
+def product_edits(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """Valid product edits, typed, and the rejects."""
+    rows = form_rows(shop, "product_edit").withColumn("id", coerce.parse_long("target_key"))
+    ok, bad = split_checked(rows, _product_checks())
+    return ok.select("seq", "form", "target_key", "id", "name", "manufacturer", "specifications",
+                     coerce.parse_long("category_number").alias("category_number")), bad
+
+
 def product_update(shop: Shop) -> ChangeResult:
     """Replace name, manufacturer, specifications and category of existing products."""
-    rows = form_rows(shop, "product_edit").withColumn("id", coerce.parse_long("target_key"))
-    ok, bad = _split_checked(rows, _product_checks())
-    known, unknown = _unknown_keys(ok, shop.product, "id", "id")
-    updates = _latest(known, "id").select(
-        "id", "name", "manufacturer", "specifications",
-        coerce.parse_long("category_number").alias("category_number"))
+    ok, bad = product_edits(shop)
+    known, unknown = _unknown_keys(ok, shop.product, "id")
     cols = ["name", "manufacturer", "specifications", "category_number"]
-    table = _replace_rows(shop.product, updates, "id", cols)
-    return ChangeResult(table, bad.unionByName(_rejects(unknown, "unknown product")),
+    table = replace_rows(shop.product, latest(known, "id"), "id", cols)
+    return ChangeResult(table, bad.unionByName(rejects(unknown, "unknown product")),
                         {"product": table})
 
 
@@ -420,23 +445,28 @@ def _promo_terms(price: Column, flag: Column) -> Column:
     return F.when(flag, prices.markdown_price(price)).otherwise(F.lit(None).cast(MONEY))
 
 
-def stock_update(shop: Shop) -> ChangeResult:
-    """Set price, quantity, expiry and promotion of existing UPCs from stock edit forms.
+def stock_edits(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """Valid stock edits, typed, and the rejects.
 
     Quantity 0 keeps the row; an empty expiry clears it; the promo price is
     recomputed. product_id never changes.
     """
     rows = form_rows(shop, "stock_edit").withColumn("upc", F.col("target_key"))
     checks, p, q, d = _stock_terms("price", "quantity", "expiration_date")
-    ok, bad = _split_checked(rows, checks)
-    known, unknown = _unknown_keys(ok, shop.store_product, "upc", "upc")
+    ok, bad = split_checked(rows, checks)
     flag = coerce.checkbox("is_promotional")
-    updates = _latest(known, "upc").select(
-        "upc", p.alias("price"), q.alias("quantity"), d.alias("expiration_date"),
-        flag.alias("is_promotional"), _promo_terms(p, flag).alias("promo_price"))
+    return ok.select(
+        "seq", "form", "target_key", "upc", p.alias("price"), q.alias("quantity"), d.alias("expiration_date"),
+        flag.alias("is_promotional"), _promo_terms(p, flag).alias("promo_price")), bad
+
+
+def stock_update(shop: Shop) -> ChangeResult:
+    """Set price, quantity, expiry and promotion of existing UPCs from stock edit forms."""
+    ok, bad = stock_edits(shop)
+    known, unknown = _unknown_keys(ok, shop.store_product, "upc")
     cols = ["price", "quantity", "expiration_date", "is_promotional", "promo_price"]
-    table = _replace_rows(shop.store_product, updates, "upc", cols)
-    return ChangeResult(table, bad.unionByName(_rejects(unknown, "unknown upc")),
+    table = replace_rows(shop.store_product, latest(known, "upc"), "upc", cols)
+    return ChangeResult(table, bad.unionByName(rejects(unknown, "unknown upc")),
                         {"store_product": table})
 
 
@@ -459,7 +489,7 @@ def stock_upsert(shop: Shop, deliveries: DataFrame | None = None) -> ChangeResul
     d = (shop.deliveries if deliveries is None else deliveries).dropDuplicates(["seq"])
     d = d.withColumn("form", F.lit("delivery")).withColumn("target_key", F.col("upc"))
     checks, p, q, exp = _stock_terms("price", "quantity", "expiration_date")
-    ok, bad = _split_checked(d, checks)
+    ok, bad = split_checked(d, checks)
     ok = ok.select("seq", "form", "target_key", "upc", p.alias("price"), q.alias("quantity"),
                    exp.alias("expiration_date"),
                    coerce.checkbox("is_promotional").alias("is_promotional"),
@@ -475,7 +505,7 @@ def stock_upsert(shop: Shop, deliveries: DataFrame | None = None) -> ChangeResul
     ok = ok.join(first_insert, "upc", "left")
     applies = F.col("_known").isNotNull() | (F.col("seq") >= F.col("_first"))
     applied = ok.filter(applies)
-    too_early = _rejects(ok.filter(~F.coalesce(applies, F.lit(False))),
+    too_early = rejects(ok.filter(~F.coalesce(applies, F.lit(False))),
                          "new UPC needs UPC, product, price and quantity")
 
     per_upc = applied.groupBy("upc").agg(
@@ -508,7 +538,7 @@ def receipt_delete(shop: Shop) -> ChangeResult:
     """Delete receipts named by delete forms together with their lines; stock is not restored."""
     rows = form_rows(shop, "receipt_delete")
     receipts, unmatched = delete_by_key(shop.receipt, rows, "receipt_number")
-    keys = rows.select(F.col("target_key").alias("receipt_number")).dropna().distinct()
+    keys = rows.select(F.col("target_key").alias("receipt_number"))
     lines = shop.receipt_item.join(keys, "receipt_number", "left_anti")
     return ChangeResult(receipts, unmatched, {"receipt": receipts, "receipt_item": lines})
 
@@ -611,91 +641,6 @@ WHERE NOT EXISTS (SELECT 1 FROM form_posts f
 """
 
 
-# --- replay of every form ---------------------------------------------------------------
-
-FORM_TABLES = {
-    "employee": ("employee_add", "employee_edit", "employee_delete"),
-    "customer_card": ("card_add", "card_edit", "card_delete"),
-    "category": ("category_add", "category_edit", "category_delete"),
-    "product": ("product_add", "product_edit", "product_delete"),
-    "store_product": ("stock_edit", "stock_delete"),
-    "receipt": ("receipt_delete",),
-}
-
-
-@dataclass
-class ReplayResult:
-    tables: dict[str, DataFrame]
-    rejected: DataFrame
-
-    def commit(self, spark: SparkSession, root: str, version: int,
-               built_on: int | None = None) -> str:
-        out = dict(self.tables)
-        out["rejected_forms"] = self.rejected
-        return commit_tables(spark, root, version, out, note="form replay", built_on=built_on)
-
-
-def replay_forms(shop: Shop) -> ReplayResult:
-    """Apply every submitted form to every table, producing the next state of the shop.
-
-    Forms of one kind are applied together, in seq order within the kind.
-    Kinds are applied in an order that respects what their checks read:
-    category additions and renames, then product additions and edits, then
-    stock edits and deletions, then product deletions (which look at the
-    stock left), then category deletions (which look at the products left);
-    staff, cards and receipts do not depend on other tables' forms.
-    """
-    rejected: list[DataFrame] = []
-    checkpoint_dir(shop.spark)
-
-    def step(current: Shop, op, last: bool = False) -> Shop:
-        # Each step's tables are checkpointed, so later plans start from data
-        # rather than from the whole chain of earlier changes; a table's last
-        # change is read by nothing later and needs no checkpoint.
-        res = op(current)
-        rejected.append(res.rejected)
-        after = res.apply_to(current)
-        if last:
-            return after
-        changed = set(res.tables) | set(res.appends)
-        return after.replace(**{k: after.table(k).checkpoint(eager=True) for k in changed})
-
-    state = shop
-    for op in (category_insert, category_rename, product_insert, product_update, stock_update,
-               stock_delete, product_delete, employee_insert, employee_update,
-               customer_update, customer_delete):
-        state = step(state, op)
-    for op in (category_delete, employee_delete, receipt_delete, customer_insert):
-        state = step(state, op, last=True)
-    tables = {name: state.table(name) for name in
-              ("employee", "customer_card", "category", "product", "store_product", "receipt",
-               "receipt_item")}
-    return ReplayResult(tables, _union(*rejected))
-
-
-def replay_summary(shop: Shop, result: ReplayResult) -> DataFrame:
-    """Per table: rows before and after the replay, forms applied and forms rejected."""
-    spark = shop.spark
-    form_table = spark.createDataFrame(
-        [(form, table) for table, forms in FORM_TABLES.items() for form in forms],
-        "form string, table_name string")
-    rej = result.rejected.select("seq").distinct().withColumn("_rejected", F.lit(1))
-    per_table = (shop.form_posts.select("seq", "form").join(rej, "seq", "left")
-                 .join(form_table, "form")
-                 .groupBy("table_name")
-                 .agg(F.count(F.lit(1)).alias("_posted"),
-                      F.coalesce(F.sum("_rejected"), F.lit(0)).alias("_rejected")))
-    before = _union(*[shop.table(t).agg(F.count(F.lit(1)).alias("rows_before"))
-                      .withColumn("table_name", F.lit(t)) for t in FORM_TABLES])
-    after = _union(*[result.tables[t].agg(F.count(F.lit(1)).alias("rows_after"))
-                     .withColumn("table_name", F.lit(t)) for t in FORM_TABLES])
-    return (before.join(after, "table_name").join(per_table, "table_name", "left")
-            .select("table_name", "rows_before", "rows_after",
-                    (F.coalesce("_posted", F.lit(0)) - F.coalesce("_rejected", F.lit(0)))
-                    .cast("long").alias("forms_applied"),
-                    F.coalesce("_rejected", F.lit(0)).cast("long").alias("forms_rejected")))
-
-
 # Shapes of accepted form text, as DuckDB regular expressions.
 _DEC = "'\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*'"
 _INT = "'\\s*[+-]?[0-9]+\\s*'"

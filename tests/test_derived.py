@@ -92,16 +92,6 @@ def test_stream_equals_batch_on_whole_table(spark):
     assert stream == batch
 
 
-def test_form_replay_accounts_for_every_form(spark):
-    root = data_root("sf0.001")
-    s = Shop.open(spark, root)
-    summary = {r.table_name: r for r in jobs.form_replay(spark, root).collect()}
-    posted = s.form_posts.count()
-    assert sum(r.forms_applied + r.forms_rejected for r in summary.values()) == posted
-    for name, r in summary.items():
-        assert r.rows_before == s.table(name).count()
-
-
 @pytest.mark.parametrize("name", ["derive_expiry", "derive_emails", "pack_specifications"])
 def test_open_jobs_cover_their_whole_inputs(spark, name):
     root = data_root("sf0.01")
