@@ -263,9 +263,9 @@ def pack_specifications(spark: SparkSession, root: str) -> DataFrame:
     return derive.pack_specifications(derive.specification_attributes(shop.product))
 
 
-def derive_expiry(spark: SparkSession, root: str, shelf_life_months: int = 6) -> DataFrame:
-    """Expiry dates of stock deliveries from the delivery day and a shelf life."""
-    return derive.derive_expiry(derive.restock_batches(_shop(spark, root), shelf_life_months))
+def derive_expiry(spark: SparkSession, root: str, delivered_on: str = "2027-01-04") -> DataFrame:
+    """Expiry dates of the delivered batches from the delivery day and their category's shelf life."""
+    return derive.derive_expiry(derive.delivered_batches(_shop(spark, root), delivered_on))
 
 
 def derive_emails(spark: SparkSession, root: str, domain: str = "staff.example") -> DataFrame:
@@ -394,6 +394,11 @@ def form_replay(spark: SparkSession, root: str) -> DataFrame:
     return replay.replay_forms(_shop(spark, root)).rows()
 
 
+def demand_forecast(spark: SparkSession, root: str, month: str = "2026-12-01") -> DataFrame:
+    """Units of each stocked UPC expected to sell in a month, beside those sold."""
+    return sales.demand_forecast(_shop(spark, root), month)
+
+
 def category_sales(spark: SparkSession, root: str) -> DataFrame:
     """Units and promo-aware sales of each category by month, beside the same month a year earlier."""
     return sales.category_sales(_shop(spark, root))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions import prices, text
+from shopfloor.functions import coerce, prices, text
 from shopfloor.functions.validate import completed_years
 from shopfloor.sources.tables import Shop
 
@@ -96,13 +96,24 @@ def derive_expiry(batches: DataFrame, date_col: str = "delivered_on",
         "expiration_date", F.add_months(F.col(date_col), F.col(months_col).cast("int")))
 
 
-def restock_batches(shop: Shop, shelf_life_months: int = 6) -> DataFrame:
-    """Stock edits read as deliveries: the UPC, the day posted and a shelf life."""
-    posts = shop.form_posts.filter(F.col("form") == F.lit("stock_edit"))
-    return posts.select(
-        "seq", F.col("target_key").alias("upc"),
-        F.to_date("posted_at").alias("delivered_on"),
-        F.lit(shelf_life_months).alias("shelf_life_months"))
+def delivered_batches(shop: Shop, delivered_on: str, shelf_life: dict[int, int] | None = None,
+                      default: int = 6) -> DataFrame:
+    """Each delivery row once, with its delivery day and its shelf life in months.
+
+    `shelf_life` gives the months by category number, `default` those of other categories.
+    A known UPC keeps the product it has in stock; a new one takes the delivery's.
+    """
+    rows = shop.deliveries.dropDuplicates(["seq"]).select(
+        "seq", "upc", coerce.parse_long("product_id").alias("_posted"))
+    stocked = shop.store_product.select("upc", F.col("product_id").alias("_stocked"))
+    products = shop.product.select(F.col("id").alias("_id"), "category_number")
+    months = F.lit(default)
+    for category, kept in (shelf_life or {}).items():
+        months = F.when(F.col("category_number") == category, kept).otherwise(months)
+    return (rows.join(stocked, "upc", "left")
+            .join(products, F.coalesce("_stocked", "_posted") == F.col("_id"), "left")
+            .select("seq", "upc", F.to_date(F.lit(delivered_on)).alias("delivered_on"),
+                    months.alias("shelf_life_months")))
 
 
 # Ukrainian Cyrillic to Latin, after the national transliteration table of

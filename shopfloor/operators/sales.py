@@ -23,7 +23,7 @@ from shopfloor.functions import prices, text
 from shopfloor.functions.money import (TOTAL, cents_to_money, discounted, mean_to_cent, round2,
                                       vat)
 from shopfloor.functions.validate import CASHIER
-from shopfloor.operators.listings import receipt_list
+from shopfloor.operators.listings import ordered, receipt_list
 from shopfloor.plans.joins import left_join_nullable_key
 from shopfloor.plans.session import checkpoint_dir
 from shopfloor.sources.tables import Shop
@@ -68,10 +68,13 @@ def receipt_totals(receipts: DataFrame, shop: Shop, rule: str = "promo_or_list",
 
 def receipt_register(shop: Shop, viewer_id: int, employee_id: int | None = None,
                      date_from: str | None = None, date_to: str | None = None,
-                     number_prefix: str | None = None) -> DataFrame:
+                     number_prefix: str | None = None, sort: str | None = None,
+                     order: str | None = None) -> DataFrame:
     """The receipt listing: scoped and filtered receipts with promo-aware total, VAT
     and the grand total of the period on every row (0 when nothing matches).
 
+    Newest first, unless `sort` names the number, date, employee or total.
+
     The per-receipt totals are computed once and checkpointed; the grand
     total is a scalar subquery over that checkpoint, so no row passes through
     the Python driver, no window gathers the table, and the lines are not
@@ -82,9 +85,11 @@ def receipt_register(shop: Shop, viewer_id: int, employee_id: int | None = None,
     totals = receipt_totals(listed.select("receipt_number", "date", "employee_id"), shop,
                             restrict=True).checkpoint(eager=True)
     grand = totals.select(F.coalesce(F.sum("total_sum"), F.lit(0)).cast(TOTAL)).scalar()
-    return (totals.select("receipt_number", "date", "employee_id", "total_sum", "vat",
-                          grand.alias("grand_total"))
-            .orderBy(F.col("date").desc(), "receipt_number"))
+    listing = totals.select("receipt_number", "date", "employee_id", "total_sum", "vat",
+                            grand.alias("grand_total"))
+    return ordered(listing, sort, order,
+                   {c: c for c in ("receipt_number", "date", "employee_id", "total_sum")},
+                   [F.col("date").desc(), F.col("receipt_number")], ["receipt_number"])
 
 
 def sales_total(shop: Shop, viewer_id: int, employee_id: int | None = None,
@@ -194,6 +199,29 @@ def top_customers(shop: Shop, k: int = 5, more_than: int = 1) -> DataFrame:
     return out.limit(k)
 
 
+def demand_forecast(shop: Shop, month: str, history_months: int = 24) -> DataFrame:
+    """Units of each stocked UPC expected to sell in a month (its first day), and those sold.
+
+    Sales per UPC are few and level, so the mean of the months before, up to
+    `history_months`, foretells more than the last month alone. A shop with a
+    shorter history divides by the calendar months since its first receipt.
+    """
+    first = F.to_date(F.lit(month))
+    since, start, end = (F.to_timestamp_ntz(F.add_months(first, n)) for n in (-history_months, 0, 1))
+    receipts = shop.receipt.filter((F.col("date") >= since) & (F.col("date") < end)).select(
+        "receipt_number", (F.col("date") >= start).alias("_in_month"))
+    sold = (shop.receipt_item.select("receipt_number", "upc", "quantity")
+            .join(receipts, "receipt_number").groupBy("upc")
+            .agg(F.sum(F.when(F.col("_in_month"), F.col("quantity"))).alias("_actual"),
+                 F.sum(F.when(~F.col("_in_month"), F.col("quantity"))).alias("_before")))
+    age = F.months_between(first, F.trunc(F.min("date"), "month")).cast("int")
+    months = (shop.receipt.filter(F.col("date") < start)
+              .select(F.greatest(F.lit(1), F.least(F.lit(history_months), age))).scalar())
+    return shop.store_product.select("upc").join(sold, "upc", "left").select(
+        "upc", (F.greatest(F.coalesce("_before", F.lit(0)), F.lit(0)) / months).cast("double").alias("forecast_units"),
+        F.coalesce("_actual", F.lit(0)).cast("long").alias("actual_units"))
+
+
 def product_units_sold(shop: Shop, search: str, date_from: str, date_to: str,
                        first_only: bool = False) -> DataFrame:
     """Units sold per product name containing `search` (literal, any case), from
@@ -429,6 +457,19 @@ FROM t GROUP BY day, employee_id, cashier_name
 ORDER BY day, employee_id
 """
 
+DEMAND_FORECAST_SQL = """
+WITH l AS (SELECT i.upc, i.quantity, r.date FROM receipt_item i JOIN receipt r USING (receipt_number)),
+h AS (SELECT greatest(1, least(24, datediff('month', min(date), DATE '2026-12-01'))) AS months
+      FROM receipt WHERE date < '2026-12-01')
+SELECT s.upc,
+       greatest(coalesce(sum(l.quantity) FILTER (l.date >= '2024-12-01' AND l.date < '2026-12-01'), 0), 0)
+         / any_value(h.months)::DOUBLE AS forecast_units,
+       CAST(coalesce(sum(l.quantity) FILTER (l.date >= '2026-12-01' AND l.date < '2027-01-01'), 0) AS BIGINT)
+         AS actual_units
+FROM store_product s CROSS JOIN h LEFT JOIN l ON l.upc = s.upc
+GROUP BY s.upc
+"""
+
 CATEGORY_SALES_SQL = f"""
 WITH m AS (
   SELECT CAST(date_trunc('month', r.date) AS DATE) AS month, c.category_number, c.name AS category_name,

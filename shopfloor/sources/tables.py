@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.plans.commit import current_tables
@@ -145,6 +146,16 @@ SHOP_TABLES = ("employee", "category", "product", "store_product", "customer_car
                "receipt_item")
 
 
+# Columns that may hold NULL; every other column of a shop table is always given.
+OPTIONAL_COLUMNS = {
+    "employee": {"middle_name"},
+    "product": {"specifications"},
+    "store_product": {"expiration_date", "is_promotional", "promo_price"},
+    "customer_card": {"middle_name", "discount_percent"},
+    "receipt": {"customer_card_number"},
+}
+
+
 class SchemaMismatch(ValueError):
     """Raised when files on disk do not carry a table's fixed schema."""
 
@@ -181,12 +192,24 @@ def verify_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def read_table(spark: SparkSession, root: str, name: str, verify: bool = False) -> DataFrame:
-    """Read one table under its fixed schema; with `verify`, check the files first."""
+    """Read one table under its fixed schema; with `verify`, fail when the files differ from it.
+
+    Names and types are checked before reading. A single file that lacks a
+    column would give NULLs, so for the shop's tables a NULL in a column
+    that is always given stops the read.
+    """
     schema = SCHEMAS[name]
     path = table_path(root, name)
     if verify:
         verify_files(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(path)
+    if not verify or name not in SHOP_TABLES:
+        return table
+    optional = OPTIONAL_COLUMNS.get(name, set())
+    return table.select(*[
+        F.col(f.name) if f.name in optional else F.coalesce(
+            f.name, F.raise_error(F.lit(f"{path}: a file lacks {f.name} or holds NULL in it")).cast(f.dataType))
+        .alias(f.name) for f in schema.fields])
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -100,7 +100,8 @@ def test_open_jobs_cover_their_whole_inputs(spark, name):
     if name == "derive_emails":
         assert out.count() == s.employee.count()
     elif name == "derive_expiry":
-        assert out.count() == s.form_posts.filter("form = 'stock_edit'").count()
+        assert out.count() == s.deliveries.select("seq").distinct().count()
+        assert out.filter("expiration_date is null").count() == 0
     else:
         assert out.count() == derive.specification_attributes(s.product).select(
             "product_id").distinct().count()

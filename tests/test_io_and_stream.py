@@ -33,6 +33,15 @@ def test_table_scan_reads_every_row_and_rejects_other_schemas(spark, scratch):
         read_table(spark, scratch, "receipt_item", verify=True)
 
 
+def test_table_scan_stops_at_a_file_without_a_column(spark, scratch):
+    lines = spark.read.parquet(f"{data_root('sf0.001')}/receipt_item.parquet")
+    path = os.path.join(scratch, "receipt_item.parquet")
+    lines.write.parquet(path)
+    lines.drop("quantity").write.mode("append").parquet(path)
+    with pytest.raises(Exception, match="a file lacks quantity"):
+        read_table(spark, scratch, "receipt_item", verify=True).collect()
+
+
 @pytest.mark.parametrize("fmt", ["csv", "json", "parquet"])
 def test_report_export_round_trip(spark, scratch, fmt):
     s = Shop.open(spark, data_root("sf0.001"))

@@ -86,3 +86,27 @@ def test_best_customers(small):
 def test_goods_never_bought_without_a_discount(small):
     # The holder of the second card, whose discount is unknown, bought rye bread.
     assert [r.name for r in catalog.discount_only_products(small).collect()] == ["Green"]
+
+
+def test_forecast_is_the_mean_of_the_months_since_the_first_receipt(small):
+    rows = {r.upc: (r.forecast_units, r.actual_units)
+            for r in sales.demand_forecast(small, "2026-01-01").collect()}
+    assert rows == {"a": (3 / 12, 1), "b": (1 / 12, 5), "c": (0.0, 0)}
+
+
+def test_receipt_register_sorts_by_a_chosen_column(small):
+    def numbers(**kw):
+        return [r.receipt_number for r in sales.receipt_register(small, 103, **kw).collect()]
+    assert numbers() == ["R5", "R4", "R3", "R2", "R1"]
+    assert numbers(sort="total_sum", order="desc") == ["R1", "R3", "R2", "R4", "R5"]
+    assert numbers(sort="receipt_number", order="asc") == ["R1", "R2", "R3", "R4", "R5"]
+
+
+def test_shelf_life_follows_the_category(spark):
+    rows = [dict(seq=1, upc="a", product_id="9"), dict(seq=1, upc="a", product_id="9"),
+            dict(seq=2, upc="new", product_id="2"), dict(seq=3, upc="odd", product_id="x")]
+    s = shop(spark, deliveries=rows, store_product=[stock("a", 1, 1, 1)],
+             product=[dict(id=i, name="n", manufacturer="m", category_number=i) for i in (1, 2)])
+    batches = derive.delivered_batches(s, "2027-01-31", {1: 1})
+    assert {r.seq: str(r.expiration_date) for r in derive.derive_expiry(batches).collect()} == {
+        1: "2027-02-28", 2: "2027-07-31", 3: "2027-07-31"}
