@@ -16,7 +16,6 @@ lengths, and so learns which neighbours share enough to repeat a window.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 

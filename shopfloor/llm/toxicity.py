@@ -10,7 +10,6 @@ on the matches, fitted to the same sample, gives the score.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
 
