@@ -25,7 +25,6 @@ from shopfloor.functions.validate import (completed_years, reasons, valid_email,
                                           valid_position)
 from shopfloor.operators.keys import assign_card_numbers, assign_ids
 from shopfloor.plans.commit import commit_tables
-from shopfloor.plans.session import checkpoint_dir
 from shopfloor.plans.settle import settle_in_order
 from shopfloor.sources.tables import (CUSTOMER_CARD, EMPLOYEE, MONEY, PERCENT, PRODUCT,
                                       STORE_PRODUCT, Shop)

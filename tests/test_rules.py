@@ -6,7 +6,6 @@ Names, phones, addresses, card numbers and password values here are made up for
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from builders import card, employee, line, money, receipt, shop, stock
 from shopfloor.functions import coerce
