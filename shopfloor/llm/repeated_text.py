@@ -12,6 +12,12 @@ known common prefix again. Each task sorts its suffixes from the anchors on
 and sends them front-coded: the length shared with the suffix before, and the
 rest. The receiving task merges the runs with a loser tree that keeps these
 lengths, and so learns which neighbours share enough to repeat a window.
+
+A passage that very many texts share, each with its own text around it, makes
+a group too large for one task. Its windows are compared one by one, dealt to
+tasks by their whole text. A window starts with what follows its anchor, so
+that those of one passage still share most of their text with a neighbour,
+and each run holds equal windows once, with their number.
 """
 
 from __future__ import annotations
@@ -37,6 +43,11 @@ CHOICES = 256
 #: What all windows with an anchor have in common from the anchor on.
 SHARED = LENGTH - CHOICES + 1
 SECTIONS_IN_BUCKET = 4000
+#: Groups with more different sections than this are compared window by window.
+LARGE_GROUP = 1000
+WINDOWS_IN_BUCKET = 20_000
+#: Sections whose windows one task sorts at a time, to bound its memory.
+SECTIONS_IN_RUN = 500
 _PLACE = (1 << 28) - 1
 
 
@@ -127,24 +138,73 @@ def merge(runs: list[Iterator[tuple[int, bytes, object]]]) -> Iterator[tuple[int
 RUN = "bucket long, run long, place long, shared long, rest binary, left binary, doc long, first long, times long"
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted, front-coded suffixes of the wanted sections of each text."""
-    task = TaskContext.get().partitionId() << 32
-    names = [field.split()[0] for field in RUN.split(", ")]
-    for number, batch in enumerate(batches):
-        found = []
+def _front_coded(found: list[tuple], run: int) -> pa.RecordBatch:
+    """One run of (bucket, text, left, doc, first, times), sorted by bucket and text."""
+    rows, before = [], (None, b"")
+    for bucket, right, *rest in sorted(found, key=lambda x: x[:2]):
+        known = common(before[1], right, 0) if before[0] == bucket else 0
+        rows.append((bucket, run, len(rows), known, right[known:], *rest))
+        before = bucket, right
+    fields = [field.split() for field in RUN.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(values, pa.binary() if kind == "binary" else pa.int64())
+         for values, (_, kind) in zip(zip(*rows), fields)], [name for name, _ in fields])
+
+
+def windows(found: list[tuple[bytes, bytes, int, int, int]], buckets: int) -> list[tuple]:
+    """The different windows of (right, left, doc, first, times) sections, in buckets below zero.
+
+    A window found once keeps its place. One that repeats among these sections
+    only says how often; the stretches of such windows come as rows of their
+    own, with their length below zero as times.
+    """
+    seen = {}
+    for i, (right, left, _, _, times) in enumerate(found):
+        back = left[::-1]
+        for p in range(len(left) + len(right) - LENGTH + 1):
+            before = len(left) - p
+            text = before.to_bytes(2) + right[:LENGTH - before] + back[:before]
+            seen.setdefault(text, []).append((i, p))
+    rows, again = [], [[] for _ in found]
+    for text, places in seen.items():
+        times = sum(found[i][4] for i, _ in places)
+        doc = first = None
+        if times == 1:
+            (i, p), = places
+            doc, first = found[i][2], found[i][3] + p
+        else:
+            for i, p in places:
+                again[i].append(p)
+        rows.append((-1 - xxh64_intdigest(text) % buckets, text, None, doc, first, times))
+    for (_, _, doc, first, times), places in zip(found, again):
+        # Sections that occur more than once are known to repeat.
+        for _, stretch in groupby(enumerate(sorted(places)) if times == 1 else (), key=lambda x: x[1] - x[0]):
+            stretch = [p for _, p in stretch]
+            rows.append((-1 - doc % buckets, b"", None, doc, first + stretch[0], stretch[0] - stretch[-1] - LENGTH))
+    return rows
+
+
+def _runs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Sorted, front-coded suffixes of the wanted sections of each text, and windows of those without a bucket."""
+    run = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        found, large = [], []
         for text, doc, wanted in zip(utf8(batch.column("text")), batch.column("doc").to_pylist(),
                                      batch.column("wanted")):
-            found += [(s["bucket"], text[s["anchor"]:s["last"] + LENGTH], text[s["first"]:s["anchor"]],
-                       doc, s["first"], s["times"]) for s in wanted.as_py()]
-        found.sort(key=lambda x: x[:2])
-        rows, before = [], (None, b"")
-        for bucket, right, *rest in found:
-            known = common(before[1], right, 0) if before[0] == bucket else 0
-            rows.append((bucket, task + number, len(rows), known, right[known:], *rest))
-            before = bucket, right
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(values) for values in zip(*rows)], names)
+            for s in wanted.as_py():
+                section = (text[s["anchor"]:s["last"] + LENGTH], text[s["first"]:s["anchor"]],
+                           doc, s["first"], s["times"])
+                if s["bucket"] is None:
+                    large.append(section)
+                else:
+                    found.append((s["bucket"], *section))
+            if len(large) >= SECTIONS_IN_RUN:
+                yield _front_coded(windows(large, buckets), run)
+                run, large = run + 1, []
+        for rows in (found, windows(large, buckets)):
+            if rows:
+                yield _front_coded(rows, run)
+                run += 1
 
 
 def repeats(group: list[tuple[bytes, bytes, int, int, int]]) -> Iterator[tuple[int, int, int]]:
@@ -171,13 +231,31 @@ def repeats(group: list[tuple[bytes, bytes, int, int, int]]) -> Iterator[tuple[i
         yield doc, int(place + offset), int(end + offset) + LENGTH
 
 
+def repeated_windows(merged: Iterator[tuple[int, bytes, tuple]]) -> Iterator[tuple[int, int, int]]:
+    """(doc, first, end) for windows in order, where equal ones share their whole text."""
+    total, places = 0, []
+    for shared, text, (_, doc, first, times) in merged:
+        if times < 0:
+            yield doc, first, first - times
+            continue
+        if shared < len(text):
+            total, places = 0, []
+        total += times
+        if doc is not None:
+            places.append((doc, first, first + LENGTH))
+        if total > 1:
+            yield from places
+            places = []
+
+
 def _merged(table: pa.Table) -> pa.Table:
     """The repeated windows of one bucket's sections."""
+    small = table.column("bucket")[0].as_py() >= 0
     rows = sorted(table.drop(["bucket"]).to_pylist(), key=lambda r: (r["run"], r["place"]))
     runs = [iter([(r["shared"], r["rest"], (r["left"], r["doc"], r["first"], r["times"])) for r in run])
             for _, run in groupby(rows, key=lambda r: r["run"])]
-    found, group = [], []
-    for shared, right, item in merge(runs):
+    found, group = [] if small else list(repeated_windows(merge(runs))), []
+    for shared, right, item in merge(runs) if small else ():
         if shared < SHARED:
             found += repeats(group) if len(group) > 1 else []
             group = []
@@ -186,8 +264,8 @@ def _merged(table: pa.Table) -> pa.Table:
     return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in range(3)], ["doc", "first", "end"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc, first, end): stretches of bytes to remove, overlapping, with `doc` as `_key` gives it."""
+def _compare(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sections known to repeat, and the runs to merge for all others that may."""
     checkpoint_dir(docs.sparkSession)
     found = (docs.select(_key(), F.explode(arrow_udf(_sections, f"array<struct<{SECTION}>>")("text")).alias("s")).select("doc", "s.*").checkpoint())
     buckets = found.count() // SECTIONS_IN_BUCKET + 1
@@ -201,10 +279,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
              .checkpoint())
     equal = alike.filter("not mixed").unionByName(alike.filter("mixed").join(
         kinds.filter("times > 1"), ["head", "whole"], "left_semi"))
-    wanted = kinds.select("one.*", "times", F.pmod("head", F.lit(buckets)).alias("bucket")).groupBy("doc").agg(
-        F.collect_list(F.struct("first", "last", "anchor", "bucket", "times")).alias("wanted"))
-    compared = (_keyed(docs).join(wanted, "doc").mapInArrow(_runs, RUN)
-                .groupBy("bucket").applyInArrow(_merged, "doc long, first long, end long"))
+    large = (kinds.groupBy("head").agg(F.count("*").alias("kinds"),
+                                       F.sum(F.col("one.last") - F.col("one.first") + 1).alias("windows"))
+             .filter(F.col("kinds") > LARGE_GROUP).checkpoint())  # at most one row for LARGE_GROUP sections
+    spread = (large.agg(F.sum("windows")).first()[0] or 0) // WINDOWS_IN_BUCKET + 1
+    bucket = F.when(F.col("windows").isNull(), F.pmod("head", F.lit(buckets)))
+    wanted = (kinds.join(F.broadcast(large), "head", "left").select("one.*", "times", bucket.alias("bucket"))
+              .groupBy("doc").agg(F.collect_list(F.struct("first", "last", "anchor", "bucket", "times")).alias("wanted")))
+    runs = _keyed(docs).join(wanted, "doc").mapInArrow(lambda batches: _runs(batches, spread), RUN)
+    return equal, runs
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """(doc, first, end): stretches of bytes to remove, overlapping, with `doc` as `_key` gives it."""
+    equal, runs = _compare(docs)
+    compared = runs.groupBy("bucket").applyInArrow(_merged, "doc long, first long, end long")
     return equal.select("doc", "first", (F.col("last") + LENGTH).alias("end")).unionByName(compared)
 
 
