@@ -1,105 +1,121 @@
 """Mix sources to target weights by proportionate-fair scheduling of blocks.
 
 The output is a row of slots that each take one block of a source's rows. A
-source with weight w may place its block i no earlier than slot i/w and must
-have placed it by slot (i+1)/w. Serving the block with the earliest deadline
-among those released keeps every source less than one block from its share of
-the slots so far, at every point. Weights are whole numbers of slots in a
-period, so one period's schedule repeats: only that is computed ahead, and
-each row works out its own slot from its number within its source.
+source with share w of the weights may place its block i no earlier than slot
+i/w and must have placed it by slot (i+1)/w. Serving the block with the
+earliest deadline among those released keeps every source less than one block
+from its share of the slots so far, at every point and however long the mix.
+
+Releases and deadlines are computed in whole numbers from the exact weights.
+The schedule holds one row for each block, and making it takes memory for one
+block of each source. Each row finds its slot by its number in its source.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm.texts import documents
 from shopfloor.plans.ordering import number_rows
 
-PERIOD = 1000
 BLOCK_ROWS = 16
+BLOCKS_IN_BATCH = 50_000
+#: From here on, blocks of sources with next to no weight follow each other without waiting.
+LAST_WAIT = 1 << 62
 
 
-def shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Slots of a period for each source, by largest remainders; None is for all other sources.
+def schedule(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """(source, number of its block, slot) in the order of slots, earliest deadline first.
 
-    A source whose weight rounds to no slot is served with the others, who
-    get at least one slot together.
+    Slots that belong to a source without blocks left stay empty when no
+    other block is released.
     """
-    total = max(sum(weights.values()), 1e-300)
-    exact = {s: w / total * (period - 1) for s, w in weights.items()}
-    slots = {s: int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (slots[s] - exact[s], s))[:period - 1 - sum(slots.values())]:
-        slots[s] += 1
-    slots = {s: n for s, n in slots.items() if n > 0}
-    return slots | {None: period - sum(slots.values())}
-
-
-def schedule(slots: Mapping[str | None, int]) -> list[tuple[str | None, int]]:
-    """(source, number of its block) for each slot of a period, earliest deadline first."""
-    period = sum(slots.values())
-    names = list(slots)
-    released = [[] for _ in range(period)]
-    for k, name in enumerate(names):
-        for i in range(slots[name]):
-            released[i * period // slots[name]].append((-(-(i + 1) * period // slots[name]), k, i))
-    ready, order = [], []
-    for blocks in released:
-        for block in blocks:
-            heapq.heappush(ready, block)
+    exact = [Fraction(w) for w in weights]
+    unit = lcm(*(w.denominator for w in exact))
+    parts = [int(w * unit) for w in exact]
+    total = sum(parts)
+    waiting = [(0, k, 0) for k, n in enumerate(blocks) if n]
+    ready, slot = [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, min(waiting[0][0], LAST_WAIT))
+        while waiting and (waiting[0][0] <= slot or slot >= LAST_WAIT and not ready):
+            _, k, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(i + 1) * total // parts[k]), k, i))
         _, k, i = heapq.heappop(ready)
-        order.append((names[k], i))
-    return order
-
-
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, most: int = PERIOD // 2) -> dict[str, float]:
-    """Weights of the `most` largest sources in proportion to rows ** exponent."""
-    largest = (docs.filter("source is not null").groupBy("source").count()
-               .orderBy(F.desc("count"), "source").limit(most))
-    return {source: n ** exponent for source, n in largest.collect()}
-
-
-def mix(docs: DataFrame, weights: Mapping[str, float], block_rows: int = BLOCK_ROWS,
-        period: int = PERIOD) -> DataFrame:
+        yield k, i, slot
+        if i + 1 < blocks[k]:
+            heapq.heappush(waiting, ((i + 1) * total // parts[k], k, i + 1))
+        slot += 1
+
+
+def tempered(rows: int, exponent: float = 0.5) -> float:
+    """A weight with which large sources count for less than their size."""
+    return rows ** exponent
+
+
+def _plan(batches: Iterator[pa.RecordBatch], weights: Mapping[str, float] | None,
+          block_rows: int) -> Iterator[pa.RecordBatch]:
+    """The slot of every block of the sources in (source, rows)."""
+    sources = sorted(((r["source"], r["rows"]) for b in batches for r in b.to_pylist()),
+                     key=lambda s: (s[0] is None, s[0] or ""))
+    weight = {s: tempered(n) if weights is None else weights.get(s, 0) for s, n in sources}
+    start = 0
+    for group, by in (([s for s in sources if weight[s[0]] > 0], weight),
+                      ([s for s in sources if not weight[s[0]] > 0], dict(sources))):
+        rows, end = [], start
+        for k, block, slot in schedule([by[s] for s, _ in group], [-(-n // block_rows) for _, n in group]):
+            end = start + slot + 1
+            rows.append((group[k][0], block, start + slot))
+            if len(rows) == BLOCKS_IN_BATCH:
+                yield _batch(rows)
+                rows = []
+        if rows:
+            yield _batch(rows)
+        start = end
+
+
+def _batch(rows: list[tuple[str | None, int, int]]) -> pa.RecordBatch:
+    served, turn, slot = zip(*rows)
+    return pa.RecordBatch.from_arrays([pa.array(served, pa.string()), pa.array(turn, pa.int64()),
+                                       pa.array(slot, pa.int64())], ["served", "turn", "slot"])
+
+
+def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
+        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(doc_id, source, slot, slot_row): where each document goes in the mix.
 
     Ordering by slot, then slot_row, gives the mix. Every row gets one place.
-    A source that runs out leaves its later slots empty and the rest keep
-    their proportions. Rows of sources without a weight, null included, share
-    the slots left over. Within a source rows are shuffled by a hash of
-    doc_id. An empty table gives no rows.
+    Without `weights`, every source has its tempered weight; null is a source
+    like any other. A source that runs out leaves its later slots to others
+    or empty, and the rest keep their proportions. Sources that `weights`
+    leaves out follow after all others, in proportion to their rows. Within a
+    source rows are shuffled by a hash of doc_id. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    slots = shares(weights, period)
-    plan = spark.createDataFrame(
-        [(source, i, slots[source], slot) for slot, (source, i) in enumerate(schedule(slots))],
-        "served string, turn long, share long, at long")
-    listed = F.col("source").isin([s for s in slots if s is not None])
-    rows = docs.select("doc_id", "source", F.when(listed, F.col("source")).alias("served"),
-                       F.xxhash64("doc_id").alias("shuffle"))
-    numbered = number_rows(rows, ["shuffle", "doc_id"], start=0, name="n", keys=["served"])
-    counts = F.broadcast(plan.select("served", "share").distinct())  # at most `period` rows
-    block = F.floor(F.col("n") / block_rows)
-    turns = (numbered.join(counts.withColumnRenamed("served", "s"), F.col("served").eqNullSafe(F.col("s")))
-             .select("doc_id", "source", numbered["served"].alias("by"), (F.col("n") % block_rows).alias("slot_row"),
-                     F.floor(block / F.col("share")).alias("round"), (block % F.col("share")).alias("block")))
-    return (turns.join(F.broadcast(plan), F.col("by").eqNullSafe(F.col("served"))
-                       & (F.col("block") == F.col("turn")))
-            .select("doc_id", "source", (F.col("round") * period + F.col("at")).alias("slot"), "slot_row"))
-
-
-def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
+    rows = docs.select("doc_id", "source", F.xxhash64("doc_id").alias("shuffle"))
+    numbered = number_rows(rows, ["shuffle", "doc_id"], start=0, name="n", keys=["source"])
+    plan = (numbered.groupBy("source").agg(F.count("*").alias("rows")).repartition(1)  # one row for each source
+            .mapInArrow(lambda batches: _plan(batches, weights, block_rows), "served string, turn long, slot long"))
+    return (numbered.withColumn("block", F.floor(F.col("n") / block_rows))
+            .join(plan, F.col("source").eqNullSafe(F.col("served")) & (F.col("block") == F.col("turn")))
+            .select("doc_id", "source", "slot", (F.col("n") % block_rows).alias("slot_row")))
+
+
+def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """The documents in the order of the mix, with their columns unchanged.
 
     Written out, the files in the order of their names hold the mix. Rows
     that share doc_id and source stay together.
     """
     keys = docs.select("doc_id", "source").distinct()
-    places = mix(keys, weights or tempered_weights(docs)).select(
+    places = mix(keys, weights).select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "slot", "slot_row")
     placed = docs.select(F.struct("*").alias("row"), "doc_id", "source").join(
         places, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
@@ -108,5 +124,4 @@ def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None)
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mix where large sources weigh less than their size."""
-    docs = documents(spark, folder)
-    return mix(docs, tempered_weights(docs))
+    return mix(documents(spark, folder))
