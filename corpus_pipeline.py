@@ -33,13 +33,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in an order that holds each source at its target weight."""
+    """Put the documents in an order that holds each source at its target weight, adding mix_place."""
     return mixing.in_mixed_order(docs)
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal the documents to shards of equal size, adding shard and slot."""
-    return sharding.assign(docs, F.col("doc_id"), SHARDS)
+    """Deal the documents to shards of equal size, adding shard and slot. Each shard keeps the order of the mix."""
+    return sharding.assign_in_order(docs, F.col("doc_id"), SHARDS, "mix_place")
 
 
 STAGES = [

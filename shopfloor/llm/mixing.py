@@ -109,17 +109,19 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
-    """The documents in the order of the mix, with their columns unchanged.
+    """The documents in the order of the mix, with `mix_place`, a number that grows in that order.
 
-    Written out, the files in the order of their names hold the mix. Rows
-    that share doc_id and source stay together.
+    No two rows have the same number, and it has gaps. Written out, the files
+    in the order of their names hold the mix. Rows that share doc_id and
+    source stay together.
     """
     keys = docs.select("doc_id", "source").distinct()
     places = mix(keys, weights).select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "slot", "slot_row")
     placed = docs.select(F.struct("*").alias("row"), "doc_id", "source").join(
         places, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
-    return placed.orderBy("slot", "slot_row").select("row.*")
+    return (placed.orderBy("slot", "slot_row")
+            .select("row.*", F.monotonically_increasing_id().alias("mix_place")))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

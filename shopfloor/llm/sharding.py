@@ -123,6 +123,18 @@ def assign(docs: DataFrame, key: Column, shards: int, nodes: int = NODES_PER_SHA
                     (F.col("n") + F.col("piece.offset")).alias("slot")))
 
 
+def assign_in_order(docs: DataFrame, key: Column, shards: int, place: str) -> DataFrame:
+    """docs with `shard` as `assign` gives it, and `slot` in the order of the column `place`.
+
+    `place` must differ in every row and be stored, not computed anew at each
+    reading. It is dropped.
+    """
+    dealt = assign(docs.select(place, key.alias("key")), F.col("key"), shards).select(place, "shard")
+    slots = number_rows(dealt, [place], start=0, name="slot", keys=["shard"])
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return docs.select(*kept).join(slots, place).select(*[c for c in kept if c != place], "shard", "slot")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in one of 16 shards whose numbers of rows differ by at most one."""
     text = F.coalesce("text", F.lit(""))
