@@ -5,12 +5,20 @@ Names, phones, addresses, card numbers and password values here are made up for
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
 from shopfloor.sources.tables import FORM_FIELD_NAMES, SCHEMAS, Shop
 
 
+DATA_DIR = os.environ["TEST_DATA_DIR"]
+
+
+def data_root(scale: str) -> str:
+    return os.path.join(DATA_DIR, scale)
+
+
 def frame(spark, name, rows):
     schema = SCHEMAS[name]
     names = [f.name for f in schema.fields]

@@ -1,16 +1,9 @@
-import os
 import tempfile
 
 import pytest
 
 from shopfloor.plans.session import build_session
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_root(scale: str) -> str:
-    return os.path.join(DATA_DIR, scale)
-
 
 @pytest.fixture(scope="session")
 def spark():

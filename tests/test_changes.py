@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from builders import card, employee, money, post, shop, stock
+from builders import card, data_root, employee, money, post, shop, stock
 from shopfloor.operators import changes, keys
 
 
@@ -235,7 +235,6 @@ def _as_tuples(rows):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_staff_changes_match_one_at_a_time_models(spark, scale):
     import models
-    from conftest import data_root
     from shopfloor.sources.tables import Shop
     root = data_root(scale)
     shop_ = Shop.open(spark, root)

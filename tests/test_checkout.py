@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import models
-from builders import basket, card, employee, line, receipt, shop, stock
+from builders import basket, card, data_root, employee, line, receipt, shop, stock
 from shopfloor.operators.checkout import checkout
 from shopfloor.plans.ordering import BLOCK, number_rows, running_sums, tag_blocks
 from shopfloor.plans.settle import settle_in_order
@@ -140,7 +140,6 @@ def _rows(con, root, table):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_checkout_matches_model_on_whole_tables(spark, scale):
     import duckdb
-    from conftest import data_root
     from shopfloor.sources.tables import Shop
     root = data_root(scale)
     res = checkout(Shop.open(spark, root))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from builders import data_root
 from shopfloor.__main__ import _write, job_names, main
 from shopfloor.plans.commit import Outdated, commit_tables, committed_versions
 from shopfloor.sources.tables import Shop

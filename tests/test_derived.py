@@ -9,8 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from builders import employee, shop
-from conftest import data_root
+from builders import data_root, employee, shop
 from shopfloor import jobs
 from shopfloor.operators import changes, derive
 from shopfloor.sources.tables import Shop

@@ -9,8 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from builders import basket, employee, shop, stock
-from conftest import data_root
+from builders import basket, data_root, employee, shop, stock
 from shopfloor.operators import reports
 from shopfloor.operators.checkout import checkout
 from shopfloor.plans.commit import commit_tables, committed_versions, latest_version, read_version
@@ -167,7 +166,7 @@ def test_current_shop_reads_newest_published_tables(spark, scratch):
     published = os.path.join(scratch, "published")
     checkout(base).commit(spark, published, 1)
     after_checkout = Shop.current(spark, root, published)
-    changes.stock_delete(after_checkout).commit(spark, published, 2, "stock_remove")
+    changes.stock_delete(after_checkout).commit(spark, published, 2, "stock_remove", built_on=1)
     now = Shop.current(spark, root, published)
     from shopfloor.plans.commit import read_appended
     issued = read_appended(spark, published, [1], "checkout_decisions").filter("accepted").count()
@@ -177,7 +176,7 @@ def test_current_shop_reads_newest_published_tables(spark, scratch):
     assert now.category.count() == base.category.count()
     cards = changes.customer_insert(now)
     issued = cards.table.count()
-    cards.commit(spark, published, 3, "card_add")
+    cards.commit(spark, published, 3, "card_add", built_on=2)
     later = Shop.current(spark, root, published)
     assert later.customer_card.count() == base.customer_card.count() + issued
 

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import data_root
+from builders import data_root
 from shopfloor import jobs
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
