@@ -118,11 +118,11 @@ def _scorer(log_class: np.ndarray, log_mass: np.ndarray, words: np.ndarray, coun
 
     def score(text: bytes) -> tuple:
         hashes, classes = tokens(text)
+        by_class = float((log_class[triples(classes)] - log_mass[classes]).sum())
         if not len(words):
-            return len(hashes), 0, 0.0, float((log_class[triples(classes)] - log_mass[classes]).sum()), []
+            return len(hashes), 0, 0.0, by_class, hashes.tolist()
         place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
         known = words[place] == hashes
-        by_class = float((log_class[triples(classes)] - log_mass[classes]).sum())
         return len(hashes), int(known.sum()), float(logs[place[known]].sum()), by_class, hashes[~known].tolist()
 
     return per_text(score, "n_tokens long, n_known long, log_counts double, by_class double, rare array<long>")
