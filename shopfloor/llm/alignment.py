@@ -6,7 +6,7 @@ constant shift between their indexes. The walk doubles its step while whole
 stretches agree, halves it to find the last agreeing token, and only then goes
 token by token to the next shared end, where a new shift begins.
 
-Texts are encoded in blocks of a few megabytes. Each block keeps its distinct
+Texts are encoded in blocks of some megabytes. Each block keeps its distinct
 id pairs once, so the corpus-wide counts are summed from, and handed back to,
 blocks rather than documents, and a pair that occurs in every text is no hot key.
 """
@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from shopfloor.llm.texts import documents
 from shopfloor.plans.session import checkpoint_dir
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # The split of the byte-level tokenizer's family into words, numbers, signs and white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_TEXT = 500_000  # characters; the faster encoder fails on a million blanks in a row
