@@ -1,10 +1,11 @@
-"""Command line: run a job, export a report, or apply and publish a change.
+"""Command line: run a job, export a report, or apply a change.
 
     python -m shopfloor list
     python -m shopfloor run customer_statistics --tables /data/shop --out /tmp/stats --format csv
     python -m shopfloor report report_receipts --tables /data/shop --out /tmp/receipts --format csv
-    python -m shopfloor apply checkout --tables /data/shop --state /data/shop-versions --version 7
-    python -m shopfloor stream --tables /data/shop --source /data/baskets-in \
+    python -m shopfloor apply stock_edit --tables /data/shop --out /data/monday
+    python -m shopfloor apply checkout --tables /data/shop --after /data/monday --out /data/tuesday
+    python -m shopfloor stream --tables /data/shop --baskets /data/baskets-in --deliveries /data/deliveries-in \
         --state /data/checkout-state --checkpoint /data/checkout-checkpoint
 """
 
@@ -17,10 +18,9 @@ from datetime import datetime
 
 from shopfloor import jobs
 from shopfloor.operators import changes, checkout, replay, reports
-from shopfloor.plans.commit import committed_versions, read_appended
 from shopfloor.plans.session import build_session
-from shopfloor.sources.tables import Shop
-from shopfloor.streaming.checkout_stream import start_checkout_stream
+from shopfloor.sources.tables import CONTENTS, FINISHED, Shop, table_path
+from shopfloor.streaming.checkout_stream import SOURCES, LiveShop, settle_waiting, start_checkout_stream
 
 REPORT_STAMPS = {
     "report_receipts": reports.RECEIPTS_STAMP,
@@ -57,6 +57,12 @@ def _write(df, path: str, fmt: str) -> None:
     getattr(writer, fmt)(path)
 
 
+def _with_decisions(spark, folders: list[str]) -> list[str]:
+    """The folders that an earlier checkout wrote."""
+    return [folder for folder in folders if not spark.read.schema(CONTENTS).json(f"{folder}/{FINISHED}")
+            .filter("name = 'checkout_decisions'").isEmpty()]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m shopfloor")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -67,14 +73,17 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables", required=True)
         p.add_argument("--out", required=True)
         p.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    p = sub.add_parser("apply", help="apply a change and publish the new tables as a version")
+    p = sub.add_parser("apply", help="apply a change and write what it changed to a new folder")
     p.add_argument("change", choices=sorted([*CHANGES, "checkout", "form_replay"]))
     p.add_argument("--tables", required=True)
-    p.add_argument("--state", required=True)
-    p.add_argument("--version", type=int, required=True)
+    p.add_argument("--after", nargs="*", default=[], help="folders of the changes made before, oldest first")
+    p.add_argument("--out", required=True)
     p = sub.add_parser("stream", help="run the streaming checkout until no basket is waiting")
-    for opt in ("--tables", "--source", "--state", "--checkpoint"):
+    for opt in ("--tables", "--baskets", "--state", "--checkpoint"):
         p.add_argument(opt, required=True)
+    p.add_argument("--deliveries")
+    p.add_argument("--form-posts")
+    p.add_argument("--lateness", default="0 seconds", help="how long to hold changes back for late ones")
     p.add_argument("--continuous", action="store_true")
     args = parser.parse_args(argv)
 
@@ -91,24 +100,22 @@ def main(argv: list[str] | None = None) -> int:
         reports.export_report(report, args.out, args.format, datetime.now(),
                               REPORT_STAMPS.get(args.job, reports.DEFAULT_STAMP))
     elif args.command == "apply":
-        versions = committed_versions(spark, args.state)
-        last = versions[-1] if versions else None
-        shop = Shop.current(spark, args.tables, args.state)
+        shop = Shop.open(spark, args.tables).after(*args.after)
         if args.change == "checkout":
             baskets = shop.baskets
-            settled = read_appended(spark, args.state, versions, "checkout_decisions")
-            if settled is not None:
+            for folder in _with_decisions(spark, args.after):
+                settled = spark.read.parquet(table_path(folder, "checkout_decisions"))
                 baskets = baskets.join(settled, "basket_id", "left_anti")
-            checkout.checkout(shop, baskets).commit(spark, args.state, args.version, last)
-        elif args.change == "form_replay":
-            replay.replay_forms(shop).commit(spark, args.state, args.version, last)
+            result = checkout.checkout(shop, baskets)
         else:
-            CHANGES[args.change](shop).commit(spark, args.state, args.version, args.change, last)
+            result = replay.replay_forms(shop) if args.change == "form_replay" else CHANGES[args.change](shop)
+        result.write(spark, args.out)
     elif args.command == "stream":
-        shop = Shop.open(spark, args.tables)
-        query = start_checkout_stream(shop, args.source, args.state, args.checkpoint,
-                                      available_now=not args.continuous)
+        live = LiveShop(Shop.open(spark, args.tables), args.state, args.lateness)
+        given = {name: getattr(args, name) for name in SOURCES if getattr(args, name)}
+        query = start_checkout_stream(live, given, args.checkpoint, available_now=not args.continuous)
         query.awaitTermination()
+        settle_waiting(live)
     return 0
 
 

@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import (audit, catalog, changes, checkout, derive, keys, listings,
                                  replay, reports, sales)
+from shopfloor.operators import live_stock as live_stock_changes
 from shopfloor.sources.tables import Shop, read_table
 from shopfloor.streaming import checkout_stream as streaming_checkout
 
+# The day on which the goods of the delivery forms reach the shelves.
+DELIVERED_AT = "2027-01-04"
+
 
 def _shop(spark: SparkSession, root: str) -> Shop:
     return Shop.open(spark, root)
@@ -386,7 +390,22 @@ def checkout_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 def checkout_stream(spark: SparkSession, root: str) -> DataFrame:
     """The same decisions reached by the streaming checkout once every basket has arrived."""
-    return streaming_checkout.run_checkout_stream(spark, root)
+    live = streaming_checkout.run_stream(spark, root, "baskets")
+    return streaming_checkout.decisions(live).select(*checkout.DECISION_COLUMNS)
+
+
+def live_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Shelf stock after baskets, deliveries, stock edits and stock deletions streamed in and took effect by their times."""
+    live = streaming_checkout.run_stream(spark, root, "baskets", "deliveries", "form_posts", lateness="2 hours")
+    return streaming_checkout.current_shop(live).store_product
+
+
+def sales_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every item sold from the posted baskets at the price in force at that moment."""
+    shop = _shop(spark, root)
+    steps, _ = live_stock_changes.stock_changes(shop, DELIVERED_AT)
+    result = checkout.checkout(shop, steps=steps)
+    return live_stock_changes.sales_ledger(result.new_lines, result.new_receipts, steps, result.periods)
 
 
 def form_replay(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ The shop applies one form at a time. Here each operator takes every form of
 its kind at once (rows of `form_posts`, or of `deliveries` for restocking),
 ordered by their unique `seq`, and returns a `ChangeResult`: the complete new
 table, the rejected rows with a reason, and every table it changed, ready
-to be published together with `ChangeResult.commit`. Inputs are never
+to be written together with `ChangeResult.write`. Inputs are never
 modified in place.
 
 Common rules: among several valid updates of one key the one with the
@@ -24,10 +24,9 @@ from shopfloor.functions.text import is_blank, strip
 from shopfloor.functions.validate import (completed_years, reasons, valid_email, valid_phone,
                                           valid_position)
 from shopfloor.operators.keys import assign_card_numbers, assign_ids
-from shopfloor.plans.commit import commit_tables
 from shopfloor.plans.settle import settle_in_order
 from shopfloor.sources.tables import (CUSTOMER_CARD, EMPLOYEE, MONEY, PERCENT, PRODUCT,
-                                      STORE_PRODUCT, Shop)
+                                      STORE_PRODUCT, Shop, write_change)
 
 ADULT_AGE = 18
 
@@ -47,13 +46,9 @@ class ChangeResult:
         added = {name: shop.table(name).unionByName(rows) for name, rows in self.appends.items()}
         return shop.replace(**self.tables, **added)
 
-    def commit(self, spark: SparkSession, root: str, version: int, name: str,
-               built_on: int | None = None) -> str:
-        """Publish the changed tables, the added rows and the rejects as one new version."""
-        appends = dict(self.appends)
-        appends[f"rejected_{name}"] = self.rejected
-        return commit_tables(spark, root, version, dict(self.tables), note=name, appends=appends,
-                             built_on=built_on)
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write the changed tables, the added rows and the rejects to a new folder."""
+        write_change(spark, folder, self.tables, self.appends | {"rejected": self.rejected})
 
 
 def form_rows(shop: Shop, form: str) -> DataFrame:
@@ -440,7 +435,8 @@ def _stock_terms(price: str, quantity: str, expiry: str) -> tuple[list, Column,
     return checks, p, q, F.when(~empty_expiry, d)
 
 
-def _promo_terms(price: Column, flag: Column) -> Column:
+def promo_terms(price: Column, flag: Column) -> Column:
+    """The promo price that goes with a new price: marked down when on promotion, else NULL."""
     return F.when(flag, prices.markdown_price(price)).otherwise(F.lit(None).cast(MONEY))
 
 
@@ -456,7 +452,7 @@ def stock_edits(shop: Shop) -> tuple[DataFrame, DataFrame]:
     flag = coerce.checkbox("is_promotional")
     return ok.select(
         "seq", "form", "target_key", "upc", p.alias("price"), q.alias("quantity"), d.alias("expiration_date"),
-        flag.alias("is_promotional"), _promo_terms(p, flag).alias("promo_price")), bad
+        flag.alias("is_promotional"), promo_terms(p, flag).alias("promo_price")), bad
 
 
 def stock_update(shop: Shop) -> ChangeResult:
@@ -475,6 +471,22 @@ def stock_delete(shop: Shop) -> ChangeResult:
     return ChangeResult(table, unmatched, {"store_product": table})
 
 
+def delivery_rows(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid delivery rows, typed, and the rejects; copies of a row count once.
+
+    _pid is the product and _can_insert tells whether the row could bring a new UPC.
+    """
+    d = deliveries.dropDuplicates(["seq"])
+    d = d.withColumn("form", F.lit("delivery")).withColumn("target_key", F.col("upc"))
+    checks, p, q, exp = _stock_terms("price", "quantity", "expiration_date")
+    ok, bad = split_checked(d, checks)
+    pid = coerce.parse_long("product_id")
+    return ok.select(
+        "seq", "form", "target_key", "upc", p.alias("price"), q.alias("quantity"),
+        exp.alias("expiration_date"), coerce.checkbox("is_promotional").alias("is_promotional"),
+        pid.alias("_pid"), (~is_blank("upc") & pid.isNotNull() & (p != 0) & (q != 0)).alias("_can_insert")), bad
+
+
 def stock_upsert(shop: Shop, deliveries: DataFrame | None = None) -> ChangeResult:
     """Merge delivery form rows into stock, in seq order (copies of a row count once).
 
@@ -485,21 +497,11 @@ def stock_upsert(shop: Shop, deliveries: DataFrame | None = None) -> ChangeResul
     rejected, and that row inserts it. Promo prices of touched rows are
     recomputed.
     """
-    d = (shop.deliveries if deliveries is None else deliveries).dropDuplicates(["seq"])
-    d = d.withColumn("form", F.lit("delivery")).withColumn("target_key", F.col("upc"))
-    checks, p, q, exp = _stock_terms("price", "quantity", "expiration_date")
-    ok, bad = split_checked(d, checks)
-    ok = ok.select("seq", "form", "target_key", "upc", p.alias("price"), q.alias("quantity"),
-                   exp.alias("expiration_date"),
-                   coerce.checkbox("is_promotional").alias("is_promotional"),
-                   coerce.parse_long("product_id").alias("_pid"),
-                   is_blank("upc").alias("_blank_upc"))
+    ok, bad = delivery_rows(shop.deliveries if deliveries is None else deliveries)
     stock = shop.store_product
     in_stock = stock.select("upc").distinct().withColumn("_known", F.lit(True))
     ok = ok.join(in_stock, "upc", "left")
-    can_insert = (~F.col("_blank_upc") & F.col("_pid").isNotNull()
-                  & (F.col("price") != 0) & (F.col("quantity") != 0))
-    first_insert = (ok.filter(F.col("_known").isNull() & can_insert)
+    first_insert = (ok.filter(F.col("_known").isNull() & F.col("_can_insert"))
                     .groupBy("upc").agg(F.min("seq").alias("_first")))
     ok = ok.join(first_insert, "upc", "left")
     applies = F.col("_known").isNotNull() | (F.col("seq") >= F.col("_first"))
@@ -515,7 +517,7 @@ def stock_upsert(shop: Shop, deliveries: DataFrame | None = None) -> ChangeResul
         "upc", "_added", "_pid", F.col("_last.price").alias("price"),
         F.col("_last.expiration_date").alias("expiration_date"),
         F.col("_last.is_promotional").alias("is_promotional"),
-        _promo_terms(F.col("_last.price"), F.col("_last.is_promotional")).alias("promo_price"))
+        promo_terms(F.col("_last.price"), F.col("_last.is_promotional")).alias("promo_price"))
     old = stock.select(*[F.col(c).alias(f"_old_{c}") if c != "upc" else F.col(c)
                          for c in STOCK_COLUMNS])
     merged = old.join(terms, "upc", "full")

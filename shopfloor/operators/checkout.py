@@ -13,9 +13,8 @@ That order dependence is settled exactly and in parallel by
 with the distributed numbering of `shopfloor.plans.ordering`. Stock drops by
 the units sold, and a row that a sale brings to zero is deleted.
 
-All outputs are returned together; `CheckoutResult.commit` publishes the new
-receipt, line and stock tables as one version, so they become current
-together or not at all.
+All outputs are returned together, and `CheckoutResult.write` writes them to one
+folder, so they become current together or not at all.
 """
 
 from __future__ import annotations
@@ -26,11 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.validate import CASHIER
+from shopfloor.operators.live_stock import closing_stock, settle_between_changes
 from shopfloor.operators.keys import assign_receipt_numbers, next_key, receipt_number_base
-from shopfloor.plans.commit import commit_tables
 from shopfloor.plans.ordering import number_rows
 from shopfloor.plans.settle import settle_in_order
-from shopfloor.sources.tables import RECEIPT, RECEIPT_ITEM, STORE_PRODUCT, Shop
+from shopfloor.sources.tables import RECEIPT, RECEIPT_ITEM, STORE_PRODUCT, Shop, write_change
 
 ORDER = ["ts", "basket_id"]
 DECISION_COLUMNS = ["basket_id", "accepted", "receipt_number", "card_number"]
@@ -43,6 +42,7 @@ class CheckoutResult:
     new_lines: DataFrame      # receipt_item rows of accepted baskets
     stock: DataFrame          # the full new store_product table
     rejected: DataFrame       # basket_id, reason
+    periods: DataFrame | None = None  # stock rows between changes, when there were any
 
     def tables(self, shop: Shop) -> dict[str, DataFrame]:
         """The full new receipt, line and stock tables."""
@@ -50,15 +50,11 @@ class CheckoutResult:
                 "receipt_item": shop.receipt_item.unionByName(self.new_lines),
                 "store_product": self.stock}
 
-    def commit(self, spark: SparkSession, root: str, version: int,
-               built_on: int | None = None) -> str:
-        """Publish the new stock table, the new receipt and line rows (appended, so the
-        cost follows the batch, not the tables), the decisions and the rejects together."""
-        return commit_tables(
-            spark, root, version, {"store_product": self.stock}, note="checkout",
-            built_on=built_on,
-            appends={"receipt": self.new_receipts, "receipt_item": self.new_lines,
-                     "checkout_decisions": self.decisions, "rejected_baskets": self.rejected})
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write the new stock table, the added receipts and lines, the decisions and the rejects to a new folder."""
+        write_change(spark, folder, {"store_product": self.stock},
+                     {"receipt": self.new_receipts, "receipt_item": self.new_lines,
+                      "checkout_decisions": self.decisions, "rejected": self.rejected})
 
 
 def basket_lines(baskets: DataFrame) -> DataFrame:
@@ -85,9 +81,12 @@ def deplete_stock(stock: DataFrame, sold: DataFrame, drop_sold_out: bool = True)
 
 def checkout(shop: Shop, baskets: DataFrame | None = None,
              receipt_base: Column | None = None, line_base: Column | None = None,
-             stock: DataFrame | None = None) -> CheckoutResult:
+             stock: DataFrame | None = None, steps: DataFrame | None = None) -> CheckoutResult:
     """Settle baskets (copies of a basket_id count once) against the shop's stock.
 
+    With `steps`, the changes made by `live_stock.stock_changes`, the stock also
+    changes between baskets.
+
     `receipt_base` (largest receipt number so far), `line_base` (next line
     id) and `stock` default to values read from the shop tables; a stream
     passes the values left by its previous batch.
@@ -116,7 +115,11 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
                .select(F.col("basket_id"), F.col("upc").alias("resource"),
                        F.col("quantity").alias("amount")))
     capacity = stock.select(F.col("upc").alias("resource"), F.col("quantity").alias("capacity"))
-    verdict = settle_in_order(valid, demands, capacity, ORDER, key="basket_id")
+    periods = None
+    if steps is None:
+        verdict = settle_in_order(valid, demands, capacity, ORDER, key="basket_id")
+    else:
+        verdict, periods = settle_between_changes(valid, demands, stock, steps)
 
     decided = heads.join(verdict, "basket_id", "left").withColumn(
         "accepted", F.coalesce(F.col("accepted"), F.lit(False)))
@@ -145,7 +148,8 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
     first_id = line_base if line_base is not None else next_key(shop.receipt_item, "id")
     new_lines = number_rows(sold, ["ts", "basket_id", "pos"], start=first_id, name="id").select(
         *[f.name for f in RECEIPT_ITEM.fields])
-    new_stock = deplete_stock(stock, sold.select("upc", "quantity"))
+    new_stock = (deplete_stock(stock, sold.select("upc", "quantity")) if periods is None
+                 else closing_stock(periods))
 
     decisions = (decided.select("basket_id", "accepted")
                  .join(numbered.select("basket_id", "receipt_number", "card_number"),
@@ -154,7 +158,7 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
     rejected = decided.filter(~F.col("accepted")).select("basket_id",
                                                          F.col("_reason").alias("reason"))
     return CheckoutResult(decisions, new_receipts.select(*[f.name for f in RECEIPT.fields]),
-                          new_lines, new_stock, rejected)
+                          new_lines, new_stock, rejected, periods)
 
 
 # Checkout stated one basket at a time: a recursive query carrying the stock

@@ -26,10 +26,9 @@ from shopfloor.operators import changes
 from shopfloor.operators.changes import (ADULT_AGE, EMPLOYEE_COLUMNS, form_rows, latest, rejects,
                                          replace_rows, split_checked, staff_checks, staff_rows,
                                          union_all)
-from shopfloor.plans.commit import commit_tables
 from shopfloor.plans.ordering import running_sums
 from shopfloor.plans.session import checkpoint_dir
-from shopfloor.sources.tables import SHOP_TABLES, Shop
+from shopfloor.sources.tables import SHOP_TABLES, Shop, write_change
 
 #: The span of a row that was there before the first form and stays after the last.
 START, END = -(1 << 63), (1 << 63) - 1
@@ -40,10 +39,9 @@ class ReplayResult:
     tables: dict[str, DataFrame]
     rejected: DataFrame
 
-    def commit(self, spark: SparkSession, root: str, version: int,
-               built_on: int | None = None) -> str:
-        return commit_tables(spark, root, version, self.tables | {"rejected_forms": self.rejected},
-                             note="form replay", built_on=built_on)
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write every table and the rejected forms to a new folder."""
+        write_change(spark, folder, self.tables, {"rejected": self.rejected})
 
     def rows(self) -> DataFrame:
         """Every row of every table as (table_name, row_key, row), the row as JSON."""

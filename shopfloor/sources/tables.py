@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.plans.commit import current_tables
-
 MONEY = T.DecimalType(12, 2)
 PERCENT = T.DecimalType(5, 2)
 
@@ -212,6 +210,22 @@ def read_table(spark: SparkSession, root: str, name: str, verify: bool = False)
         .alias(f.name) for f in schema.fields])
 
 
+FINISHED, CONTENTS = "finished.json", "name string, added boolean"
+
+
+def write_change(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
+                 added: dict[str, DataFrame]) -> None:
+    """Write what a change made of the shop to a new folder: whole new tables, and rows added to tables.
+
+    The list of contents is written last and `Shop.after` starts from it, so
+    an unfinished change can't be read: its tables count together or not at all.
+    """
+    for name, rows in (tables | added).items():
+        rows.write.parquet(table_path(folder, name))
+    contents = [(name, name in added) for name in (*tables, *added)]
+    spark.createDataFrame(contents, CONTENTS).coalesce(1).write.json(f"{folder}/{FINISHED}")
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
@@ -245,22 +259,16 @@ class Shop:
                 self.frames[name] = read_table(self.spark, self.root, name)
         return self.frames[name]
 
-    @classmethod
-    def current(cls, spark: SparkSession, base: "str | Shop", published: str) -> "Shop":
-        """The shop as of its newest published changes: each table from the newest
-        committed full copy under `published` (else from `base`, a folder or a
-        shop), plus the rows appended to it by later versions."""
-        shop = base if isinstance(base, Shop) else cls(spark, base)
-        frames = dict(shop.frames)
-        for name, (full, added) in current_tables(spark, published).items():
-            if name not in SCHEMAS:
-                continue
-            df = (spark.read.schema(SCHEMAS[name]).parquet(full) if full
-                  else shop.table(name))
-            if added:
-                df = df.unionByName(spark.read.schema(SCHEMAS[name]).parquet(*added))
-            frames[name] = df
-        return cls(spark, shop.root, frames)
+    def after(self, *changes: str) -> "Shop":
+        """The shop after changes that `write_change` wrote, given by their folders in the order applied."""
+        frames = dict(self.frames)
+        for folder in changes:
+            for name, added in self.spark.read.schema(CONTENTS).json(f"{folder}/{FINISHED}").collect():
+                if name in SCHEMAS:
+                    rows = read_table(self.spark, folder, name)
+                    before = frames[name] if name in frames else self.table(name)
+                    frames[name] = before.unionByName(rows) if added else rows
+        return Shop(self.spark, self.root, frames)
 
     def replace(self, **frames: DataFrame) -> "Shop":
         """A new shop with some tables swapped, e.g. the state after a change."""

@@ -1,44 +1,49 @@
-"""Checkout as a continuous job over arriving baskets.
-
-Baskets are read as a stream under their fixed nested schema. Each
-micro-batch is settled by the batch checkout operator against the stock left
-by the previous batch, and its results are published as one version named by
-the batch id: the new stock table and the running key counters as full
-copies, the new receipts, lines, decisions and rejected baskets as appended
-rows. `Shop.current(spark, base, state)` therefore reads the shop as of the
-stream's last committed batch. That makes every batch
-idempotent:
-
-* a replayed batch id whose version is already committed is skipped;
-* a batch that failed half-way left no commit record, so nothing of it was
-  ever visible; its rerun writes a fresh attempt folder beside the partial one;
-* a basket id settled by an earlier batch is dropped, so a row delivered
-  again later is never sold twice and never gets a second receipt number.
-
-Progress through the source files lives in the stream's checkpoint, so a
-stopped job resumes where it left off; a state folder therefore belongs to
-one stream checkpoint. A late basket meets the stock that is left when it
-arrives. This assumes one writer per state folder.
+"""Checkout as a continuous job: baskets stream in, and so may deliveries and stock forms.
+
+The three sources form one stream of events. Spark's streaming state remembers
+which events have come, so a repeated one is dropped however late it comes,
+and a batch looks up only the events it holds. Each batch takes the stock that
+the batch before left, lets the changes take effect between the baskets by
+their times, and writes its receipts, lines, decisions, rejects, sale prices
+and the new stock under its number (see `shopfloor.streaming.batches`). A
+batch that Spark repeats after a stop finds itself done and changes nothing.
+
+Events may arrive late. With a `lateness`, a batch leaves alone what is newer
+than the newest basket less that time, and a later batch or `settle_waiting`
+settles it in its proper place. What comes later still meets the stock left then.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopfloor.operators.checkout import DECISION_COLUMNS, checkout
+from shopfloor.operators.checkout import checkout
 from shopfloor.operators.keys import next_key, receipt_number_base
-from shopfloor.plans.commit import (commit_tables, committed_versions, read_appended,
-                                    read_version)
+from shopfloor.operators.live_stock import sales_ledger, stock_changes, without_effect
 from shopfloor.plans.session import checkpoint_dir
-from shopfloor.sources.tables import BASKETS, STORE_PRODUCT, Shop
+from shopfloor.sources.tables import BASKETS, DELIVERIES, FORM_POSTS, STORE_PRODUCT, Shop
+from shopfloor.streaming import batches
 
-COUNTERS = "counters"
-DECISIONS = "checkout_decisions"
+#: Each source with its schema, its key and the time at which a row takes effect.
+SOURCES = {"baskets": (BASKETS, "basket_id", "ts"), "deliveries": (DELIVERIES, "seq", None),
+           "form_posts": (FORM_POSTS, "seq", "posted_at")}
+EVENT = ["source", "key", "at", *SOURCES]
+
+
+@dataclass(frozen=True)
+class LiveShop:
+    """The shop's tables at the start, the folder of results, and how the stream treats time."""
+
+    shop: Shop
+    state: str
+    lateness: str = "0 seconds"
+    delivered_at: str = "2027-01-04"
 
 
 def stream_source_path(path: str) -> str:
@@ -49,89 +54,119 @@ def stream_source_path(path: str) -> str:
     return path
 
 
-def read_baskets_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None):
-    reader = spark.readStream.schema(BASKETS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+def events(rows: DataFrame, source: str, delivered_at: str) -> DataFrame:
+    """Rows of one source as events; deliveries all take effect at `delivered_at`."""
+    _, key, at = SOURCES[source]
+    return rows.select(
+        F.lit(source).alias("source"), F.col(key).alias("key"),
+        (F.lit(delivered_at).cast("timestamp_ntz") if at is None else F.col(at)).alias("at"),
+        *[(F.struct("*") if name == source else F.lit(None).cast(schema)).alias(name)
+          for name, (schema, _, _) in SOURCES.items()])
 
 
-def _settled_ids(spark: SparkSession, state: str, versions: list[int]) -> DataFrame | None:
-    settled = read_appended(spark, state, versions, DECISIONS)
-    return None if settled is None else settled.select("basket_id")
-
-
-def settle_batch(shop: Shop, state: str, batch: DataFrame, batch_id: int) -> None:
-    """Settle one micro-batch and publish its results as version `batch_id`."""
-    spark = shop.spark
-    versions = committed_versions(spark, state)
-    if batch_id in versions:
-        return
-    prior = [v for v in versions if v < batch_id]
-    if prior:
-        last = prior[-1]
-        stock = read_version(spark, state, last, "store_product", STORE_PRODUCT)
-        counters = read_version(spark, state, last, COUNTERS)
-        receipt_base = counters.select(F.max("receipt_base")).scalar()
-        line_base = counters.select(F.max("line_base")).scalar()
+def _settle(live: LiveShop, batch: int, before: int | None, arrived: DataFrame | None) -> None:
+    """Settle what `before` left waiting and what arrived; without arrivals, all that waits."""
+    spark, state = live.shop.spark, live.state
+    checkpoint_dir(spark)
+    if before is None:
+        stock, waiting = live.shop.store_product, None
+        receipt_base, line_base = receipt_number_base(live.shop.receipt), next_key(live.shop.receipt_item, "id")
     else:
-        stock = shop.store_product
-        receipt_base = receipt_number_base(shop.receipt)
-        line_base = next_key(shop.receipt_item, "id")
-    settled = _settled_ids(spark, state, prior)
-    if settled is not None:
-        batch = batch.join(settled, "basket_id", "left_anti")
-    result = checkout(shop, batch, receipt_base=receipt_base, line_base=line_base, stock=stock)
-
-    issued = F.max(F.substring("receipt_number", 2, 64).cast("long"))
+        stock = batches.read(spark, state, "store_product", before)
+        waiting = batches.read(spark, state, "waiting", before)
+        counters = batches.read(spark, state, "counters", before).first()
+        receipt_base, line_base = (F.lit(counters[name]) for name in ("receipt_base", "line_base"))
+    every = waiting if arrived is None else arrived if waiting is None else waiting.unionByName(arrived)
+    every = every.checkpoint()
+    ready = F.lit(True)
+    if arrived is not None:
+        newest = every.filter("source = 'baskets'").select(F.max("at") - F.expr(f"INTERVAL {live.lateness}")).first()[0]
+        ready = F.coalesce(F.col("at") <= F.lit(newest).cast("timestamp_ntz"), F.lit(False))
+    baskets, deliveries, forms = (every.filter(ready & (F.col("source") == name)).select(f"{name}.*") for name in SOURCES)
+    shop = live.shop.replace(store_product=stock, deliveries=deliveries, form_posts=forms)
+    changed = not every.filter(ready & (F.col("source") != "baskets")).isEmpty()
+    steps, malformed = stock_changes(shop, live.delivered_at)
+    result = checkout(shop, baskets, receipt_base=receipt_base, line_base=line_base, stock=stock,
+                      steps=steps if changed else None)
+    lines = result.new_lines.checkpoint()
+    number = F.substring("receipt_number", 2, 64).cast("long")
     counters = spark.range(1).select(
-        F.greatest(result.new_receipts.select(issued).scalar(), receipt_base)
-        .cast("long").alias("receipt_base"),
-        F.coalesce(result.new_lines.select(F.max("id") + 1).scalar(), line_base)
-        .cast("long").alias("line_base"))
-    commit_tables(spark, state, batch_id,
-                  {"store_product": result.stock, COUNTERS: counters},
-                  note="checkout batch", built_on=prior[-1] if prior else None,
-                  appends={"receipt": result.new_receipts, "receipt_item": result.new_lines,
-                           DECISIONS: result.decisions, "rejected_baskets": result.rejected})
-
-
-def start_checkout_stream(shop: Shop, source: str, state: str, checkpoint: str,
-                          available_now: bool = True,
+        F.greatest(result.new_receipts.select(F.max(number)).scalar(), receipt_base).cast("long").alias("receipt_base"),
+        F.coalesce(lines.select(F.max("id") + 1).scalar(), line_base).cast("long").alias("line_base"))
+    refused = malformed.unionByName(without_effect(shop, steps, result.periods)) if changed else malformed
+    decisions = result.decisions.join(baskets.select("basket_id", "ts"), "basket_id")
+    tables = {"store_product": result.stock, "waiting": every.filter(~ready), "counters": counters,
+              "receipt": result.new_receipts, "receipt_item": lines, "checkout_decisions": decisions,
+              "rejected_baskets": result.rejected, "rejected_changes": refused}
+    if changed:
+        tables["sales"] = sales_ledger(lines, result.new_receipts, steps, result.periods)
+    batches.write(spark, state, batch, tables)
+
+
+def settle_batch(live: LiveShop, arrived: DataFrame, number: int) -> None:
+    """Settle the stream's batch `number`, once."""
+    spark, batch = live.shop.spark, 2 * number  # odd numbers are those of settle_waiting
+    if batches.done(spark, live.state, batch) is None:
+        before = [b for b in (batch - 1, batch - 2) if b >= 0 and batches.done(spark, live.state, b) is not None]
+        _settle(live, batch, before[0] if before else None, arrived)
+
+
+def settle_waiting(live: LiveShop) -> None:
+    """Settle what the stopped stream still holds back for late arrivals."""
+    finished = batches.done(live.shop.spark, live.state)
+    last = None if finished is None else finished.agg(F.max("batch")).first()[0]
+    if last is not None and not batches.read(live.shop.spark, live.state, "waiting", last).isEmpty():
+        _settle(live, last + 1, last, None)
+
+
+def start_checkout_stream(live: LiveShop, sources: dict[str, str], checkpoint: str, available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream; results accumulate in `state`, progress in `checkpoint`."""
-    stream = read_baskets_stream(shop.spark, source, max_files_per_trigger)
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: settle_batch(shop, state, df, batch_id))
-              .option("checkpointLocation", checkpoint)
-              .queryName(f"checkout-{uuid.uuid4().hex[:8]}"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
+    """Start the stream over folders of files by source; `baskets` is needed, the others are not.
 
-def stream_decisions(spark: SparkSession, state: str) -> DataFrame:
-    """All basket decisions published so far, one row per basket."""
-    decisions = read_appended(spark, state, committed_versions(spark, state), DECISIONS)
-    if decisions is None:
-        return spark.createDataFrame(
-            [], "basket_id long, accepted boolean, receipt_number string, card_number string")
-    return decisions.select(*DECISION_COLUMNS)
-
-
-def stream_stock(spark: SparkSession, state: str) -> DataFrame | None:
-    versions = committed_versions(spark, state)
-    return read_version(spark, state, versions[-1], "store_product") if versions else None
-
-
-def run_checkout_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Run the stream over the baskets under `root` until all are settled; return decisions.
-
-    Without `work_dir` the state and stream checkpoint go to a new folder
-    inside the cluster's checkpoint folder.
+    Results accumulate in `live.state`, progress in `checkpoint`.
+    """
+    spark, stream = live.shop.spark, None
+    for name, path in sources.items():
+        reader = spark.readStream.schema(SOURCES[name][0])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        rows = events(reader.parquet(stream_source_path(path)), name, live.delivered_at)
+        stream = rows if stream is None else stream.unionByName(rows)
+    writer = (stream.dropDuplicates(["source", "key"]).writeStream
+              .foreachBatch(lambda arrived, number: settle_batch(live, arrived, number))
+              .option("checkpointLocation", checkpoint).queryName(f"checkout-{uuid.uuid4().hex[:8]}"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def current_shop(live: LiveShop) -> Shop:
+    """The shop after the stream's last batch."""
+    spark, finished = live.shop.spark, batches.done(live.shop.spark, live.state)
+    if finished is None:
+        return live.shop
+    last = finished.agg(F.max("batch")).first()[0]
+    return live.shop.replace(
+        store_product=batches.read(spark, live.state, "store_product", last).select(*STORE_PRODUCT.names),
+        **{name: live.shop.table(name).unionByName(batches.read(spark, live.state, name))
+           for name in ("receipt", "receipt_item")})
+
+
+def decisions(live: LiveShop) -> DataFrame:
+    """What became of every basket so far: basket_id, ts, accepted, receipt_number, card_number."""
+    found = batches.read(live.shop.spark, live.state, "checkout_decisions")
+    return found if found is not None else live.shop.spark.createDataFrame(
+        [], "basket_id long, accepted boolean, receipt_number string, card_number string, ts timestamp_ntz")
+
+
+def run_stream(spark: SparkSession, root: str, *sources: str, lateness: str = "0 seconds",
+               paths: dict[str, str] | None = None, max_files_per_trigger: int | None = None) -> LiveShop:
+    """Stream the tables `sources` of the folder `root`, or the `paths` given, until all is settled.
+
+    Results and progress go to a new folder inside the cluster's checkpoint folder.
     """
-    base = work_dir or f"{checkpoint_dir(spark).rstrip('/')}/checkout-stream-{uuid.uuid4().hex}"
-    shop = Shop.open(spark, root)
-    query = start_checkout_stream(shop, f"{root.rstrip('/')}/baskets.parquet", f"{base}/state",
-                                  f"{base}/checkpoint")
-    query.awaitTermination()
-    return stream_decisions(spark, f"{base}/state")
+    base = f"{checkpoint_dir(spark).rstrip('/')}/checkout-stream-{uuid.uuid4().hex}"
+    live = LiveShop(Shop.open(spark, root), f"{base}/state", lateness)
+    paths = {name: f"{root.rstrip('/')}/{name}.parquet" for name in sources} | (paths or {})
+    start_checkout_stream(live, paths, f"{base}/checkpoint",
+                          max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    settle_waiting(live)
+    return live

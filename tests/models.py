@@ -151,3 +151,61 @@ def employee_edit_model(posts, employees):
         if first_seq[row["email"]] == seq:
             by_id[i] = row
     return list(by_id.values())
+
+
+def live_stock_model(baskets, deliveries, forms, employees, stock, receipts, max_line_id, delivered_at):
+    """Baskets, deliveries, stock edits and deletions one at a time, each on the stock the last one left.
+
+    Returns the closing stock rows by UPC, the decisions {basket_id: accepted} and the ledger
+    [(id, receipt_number, upc, quantity, unit_price)].
+    """
+    from decimal import ROUND_HALF_UP, Decimal
+
+    def terms(row):
+        price, quantity, expiry = _money(row["price"]), _int(row["quantity"]), row["expiration_date"]
+        day = _date(expiry) if expiry else None
+        if price is None or quantity is None or price < 0 or quantity < 0 or (expiry and day is None):
+            return None
+        promo = row["is_promotional"] is not None
+        cut = (price * Decimal("0.8")).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if promo else None
+        return dict(price=price, quantity=quantity, expiration_date=day, is_promotional=promo, promo_price=cut)
+
+    cashiers = {e["id"] for e in employees if e["position"] == CASHIER}
+    shelf = {s["upc"]: dict(s) for s in stock}
+    number = max([int(r[1:]) for r in receipts if re.fullmatch(r"R[0-9]+", r)], default=0)
+    events = [((delivered_at, 0, d["seq"]), "delivery", d) for d in {d["seq"]: d for d in deliveries}.values()]
+    events += [((f["posted_at"], 1, f["seq"]), f["form"], f) for f in forms]
+    events += [((b["ts"], 2, b["basket_id"]), "basket", b) for b in {b["basket_id"]: b for b in baskets}.values()]
+    accepted, ledger = {}, []
+    for _, kind, e in sorted(events, key=lambda event: event[0]):
+        if kind == "stock_delete":
+            shelf.pop(e["target_key"], None)
+        elif kind == "stock_edit" and e["target_key"] in shelf:
+            shelf[e["target_key"]].update(terms(e["fields"]) or {})
+        elif kind == "delivery" and (new := terms(e)) and e["upc"] is not None:
+            row, product = shelf.get(e["upc"]), _int(e["product_id"])
+            if row:
+                row.update(new, quantity=row["quantity"] + new["quantity"])
+            elif e["upc"].strip() and product is not None and new["price"] and new["quantity"]:
+                shelf[e["upc"]] = dict(new, upc=e["upc"], product_id=product)
+        elif kind == "basket":
+            items, need = e["items"] or [], {}
+            for i in items:
+                if i and i["quantity"] is not None:
+                    need[i["upc"]] = need.get(i["upc"], 0) + i["quantity"]
+            ok = e["employee_id"] in cashiers and bool(items) and all(
+                i and i["upc"] is not None and i["quantity"] is not None and i["quantity"] > 0 for i in items)
+            ok = ok and all(u in shelf and q <= shelf[u]["quantity"] for u, q in need.items())
+            accepted[e["basket_id"]] = ok
+            if not ok:
+                continue
+            number += 1
+            for i in items:
+                row = shelf[i["upc"]]
+                price = row["promo_price"] if row["is_promotional"] and row["promo_price"] else row["price"]
+                ledger.append((max_line_id + len(ledger) + 1, f"R{number}", i["upc"], i["quantity"], price))
+            for u, q in need.items():
+                shelf[u]["quantity"] -= q
+                if not shelf[u]["quantity"]:
+                    del shelf[u]
+    return shelf, accepted, ledger

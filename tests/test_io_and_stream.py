@@ -1,4 +1,4 @@
-"""Sources, sinks, atomic publication and the streaming checkout.
+"""Sources, sinks, changes written together and the streaming checkout.
 
 Names, phones, addresses, card numbers and password values here are made up for the tests.
 """
@@ -7,15 +7,17 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from builders import basket, data_root, employee, shop, stock
+import models
+from builders import basket, data_root, employee, post, shop, stock
 from shopfloor.operators import reports
-from shopfloor.operators.checkout import checkout
-from shopfloor.plans.commit import commit_tables, committed_versions, latest_version, read_version
-from shopfloor.sources.tables import BASKETS, RECEIPT_ITEM, SchemaMismatch, Shop, read_table
-from shopfloor.streaming.checkout_stream import (settle_batch, start_checkout_stream,
-                                                 stream_decisions, stream_stock)
+from shopfloor.operators.checkout import DECISION_COLUMNS, checkout
+from shopfloor.sources.tables import BASKETS, DELIVERIES, RECEIPT_ITEM, SchemaMismatch, Shop, read_table, write_change
+from shopfloor.streaming import batches
+from shopfloor.streaming.checkout_stream import (LiveShop, current_shop, decisions, events, settle_batch, settle_waiting,
+                                                 start_checkout_stream)
 
 T0 = datetime(2027, 1, 1, 9, 0, 0)
 
@@ -58,18 +60,27 @@ def test_report_export_round_trip(spark, scratch, fmt):
     assert got == sorted((r.category_number, r.name) for r in report.collect())
 
 
-def test_half_written_version_stays_invisible(spark, scratch):
-    one = spark.range(3).withColumnRenamed("id", "x")
-    commit_tables(spark, scratch, 1, {"t": one})
-    # A second version whose commit record was never written.
-    one.write.parquet(os.path.join(scratch, "version-000000000002", "t.parquet"))
-    assert committed_versions(spark, scratch) == [1]
-    assert latest_version(spark, scratch) == 1
-    assert read_version(spark, scratch, 1, "t").count() == 3
-    # A version is published once; a second attempt is refused, not overwritten.
-    from shopfloor.plans.commit import AlreadyPublished
-    with pytest.raises(AlreadyPublished):
-        commit_tables(spark, scratch, 1, {"t": one})
+def test_an_unfinished_change_cannot_be_read(spark, scratch):
+    base = shop(spark, store_product=[stock("a", 1, 7)])
+    half, whole = os.path.join(scratch, "half"), os.path.join(scratch, "whole")
+    base.store_product.write.parquet(f"{half}/store_product.parquet")  # what a job that died leaves behind
+    with pytest.raises(AnalysisException):
+        base.after(half)
+    write_change(spark, whole, {"store_product": base.store_product.limit(0)}, {"receipt": base.receipt})
+    assert base.after(whole).store_product.count() == 0
+    with pytest.raises(AnalysisException):  # a change is never written over another
+        write_change(spark, whole, {"store_product": base.store_product}, {})
+
+
+def test_what_an_interrupted_batch_wrote_never_counts(spark, scratch):
+    one = spark.range(2).withColumnRenamed("id", "x")
+    assert batches.read(spark, scratch, "t") is None
+    one.write.parquet(f"{scratch}/t/batch=5/attempt=dead")
+    assert batches.done(spark, scratch) is None
+    batches.write(spark, scratch, 5, {"t": one})
+    batches.write(spark, scratch, 7, {"t": one.limit(1)})
+    assert batches.read(spark, scratch, "t").count() == 3
+    assert batches.read(spark, scratch, "t", 5).columns == ["x"] and batches.read(spark, scratch, "t", 5).count() == 2
 
 
 def _baskets(n):
@@ -84,49 +95,56 @@ def test_stream_in_order_batches_equal_one_batch_and_replays_change_nothing(spar
              employee=[employee(101)])
     expected = sorted(tuple(r) for r in checkout(s).decisions.collect())
 
-    source = os.path.join(scratch, "incoming")
-    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    source, live = os.path.join(scratch, "incoming"), LiveShop(s, os.path.join(scratch, "state"))
     all_rows = s.baskets
     parts = [all_rows.filter(F.col("basket_id").between(lo, hi))
              for lo, hi in [(1, 4), (5, 8), (9, 12)]]
-    # One copy of basket 3 is delivered again in a later file.
-    parts.append(all_rows.filter("basket_id = 3"))
-    for i, part in enumerate(parts):
+    # One copy of basket 3 is delivered again in a later file, and then all of them.
+    parts += [all_rows.filter("basket_id = 3"), all_rows]
+    for part in parts:
         # Files arrive one at a time; the stream stops and restarts in between.
         part.coalesce(1).write.mode("append").parquet(source)
-        start_checkout_stream(s, source, state, ckpt).awaitTermination()
-    got = sorted(tuple(r) for r in stream_decisions(spark, state).collect())
+        start_checkout_stream(live, {"baskets": source}, os.path.join(scratch, "ckpt")).awaitTermination()
+    got = sorted(tuple(r)[:4] for r in decisions(live).select(*DECISION_COLUMNS).collect())
     assert got == expected
     numbers = [r[2] for r in got if r[2]]
     assert len(numbers) == len(set(numbers))
-    now = Shop.current(spark, s, state)
+    now = current_shop(live)
     assert sorted(r.receipt_number for r in now.receipt.collect()) == sorted(numbers)
 
-    before = sorted(tuple(r) for r in stream_stock(spark, state).collect())
-    last = committed_versions(spark, state)[-1]
-    settle_batch(s, state, all_rows, last)  # replay of a committed batch id
-    assert sorted(tuple(r) for r in stream_stock(spark, state).collect()) == before
-    settle_batch(s, state, all_rows, last + 1)  # all baskets again under a new id
-    assert sorted(tuple(r) for r in stream_decisions(spark, state).collect()) == got
-
-
-def test_stream_restart_resumes_from_checkpoint(spark, scratch):
-    rows = _baskets(6)
-    s = shop(spark, baskets=rows, store_product=[stock("a", 1, 4), stock("b", 1, 4)],
-             employee=[employee(101)])
-    source = os.path.join(scratch, "in")
-    s.baskets.filter("basket_id <= 3").coalesce(1).write.mode("append").parquet(source)
-    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
-    start_checkout_stream(s, source, state, ckpt).awaitTermination()
-    first = committed_versions(spark, state)
-    assert len(first) == 1
-    s.baskets.filter("basket_id > 3").coalesce(1).write.mode("append").parquet(source)
-    start_checkout_stream(s, source, state, ckpt).awaitTermination()
-    assert len(committed_versions(spark, state)) == len(first) + 1
-    got = sorted(tuple(r) for r in stream_decisions(spark, state).collect())
-    assert got == sorted(tuple(r) for r in checkout(s).decisions.collect())
-    start_checkout_stream(s, source, state, ckpt).awaitTermination()
-    assert sorted(tuple(r) for r in stream_decisions(spark, state).collect()) == got
+    before = sorted(tuple(r) for r in now.store_product.collect())
+    settle_batch(live, events(all_rows, "baskets", live.delivered_at), 2)  # a batch that is done, repeated
+    assert sorted(tuple(r) for r in current_shop(live).store_product.collect()) == before
+    assert decisions(live).count() == len(expected)
+
+
+def test_late_baskets_forms_and_deliveries_take_their_places_after_restarts(spark, scratch):
+    def day(minute, second=0):
+        return str(T0 + timedelta(minutes=minute, seconds=second))
+
+    rows = {
+        "baskets": _baskets(30), "store_product": [stock("a", 1, 9), stock("b", 1, 6)], "employee": [employee(101)],
+        "form_posts": [post(1, "stock_edit", "a", day(8, 30), price="2", quantity="4"),
+                       post(2, "stock_delete", "b", day(14, 30)), post(3, "stock_edit", "b", day(20), price="1", quantity="9")],
+        "deliveries": [dict(seq=1, upc="b", product_id="3", price="5", quantity="7"),
+                       dict(seq=2, upc="a", product_id="", price="5", quantity="1")]}
+    s, delivered = shop(spark, **rows), T0 + timedelta(minutes=18)
+    live = LiveShop(s, os.path.join(scratch, "state"), "10 minutes", str(delivered))
+    folders = {name: os.path.join(scratch, name) for name in ("baskets", "form_posts", "deliveries")}
+    moved = F.col("basket_id") + F.when(F.col("basket_id") % 5 == 0, 6).otherwise(0)  # every fifth arrives late
+    for name in ("form_posts", "deliveries"):
+        s.table(name).coalesce(1).write.parquet(folders[name])
+    for part in range(4):
+        s.baskets.filter(F.floor(moved / 10) == part).coalesce(1).write.mode("append").parquet(folders["baskets"])
+        start_checkout_stream(live, folders, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert 0 < decisions(live).count() < 30
+    settle_waiting(live)
+    settle_waiting(live)
+    shelf, accepted, _ = models.live_stock_model(
+        rows["baskets"], [dict.fromkeys(DELIVERIES.names) | d for d in rows["deliveries"]], rows["form_posts"],
+        rows["employee"], rows["store_product"], [], 0, delivered)
+    assert {r.basket_id: r.accepted for r in decisions(live).collect()} == accepted
+    assert {r.upc: r.asDict() for r in current_shop(live).store_product.collect()} == shelf
 
 
 def test_stream_source_schema_is_fixed(spark):
@@ -157,37 +175,3 @@ def test_json_baskets_keep_nested_items(spark, scratch):
     assert rows[1].items[0].upc == "a" and rows[1].items[0].quantity == 2
     assert rows[2].items is None
     assert rows[1].ts == datetime(2027, 1, 1, 10, 0, 0)
-
-
-def test_current_shop_reads_newest_published_tables(spark, scratch):
-    from shopfloor.operators import changes
-    root = data_root("sf0.001")
-    base = Shop.open(spark, root)
-    published = os.path.join(scratch, "published")
-    checkout(base).commit(spark, published, 1)
-    after_checkout = Shop.current(spark, root, published)
-    changes.stock_delete(after_checkout).commit(spark, published, 2, "stock_remove", built_on=1)
-    now = Shop.current(spark, root, published)
-    from shopfloor.plans.commit import read_appended
-    issued = read_appended(spark, published, [1], "checkout_decisions").filter("accepted").count()
-    assert now.receipt.count() == base.receipt.count() + issued
-    assert now.receipt_item.count() > base.receipt_item.count() or issued == 0
-    assert now.store_product.count() == read_version(spark, published, 2, "store_product").count()
-    assert now.category.count() == base.category.count()
-    cards = changes.customer_insert(now)
-    issued = cards.table.count()
-    cards.commit(spark, published, 3, "card_add", built_on=2)
-    later = Shop.current(spark, root, published)
-    assert later.customer_card.count() == base.customer_card.count() + issued
-
-
-def test_crashed_attempt_neither_shows_nor_blocks_a_retry(spark, scratch):
-    one = spark.range(2).withColumnRenamed("id", "x")
-    # What a writer that died while writing its commit record leaves behind.
-    os.makedirs(os.path.join(scratch, "version-000000000005", "attempt-dead", "_commit",
-                             "_temporary"))
-    one.write.parquet(os.path.join(scratch, "version-000000000005", "attempt-dead", "t.parquet"))
-    assert committed_versions(spark, scratch) == []
-    commit_tables(spark, scratch, 5, {"t": one})
-    assert committed_versions(spark, scratch) == [5]
-    assert read_version(spark, scratch, 5, "t").count() == 2

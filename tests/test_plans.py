@@ -12,7 +12,7 @@ from shopfloor import jobs
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 # Jobs that run a stream rather than return a plan over the tables.
-SKIP = {"checkout_stream"}
+SKIP = {"checkout_stream", "live_stock"}
 JOBS = sorted(name for name, fn in vars(jobs).items()
               if inspect.isfunction(fn) and fn.__module__ == jobs.__name__
               and not name.startswith("_") and name not in SKIP)
