@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import (audit, catalog, changes, checkout, derive, keys, listings,
-                                 replay, reports, sales)
+                                 replay, reports, sales, trends)
 from shopfloor.operators import live_stock as live_stock_changes
 from shopfloor.sources.tables import Shop, read_table
 from shopfloor.streaming import checkout_stream as streaming_checkout
@@ -443,3 +443,18 @@ def daily_sales(spark: SparkSession, root: str, viewer_id: int = 100,
                 date_from: str = "2025-01-01", date_to: str = "2025-12-31") -> DataFrame:
     """Per day and cashier: receipt count, promo-aware total and VAT over a period."""
     return sales.daily_sales(_shop(spark, root), viewer_id, date_from, date_to)
+
+
+def cashier_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per employee and working day: sales of the week, month and year that end on it."""
+    return trends.cashier_trend(_shop(spark, root))
+
+
+def customer_scores(spark: SparkSession, root: str, as_of: str = "2027-01-01") -> DataFrame:
+    """Loyalty cards scored 1 to 5 by how recently, how often and how much they buy."""
+    return trends.customer_scores(_shop(spark, root), as_of)
+
+
+def receipt_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The receipts report as numbered pages with page totals and carried-over totals."""
+    return reports.receipt_pages(_shop(spark, root))

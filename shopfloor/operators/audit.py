@@ -45,46 +45,32 @@ def row_validation(shop: Shop) -> DataFrame:
             .distinct())
 
 
-def _orphans(child: DataFrame, child_table: str, key: str, fk: str, parent: DataFrame,
-             parent_key: str, small_domain: bool) -> DataFrame:
-    """Child rows whose non-NULL `fk` has no parent row with exactly that value.
+def _orphans(child: DataFrame, table: str, key: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """Rows of one table whose non-NULL foreign keys have no parent with exactly that value.
 
-    With `small_domain` the distinct foreign-key values are found first
-    (partial aggregation collapses a hot value before the shuffle), checked
-    against the parent, and the few missing values are semi-joined back.
+    `parents` maps each foreign key to its parents' keys. The table is read once and passes
+    through one join for each key. A NULL is replaced by a text of the row's own, so NULLs don't meet in one task.
     """
-    parents = parent.select(F.col(parent_key).alias(fk)).distinct()
-    rows = child.filter(F.col(fk).isNotNull())
-    if small_domain:
-        missing = rows.select(fk).distinct().join(parents, fk, "left_anti")
-        found = rows.join(missing, fk, "left_semi")
-    else:
-        found = rows.join(parents, fk, "left_anti")
-    return found.select(F.lit(child_table).alias("child_table"),
-                        F.col(key).cast("string").alias("child_key"),
-                        F.lit(fk).alias("fk_column"),
-                        F.col(fk).cast("string").alias("missing_value"))
+    rows, lost = child.select(key, *parents), []
+    for fk, values in parents.items():
+        known = values.select(F.col(values.columns[0]).cast("string").alias(f"_{fk}")).distinct()
+        own = F.coalesce(F.col(fk).cast("string"), F.concat(F.lit("\0"), F.col(key).cast("string")))
+        rows = rows.withColumn(f"_{fk}", own).join(known.withColumn(f"_has_{fk}", F.lit(True)), f"_{fk}", "left")
+        lost.append(F.when(F.col(fk).isNotNull() & F.col(f"_has_{fk}").isNull(), F.struct(
+            F.lit(fk).alias("fk_column"), F.col(fk).cast("string").alias("missing_value"))))
+    return rows.select(F.lit(table).alias("child_table"), F.col(key).cast("string").alias("child_key"),
+                       F.explode(F.array_compact(F.array(*lost))).alias("lost")).select("child_table", "child_key", "lost.*")
 
 
 def orphan_audit(shop: Shop) -> DataFrame:
     """Child rows with a missing parent, for all six declared foreign keys."""
-    parts = [
-        _orphans(shop.product, "product", "id", "category_number", shop.category,
-                 "category_number", True),
-        _orphans(shop.store_product, "store_product", "upc", "product_id", shop.product, "id",
-                 True),
-        _orphans(shop.receipt, "receipt", "receipt_number", "customer_card_number",
-                 shop.customer_card, "card_number", False),
-        _orphans(shop.receipt, "receipt", "receipt_number", "employee_id", shop.employee, "id",
-                 True),
-        _orphans(shop.receipt_item, "receipt_item", "id", "receipt_number", shop.receipt,
-                 "receipt_number", False),
-        _orphans(shop.receipt_item, "receipt_item", "id", "upc", shop.store_product, "upc", True),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stock, product, receipt = shop.store_product, shop.product, shop.receipt
+    lines = _orphans(shop.receipt_item, "receipt_item", "id", {
+        "upc": stock.select("upc"), "receipt_number": receipt.select("receipt_number")})
+    return (lines.unionByName(_orphans(receipt, "receipt", "receipt_number", {
+        "employee_id": shop.employee.select("id"), "customer_card_number": shop.customer_card.select("card_number")}))
+        .unionByName(_orphans(stock, "store_product", "upc", {"product_id": product.select("id")}))
+        .unionByName(_orphans(product, "product", "id", {"category_number": shop.category.select("category_number")})))
 
 
 _BLANK = "regexp_matches(coalesce({c}, ''), '^\\s*$')"

@@ -82,10 +82,11 @@ def customer_info(shop: Shop, cards: DataFrame) -> DataFrame:
     """Till card lookup for each requested card number (NULL included).
 
     status is 'missing' for NULL or '', 'not_found' when no card has exactly
-    that number, else 'found' with the trimmed full name and discount.
+    that number, else 'found' with the trimmed full name and discount. The
+    card table is cut to the requested numbers before anything else.
     """
     req = cards.select("card_number").distinct()
-    card = shop.customer_card.select(
+    card = key_lookup(shop.customer_card, req, "card_number").select(
         F.col("card_number").alias("_card"),
         text.strip(F.concat_ws(" ", "last_name", "first_name",
                                F.coalesce("middle_name", F.lit("")))).alias("_name"),

@@ -128,10 +128,10 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
                               F.when(~F.col("accepted"), F.lit("not enough stock"))))
 
     taken = decided.filter(F.col("accepted"))
-    # A semi-join tests that the card exists without repeating a basket.
-    with_card = (taken.filter(F.col("card_number").isNotNull() & (F.col("card_number") != ""))
-                 .select("basket_id", "card_number")
-                 .join(shop.customer_card.select("card_number"), "card_number", "left_semi")
+    # The card table is cut to the posted numbers first; semi-joins never repeat a basket.
+    posted = taken.filter(F.col("card_number") != "").select("basket_id", "card_number")
+    cards = shop.customer_card.select("card_number").join(posted, "card_number", "left_semi")
+    with_card = (posted.join(cards, "card_number", "left_semi")
                  .select("basket_id", F.lit(True).alias("_card_exists")))
     accepted = (taken.join(with_card, "basket_id", "left")
                 .withColumn("card_number",

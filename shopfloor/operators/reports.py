@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions import prices, text
+from shopfloor.functions.money import TOTAL
 from shopfloor.operators.sales import receipt_totals
+from shopfloor.plans.ordering import number_rows, running_sums
 from shopfloor.sources.tables import Shop
 
 # Stamp formats of the printed reports (Spark datetime patterns).
@@ -54,6 +56,22 @@ def report_receipts(shop: Shop, employee_id: int | None = None, date_from: str |
             .orderBy(F.col("date").desc(), "receipt_number"))
 
 
+def receipt_pages(shop: Shop, rows_per_page: int = 40) -> DataFrame:
+    """The receipts report cut into numbered pages, each with its total and what the pages before carry over.
+
+    Rows are numbered in range-partitioned blocks, and pages are summed before their totals run on.
+    """
+    report = report_receipts(shop).withColumnRenamed("date", "_date")
+    numbered = number_rows(report, [F.col("_date").desc(), "receipt_number"], start=0, name="_n").checkpoint()
+    lines = numbered.withColumn("page", F.floor(F.col("_n") / rows_per_page) + 1)
+    pages = lines.groupBy("page").agg(F.sum("total_sum").alias("page_total"))
+    carried = running_sums(pages, ["page"], {"carried_over": "page_total"}, inclusive=False)
+    return (lines.join(carried, "page").select(
+        "page", (F.col("_n") % rows_per_page + 1).cast("int").alias("line"), "receipt_number",
+        F.col("_date").alias("date"), "total_sum", "vat", "cashier_name", F.col("page_total").cast(TOTAL).alias("page_total"),
+        F.col("carried_over").cast(TOTAL).alias("carried_over")).orderBy("page", "line"))
+
+
 def report_employees(shop: Shop) -> DataFrame:
     """Staff without passwords: given-name-first full name and an address line."""
     return (shop.employee.select(
@@ -127,6 +145,22 @@ def export_report(report: DataFrame, path: str, fmt: str, generated_at: datetime
 
 REPORT_CATEGORIES_SQL = "SELECT category_number, name FROM category ORDER BY name, category_number"
 
+RECEIPT_PAGES_SQL = """
+WITH t AS (SELECT i.receipt_number, sum(i.quantity * CASE WHEN is_promotional AND promo_price <> 0 THEN promo_price
+                                                     ELSE price END) AS total
+           FROM receipt_item i JOIN store_product s ON s.upc = i.upc GROUP BY i.receipt_number),
+r AS (SELECT r.receipt_number, r.date, coalesce(t.total, 0)::DECIMAL(38,2) AS total_sum,
+             e.last_name || ' ' || e.first_name AS cashier_name,
+             row_number() OVER (ORDER BY r.date DESC, r.receipt_number) - 1 AS n
+      FROM receipt r JOIN employee e ON e.id = r.employee_id LEFT JOIN t ON t.receipt_number = r.receipt_number)
+SELECT n // 40 + 1 AS page, (n % 40 + 1)::INT AS line, receipt_number, date, total_sum,
+       round(total_sum * 0.2, 2)::DECIMAL(38,2) AS vat, cashier_name,
+       sum(total_sum) OVER (PARTITION BY n // 40)::DECIMAL(38,2) AS page_total,
+       coalesce(sum(total_sum) OVER (ORDER BY n // 40 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::DECIMAL(38,2)
+         AS carried_over
+FROM r ORDER BY n
+"""
+
 REPORT_RECEIPTS_SQL = """
 SELECT r.receipt_number, r.date,
        CAST(coalesce((SELECT SUM(ri.quantity * CASE WHEN sp.is_promotional

@@ -298,12 +298,12 @@ DEFAULT_MANAGER = dict(
     city="", street="", postal_code="", password="", email="admin@shop.local")
 
 
-def init_catalog(spark: SparkSession, root: str, manager: dict | None = None) -> None:
+def init_catalog(spark: SparkSession, root: str, start_date: dt.date, manager: dict | None = None) -> None:
     """Create the seven shop tables under `root` where they are absent, the staff table
-    holding one manager (id 100). Tables already present are left as they are."""
+    holding one manager (id 100) employed since `start_date`. Tables already present are left as they are."""
     row = dict(DEFAULT_MANAGER if manager is None else manager)
     row["salary"] = row.get("salary") if row.get("salary") is not None else Decimal("0.00")
-    row["start_date"] = row.get("start_date") or dt.date.today()
+    row["start_date"] = row.get("start_date") or start_date
     row["birth_date"] = row.get("birth_date") or dt.date(1970, 1, 1)
     for name in SHOP_TABLES:
         schema = SCHEMAS[name]

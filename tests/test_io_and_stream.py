@@ -4,7 +4,7 @@ Names, phones, addresses, card numbers and password values here are made up for
 """
 
 import os
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -155,12 +155,12 @@ def test_stream_source_schema_is_fixed(spark):
 def test_catalog_init_creates_tables_once(spark, scratch):
     from shopfloor.sources.tables import SHOP_TABLES, init_catalog
     root = os.path.join(scratch, "shop")
-    init_catalog(spark, root)
+    init_catalog(spark, root, date(2027, 1, 1))
     for name in SHOP_TABLES:
         assert read_table(spark, root, name, verify=True).count() == (1 if name == "employee" else 0)
     staff = read_table(spark, root, "employee").collect()[0]
-    assert (staff.id, staff.position) == (100, "Менеджер")
-    init_catalog(spark, root)  # present tables are left alone
+    assert (staff.id, staff.position, staff.start_date) == (100, "Менеджер", date(2027, 1, 1))
+    init_catalog(spark, root, date(2027, 1, 1))  # present tables are left alone
     assert read_table(spark, root, "employee").count() == 1
 
 

@@ -38,3 +38,15 @@ def test_statistics_prune_columns_and_push_filters(spark):
     assert "GreaterThanOrEqual(date,2025-01-01T00:00)" in plan
     lines_scan = "ReadSchema: struct<receipt_number:string,upc:string,quantity:bigint>"
     assert lines_scan in _plan(jobs.customer_statistics(spark, data_root("sf0.001")))
+
+
+def test_orphan_audit_reads_each_child_table_once(spark):
+    plan = _plan(jobs.orphan_audit(spark, data_root("sf0.001")))
+    scans = [part.splitlines()[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert sum("quantity" not in s and "upc:string" in s and "receipt_number" in s for s in scans) == 1
+    assert sum("employee_id" in s for s in scans) == 1
+
+
+def test_card_lookup_cuts_the_card_table_to_the_requested_numbers(spark):
+    plan = _plan(jobs.customer_info(spark, data_root("sf0.001")))
+    assert "LeftSemi" in plan
