@@ -1,14 +1,15 @@
 """Near-duplicate documents by SimHash, joined through segment popcounts.
 
-A fingerprint's 64 bits form 16 segments of 4. The vector of the segments'
-bit counts embeds it in a small integer grid, where the Manhattan distance
-never exceeds the number of differing bits. Two fingerprints at most two bits
-apart therefore meet in a grid cell at most one step from each, so every
-fingerprint visits those 33 cells, and one that meets no other there is done.
-
-The rest are verified exactly. Two of them are linked when some 64-bit value
-lies at most one bit from both; at most 65 fingerprints lie that close to a
-value, so the groups stay small whatever the data.
+A fingerprint's 64 bits form 16 segments of 4 and, across them, another 16.
+The segments' bit counts embed it in a grid of small integers, where the
+Manhattan distance never exceeds twice the number of differing bits. A
+fingerprint visits its own cell and those one changed bit away, 65 at any
+size of the corpus. Two fingerprints at most two bits apart meet in a cell; who
+meets nobody is done.
+
+Those who share a cell are verified exactly: they are linked if one value lies
+at most one bit from both. At most 65 fingerprints lie that close to a value,
+so the groups stay small whatever the data, and each links to its smallest.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,7 +25,7 @@ from shopfloor.llm.components import connected_components
 from shopfloor.llm.texts import documents, per_text
 from shopfloor.plans.session import checkpoint_dir
 
-SEGMENTS, WIDTH = 16, 4
+WIDTH = 4  # bits in a segment
 shingle_hash = partial(xxh64_intdigest, seed=42)
 
 
@@ -49,30 +50,32 @@ def fingerprint(text: str | Column, shingle_words: int) -> Column:
     return per_text(partial(fingerprint_of, shingle_words=shingle_words), "value long")(text)["value"]
 
 
-def _cells(value: Column, step: Column) -> Column:
-    """The grid cell of a fingerprint's bit counts (step 0) or a neighbour of it (1 to 32)."""
-    counts = sum(F.shiftrightunsigned(value, bit).bitwiseAND(F.lit(0x1111111111111111))
-                 for bit in range(WIDTH))
-    place = (step - 1) % SEGMENTS * WIDTH
-    unit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    full = F.call_function("shiftrightunsigned", counts, place).bitwiseAND(F.lit(7)) > 0
-    return (F.when(step == 0, counts).when(step <= SEGMENTS, counts + unit)
-            .when(full, counts - unit).otherwise(counts))
+def _cell(value: Column) -> Column:
+    """The grid cell of a fingerprint: how many bits are set in each row and each column of its segments.
+
+    Segment i holds the bits 4i to 4i + 3; column j of rows a, a + 4, a + 8 and a + 12 makes a segment across.
+    """
+    along, across = F.lit(0).cast("long"), F.lit(0).cast("long")
+    for bit in range(WIDTH):
+        ones = F.shiftrightunsigned(value, bit).bitwiseAND(F.lit(0x1111111111111111))
+        along = along + ones
+        quarters = [F.shiftrightunsigned(ones, 16 * part).bitwiseAND(F.lit(0xFFFF)) for part in range(4)]
+        across = across.bitwiseOR(F.shiftleft(sum(quarters[1:], quarters[0]), 16 * bit))
+    return F.xxhash64(along, across)  # two cells that share a hash only share candidates
 
 
 def linked(values: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints `value` at most two bits apart."""
-    steps = F.explode(F.sequence(F.lit(0), F.lit(2 * SEGMENTS)))
-    visits = values.select("value", steps.alias("step")).select(
-        "value", _cells(F.col("value"), F.col("step")).alias("cell"))
-    shared = (visits.groupBy("cell").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-              .filter("low < high").select("cell"))
-    near = visits.join(shared, "cell", "left_semi").select("value").distinct()
     flips = F.explode(F.sequence(F.lit(-1), F.lit(63)))
-    moved = near.select("value", flips.alias("bit")).select("value", F.when(
-        F.col("bit") < 0, F.col("value")).otherwise(F.col("value").bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.greatest("bit", F.lit(0))))).alias("meets"))
-    groups = moved.groupBy("meets").agg(F.collect_set("value").alias("values")).filter("size(values) > 1")
+    flipped = F.col("value").bitwiseXOR(F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.greatest("bit", F.lit(0))))
+    steps = values.select("value", flips.alias("bit")).select(
+        "value", F.when(F.col("bit") < 0, F.col("value")).otherwise(flipped).alias("step"))
+    cell = Window.partitionBy("cell")
+    candidates = (steps.withColumn("cell", _cell(F.col("step")))
+                  .select("step", "value", F.min("value").over(cell).alias("low"), F.max("value").over(cell).alias("high"))
+                  .filter("low < high"))
+    groups = candidates.groupBy("step").agg(F.collect_set("value").alias("values")).filter("size(values) > 1")
     return (groups.select(F.array_min("values").alias("a"), F.explode("values").alias("b"))
             .filter("a != b").distinct())
 
