@@ -23,10 +23,11 @@ from shopfloor.functions import coerce, prices
 from shopfloor.functions.text import is_blank, strip
 from shopfloor.functions.validate import (completed_years, reasons, valid_email, valid_phone,
                                           valid_position)
-from shopfloor.operators.keys import assign_card_numbers, assign_ids
-from shopfloor.plans.settle import settle_in_order
-from shopfloor.sources.tables import (CUSTOMER_CARD, EMPLOYEE, MONEY, PERCENT, PRODUCT,
-                                      STORE_PRODUCT, Shop, write_change)
+from shopfloor.operators.audit import enforce_keys
+from shopfloor.operators.keys import assign_card_numbers, assign_ids, next_key
+from shopfloor.plans.ordering import number_rows
+from shopfloor.sources.tables import (CUSTOMER_CARD, DEFAULTS, EMPLOYEE, MONEY, OPTIONAL_COLUMNS,
+                                      PERCENT, PRODUCT, SCHEMAS, STORE_PRODUCT, UNIQUE, Shop, write_change)
 
 ADULT_AGE = 18
 
@@ -158,31 +159,15 @@ def employee_insert(shop: Shop) -> ChangeResult:
 
     Beyond the field rules, the employee must be 18 or older at posting, and
     neither the id nor the email (exact text) may be held by the table or by
-    an earlier accepted row. A row rejected for one key does not claim the
-    other, so the keys are settled in seq order by the admission engine with
-    each id and email a resource of capacity one.
+    an earlier accepted row.
     """
     rows = staff_rows(form_rows(shop, "employee_add"))
     age = completed_years("birth_date", F.to_date("posted_at"))
     ok, bad = split_checked(rows, staff_checks(rows) + [(age < ADULT_AGE, "under 18")])
 
     emp = shop.employee
-    taken = union_all(emp.select(F.concat(F.lit("id:"), F.col("id").cast("string")).alias("resource")),
-                   emp.select(F.concat(F.lit("email:"), F.col("email")).alias("resource"))
-                   ).distinct().withColumn("_taken", F.lit(True))
-    demands = union_all(
-        ok.select(F.col("seq").alias("request_id"),
-                  F.concat(F.lit("id:"), F.col("id").cast("string")).alias("resource")),
-        ok.select(F.col("seq").alias("request_id"),
-                  F.concat(F.lit("email:"), F.col("email")).alias("resource"))
-    ).withColumn("amount", F.lit(1))
-    capacity = (demands.select("resource").distinct().join(taken, "resource", "left")
-                .select("resource", F.when(F.col("_taken"), 0).otherwise(1).alias("capacity")))
-    verdict = settle_in_order(ok.select(F.col("seq").alias("request_id"), "seq"), demands,
-                              capacity, ["seq"], key="request_id")
-    decided = ok.join(verdict.withColumnRenamed("request_id", "seq"), "seq")
-    accepted = decided.filter("accepted").select(*EMPLOYEE_COLUMNS)
-    clash = rejects(decided.filter(~F.col("accepted")), "id or email already in use")
+    accepted, clash = enforce_keys(emp, ok, "id", unique=("email",))
+    accepted, clash = accepted.select(*EMPLOYEE_COLUMNS), rejects(clash, "id or email already in use")
     return ChangeResult(emp.unionByName(accepted), bad.unionByName(clash),
                         appends={"employee": accepted})
 
@@ -533,6 +518,32 @@ def stock_upsert(shop: Shop, deliveries: DataFrame | None = None) -> ChangeResul
     return ChangeResult(table, bad.unionByName(too_early), {"store_product": table})
 
 
+# --- rows from elsewhere ------------------------------------------------------------------
+
+def bulk_load(shop: Shop, name: str, rows: DataFrame, order: str = "seq") -> ChangeResult:
+    """Add rows exported elsewhere to a table; `order` holds a unique number for each.
+
+    Columns that the rows omit take their declared defaults, else NULL, and
+    rows without a whole-number key get the next free ones. Rows that lack a required column, or whose
+    key or unique value is in use by the table or by an earlier accepted row, are set aside with a reason.
+    """
+    fields = SCHEMAS[name].fields
+    key, optional = fields[0], OPTIONAL_COLUMNS.get(name, set())
+    defaults = DEFAULTS.get(name, {})
+    typed = rows.select(order, *[
+        (F.col(f.name) if f.name in rows.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+        for f in fields])
+    if key.dataType.typeName() == "long":
+        largest = typed.select(F.coalesce(F.max(key.name), F.lit(0)) + 1).scalar()
+        given, open_ = typed.filter(F.col(key.name).isNotNull()), typed.filter(F.col(key.name).isNull())
+        start = F.greatest(next_key(shop.table(name), key.name), largest)
+        typed = given.unionByName(number_rows(open_.drop(key.name), [order], start=start, name=key.name).select(*given.columns))
+    required = tuple(f.name for f in fields if f.name not in optional)
+    accepted, refused = enforce_keys(shop.table(name), typed, key.name, UNIQUE.get(name, ()), required, order)
+    added = accepted.select(*[f.name for f in fields])
+    return ChangeResult(shop.table(name).unionByName(added), refused, appends={name: added})
+
+
 # --- receipts ----------------------------------------------------------------------------
 
 def receipt_delete(shop: Shop) -> ChangeResult:

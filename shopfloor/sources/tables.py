@@ -154,6 +154,11 @@ OPTIONAL_COLUMNS = {
 }
 
 
+# What a column holds when a new row doesn't give it, and columns besides the key that never repeat.
+DEFAULTS = {"store_product": {"is_promotional": False}, "customer_card": {"discount_percent": 0}}
+UNIQUE = {"employee": ("email",)}
+
+
 class SchemaMismatch(ValueError):
     """Raised when files on disk do not carry a table's fixed schema."""
 

@@ -262,3 +262,24 @@ def test_resolve_upcs_restarts_when_the_top_code_is_not_numeric(spark):
     assert got == {3: "100000000000", 5: "100000000001"}
     empty = shop(spark, product=[dict(id=1, name="p", manufacturer="m", category_number=1)])
     assert [r.upc for r in keys.resolve_upcs(empty).collect()] == ["100000000000"]
+
+
+def test_bulk_load_fills_defaults_and_sets_faulty_rows_aside(spark):
+    s = shop(spark, customer_card=[card("1")], employee=[employee(5, email="a@x")], category=[dict(category_number=3, name="c")])
+    cards = spark.createDataFrame(
+        [(i, number, "L", first, "p", "c", "s", "z") for i, (number, first) in enumerate(
+            [("1", "taken"), ("2", "new"), ("2", "twice"), ("3", None), (None, "no key")])],
+        "seq long, card_number string, last_name string, first_name string, phone string, city string, street string, "
+        "postal_code string")
+    result = changes.bulk_load(s, "customer_card", cards)
+    assert [(r.card_number, r.first_name, r.discount_percent) for r in result.appends["customer_card"].collect()] == [
+        ("2", "new", money(0))]
+    assert {r.seq: r.reason for r in result.rejected.collect()} == {
+        0: "key or unique value already in use", 2: "key or unique value already in use",
+        3: "first_name is NULL", 4: "card_number is NULL"}
+    rows = spark.createDataFrame([(1, None, "x"), (2, 9, "y"), (3, None, "z")], "seq long, category_number long, name string")
+    loaded = changes.bulk_load(s, "category", rows).table.collect()
+    assert sorted((r.category_number, r.name) for r in loaded) == [(3, "c"), (9, "y"), (10, "x"), (11, "z")]
+    staff = spark.createDataFrame([employee(6, email="a@x") | {"seq": 1}, employee(7, email="b@x") | {"seq": 2}],
+                                  s.employee.schema.add("seq", "long"))
+    assert [r.id for r in changes.bulk_load(s, "employee", staff).appends["employee"].collect()] == [7]
