@@ -22,10 +22,10 @@ from shopfloor.plans.session import checkpoint_dir
 BLOCK = "_block"
 
 
-def tag_blocks(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Range-partition by `order`, tag rows with their block, and checkpoint the result."""
+def tag_blocks(df: DataFrame, order: Sequence[str | Column], number: int | None = None) -> DataFrame:
+    """Range-partition by `order`, into `number` blocks if given, tag rows with their block, and checkpoint the result."""
     checkpoint_dir(df.sparkSession)
-    return (df.repartitionByRange(*order)
+    return (df.repartitionByRange(*(() if number is None else (number,)), *order)
             .withColumn(BLOCK, F.spark_partition_id())
             .checkpoint(eager=True))
 

@@ -7,34 +7,103 @@ its demand plus that of the earlier *accepted* requests fits the capacity;
 a rejected request uses nothing, so a later one may still fit. One running
 sum over all requests would be wrong, because it charges rejected requests.
 
-Settling proceeds in rounds over the still-undecided requests:
-
-1. reject a request if on some resource its demand plus the demand of
-   earlier accepted requests exceeds the capacity;
-2. accept it if on every resource its demand plus the demand of earlier
-   accepted *or undecided* requests fits.
-
-The earliest undecided request always settles, so rounds end; in practice
-most settle in the first. Resources whose total demand fits are never
-binding and are left out up front, and each round's state is checkpointed to
-keep the plan short. Running sums use the skew-safe blocks of
-`shopfloor.plans.ordering`, so a popular resource does not land in one task.
+Undecided requests are cut into blocks of bounded size along the order. Each
+block is walked through in one task, with the least and the most that may be
+left of every resource when the block begins:
+
+1. a request is rejected if some demand exceeds the most that can be left;
+2. it is accepted if every demand fits the least that can be left;
+3. else it stays open, and the later ones must reckon with it.
+
+Nothing before the first block is open, so all of it is decided, and a block
+decides whole chains of requests that wait for each other. What stays open is
+cut into fewer blocks and walked through again. An accepted request left room
+for every earlier open one, so its demand can be taken off the capacity at
+once. Resources whose total demand fits are never binding and are left out up
+front, and each round's state is checkpointed to keep the plan short.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.plans.ordering import running_sums, tag_blocks
+from shopfloor.plans.ordering import BLOCK, tag_blocks
 from shopfloor.plans.session import checkpoint_dir
 
 
 log = logging.getLogger(__name__)
 
+#: Demands that one task walks through; at about 100 bytes each, a block takes some 20 MB.
+BLOCK_ROWS = 200_000
+
+
+class Level:
+    """The least and the most that can be left of a resource."""
+
+    def __init__(self, least: int, most: int):
+        self.least, self.most = least, most
+
+    def enter(self, period: int) -> None:
+        """Go on to a later period; a plain capacity has one only."""
+
+    def take(self, amount: int, certain: bool) -> None:
+        self.least -= amount
+        if certain:
+            self.most -= amount
+
+
+def walk(demands: Iterable[tuple], levels: dict[str, Level]) -> list[tuple]:
+    """Decide demands (key, resource, amount, period) in order: (key, accepted) of every request that can be."""
+    decided, nothing = [], Level(0, 0)
+    for key, group in groupby(demands, itemgetter(0)):
+        wanted = [(levels.get(resource, nothing), amount, period) for _, resource, amount, period in group]
+        for level, _, period in wanted:
+            level.enter(period)
+        if any(amount > level.most for level, amount, _ in wanted):
+            decided.append((key, False))
+            continue
+        fits = all(amount <= level.least for level, amount, _ in wanted)
+        for level, amount, _ in wanted:
+            level.take(amount, fits)
+        if fits:
+            decided.append((key, True))
+    return decided
+
+
+def cut_blocks(undecided: DataFrame, order: Sequence[str]) -> DataFrame | None:
+    """Undecided demands tagged with blocks of about BLOCK_ROWS along the order; None if there are none."""
+    rows = undecided.count()
+    return tag_blocks(undecided, order, -(-rows // BLOCK_ROWS)) if rows else None
+
+
+def walk_blocks(blocks: DataFrame, begun: DataFrame, order: Sequence[str], key: str,
+                level: Callable[..., Level]) -> DataFrame:
+    """Walk through all blocks side by side: (key, accepted) of the requests decided.
+
+    blocks: (key, resource, amount, period, *order) from `cut_blocks`.
+    begun: for each block and resource the values that `level` makes a Level from.
+    """
+    order, values = list(order), [c for c in begun.columns if c not in (BLOCK, "resource")]
+
+    def settle(demands: pd.DataFrame, begun: pd.DataFrame) -> pd.DataFrame:
+        levels = {resource: level(*row) for resource, *row in zip(begun["resource"], *[begun[c] for c in values])}
+        demands = demands.sort_values([*order, key] if key not in order else order)
+        rows = zip(*[demands[c].tolist() for c in (key, "wanted", "amount", "period")])
+        return pd.DataFrame(walk(rows, levels), columns=[key, "accepted"])
+
+    kind = blocks.schema[key].dataType.simpleString()
+    demands = blocks.select(F.col(BLOCK).alias("_walked"), F.col("resource").alias("wanted"),
+                            *dict.fromkeys([key, "amount", "period", *order]))
+    return (demands.groupBy("_walked").cogroup(begun.groupBy(BLOCK))
+            .applyInPandas(settle, f"{key} {kind}, accepted boolean"))
+
 
 def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame,
                     order: Sequence[str], key: str = "request_id") -> DataFrame:
@@ -66,23 +135,19 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
     live = pairs.join(hopeless, key, "left_anti").join(contested, "resource", "left_semi")
 
     # status: U undecided, A accepted, R rejected.
-    state = tag_blocks(live.withColumn("status", F.lit("U")), ["resource", *order])
+    state = live.withColumn("status", F.lit("U")).withColumn("period", F.lit(0)).checkpoint(eager=True)
     rounds = 0
-    while not state.filter(F.col("status") == "U").isEmpty():
+    while (blocks := cut_blocks(state.filter("status = 'U'"), order)) is not None:
         rounds += 1
-        sums = running_sums(
-            state, order,
-            {"acc_before": F.when(F.col("status") == "A", F.col("amount")),
-             "pend_before": F.when(F.col("status") != "R", F.col("amount"))},
-            keys=["resource"], inclusive=False, tagged=True)
-        verdict = (sums.filter(F.col("status") == "U")
-                   .groupBy(key)
-                   .agg(F.bool_or(F.col("acc_before") + F.col("amount") > F.col("capacity"))
-                        .alias("reject"),
-                        F.bool_and(F.col("pend_before") + F.col("amount") <= F.col("capacity"))
-                        .alias("fit"))
-                   .select(key, F.when(F.col("reject"), F.lit("R"))
-                           .when(F.col("fit"), F.lit("A")).alias("_new")))
+        taken = F.coalesce(F.sum(F.when(F.col("status") == "A", F.col("amount"))), F.lit(0))
+        left = state.groupBy("resource").agg((F.first("capacity") - taken).cast("long").alias("most"))
+        earlier = Window.partitionBy("resource").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        claimed = blocks.groupBy("resource", BLOCK).agg(F.sum("amount").alias("_claimed")).withColumn(
+            "_claimed", F.coalesce(F.sum("_claimed").over(earlier), F.lit(0)))
+        begun = claimed.join(left, "resource").select(
+            BLOCK, "resource", (F.col("most") - F.col("_claimed")).cast("long").alias("least"), "most")
+        verdict = walk_blocks(blocks, begun, order, key, Level).select(
+            key, F.when(F.col("accepted"), "A").otherwise("R").alias("_new"))
         state = (state.join(verdict, key, "left")
                  .withColumn("status", F.coalesce("_new", "status")).drop("_new")
                  .checkpoint(eager=True))

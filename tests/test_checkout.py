@@ -14,6 +14,7 @@ import models
 from builders import basket, card, data_root, employee, line, receipt, shop, stock
 from shopfloor.operators.checkout import checkout
 from shopfloor.plans.ordering import BLOCK, number_rows, running_sums, tag_blocks
+from shopfloor.plans import settle
 from shopfloor.plans.settle import settle_in_order
 
 T0 = datetime(2027, 1, 1, 9, 0, 0)
@@ -131,6 +132,20 @@ def test_settlement_with_unit_capacities(spark):
     assert got == {1: False, 2: True, 3: False}
 
 
+@pytest.mark.parametrize("block_rows, rounds", [(settle.BLOCK_ROWS, 1), (60, 6)])
+def test_requests_that_wait_for_each_other_settle_in_few_rounds(spark, monkeypatch, caplog, block_rows, rounds):
+    # Every request shares one resource with the one before it, so each outcome depends on the last.
+    monkeypatch.setattr(settle, "BLOCK_ROWS", block_rows)
+    caplog.set_level("INFO", logger=settle.__name__)
+    demands = [(i, f"r{i + j}", 1) for i in range(120) for j in (0, 1)]
+    requests = spark.createDataFrame([(i, i) for i in range(120)], "request_id long, seq long")
+    capacity = spark.createDataFrame([(f"r{i}", 1) for i in range(121)], "resource string, capacity long")
+    decided = settle_in_order(requests, spark.createDataFrame(demands, "request_id long, resource string, amount long"),
+                              capacity, ["seq"]).collect()
+    assert {r.request_id: r.accepted for r in decided} == {i: i % 2 == 0 for i in range(120)}
+    assert 1 <= caplog.records[-1].args[0] <= rounds
+
+
 def _rows(con, root, table):
     cur = con.execute(f"SELECT * FROM read_parquet('{root}/{table}.parquet')")
     names = [d[0] for d in cur.description]
