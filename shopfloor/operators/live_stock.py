@@ -7,12 +7,12 @@ began with. What a period begins with depends in turn on earlier sales: an
 edit has no effect on a UPC that sold out before, and a delivery brings such a
 UPC back only if it names a product.
 
-Baskets are settled in rounds. Each round walks through the periods of every
-UPC with the least and the most that can be left, given the baskets decided so
-far. It accepts baskets that fit even in the worst case and rejects those that
-don't fit even in the best. The earliest undecided basket is always decided,
-as nothing before it is open. Sales are only ever summed, for each UPC and
-period; a list is kept of a UPC's changes alone.
+Baskets are settled in blocks along their order, as `shopfloor.plans.settle`
+describes. A block follows the stock row of every UPC through its periods with
+the least and the most that can be left, given the baskets decided so far. It
+accepts baskets that fit even in the worst case and rejects those that don't
+fit even in the best. Sales are only ever summed, for each UPC and period; a
+list is kept of a UPC's changes alone.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import prices
 from shopfloor.operators.changes import delivery_rows, form_rows, promo_terms, rejects, stock_edits, union_all
-from shopfloor.plans.ordering import running_sums, tag_blocks
+from shopfloor.plans.ordering import BLOCK
 from shopfloor.plans.session import checkpoint_dir
+from shopfloor.plans.settle import Level, cut_blocks, walk_blocks
 from shopfloor.sources.tables import STORE_PRODUCT, Shop
 
 DELIVERY, FORM = 0, 1  # which comes first when both happen at one moment
@@ -79,38 +80,79 @@ def _with_sales(step: Column, period: Column) -> Column:
                     *[F.coalesce(units[name], F.lit(0)).cast("long").alias(name) for name in ("taken", "open")])
 
 
-def _bounds(timelines: DataFrame) -> DataFrame:
-    """(upc, period, low, high): the least and the most that each period can begin with."""
-    number = F.lit(0).cast("long")
-    state = "struct<lack:boolean,have:boolean,low:bigint,high:bigint,starts:array<struct<low:bigint,high:bigint>>>"
-
-    def begin(lack: Column, have: Column, low: Column, high: Column, starts: Column) -> Column:
-        start = F.struct(F.when(lack, number).otherwise(low).alias("low"), F.when(have, high).otherwise(number).alias("high"))
-        return F.struct(lack.alias("lack"), have.alias("have"), low.alias("low"), high.alias("high"),
-                        F.concat(starts, F.array(start)).alias("starts")).cast(state)
-
-    def follow(s: Column, step: Column) -> Column:
-        # Sales first: whoever buys the last unit takes the row away.
-        left = s["low"] - step["taken"] - step["open"]
-        sells = step["taken"] + step["open"] > 0
-        lack = (s["lack"] & (step["taken"] == 0)) | (sells & (left <= 0))
-        have = s["have"] & ~((step["taken"] > 0) & (s["high"] == step["taken"]))
-        low, high = F.greatest(left, number), s["high"] - step["taken"]
-        # Then the change, for a row that is there and for one that isn't.
-        kind, new = step["kind"], step["new_quantity"]
-        returns = lack & (kind == "delivery") & new.isNotNull()
-        stays = have & (kind != "delete")
-        low, high = (F.when(stays, F.when(kind == "edit", step["quantity"]).otherwise(q + step["quantity"])) for q in (low, high))
-        back = F.when(returns, new)
-        return begin((lack & ~returns) | (kind == "delete"), stays | returns, F.coalesce(F.least(low, back), number),
-                     F.coalesce(F.greatest(high, back), number), s["starts"])
-
-    here = F.col("row").isNotNull()
-    quantity = F.coalesce(F.col("row.quantity"), number)
-    nothing = F.array().cast("array<struct<low:bigint,high:bigint>>")
-    steps = F.transform("steps", lambda step, i: _with_sales(step, i))
-    walked = F.aggregate(steps, begin(~here, here, quantity, quantity, nothing), follow)
-    return timelines.select("upc", F.posexplode(walked["starts"]).alias("period", "b")).select("upc", "period", "b.*")
+class Shelf(Level):
+    """What can be left of a UPC whose stock row changes, may be missing (`lack`) or may be there (`have`).
+
+    `low` and `high` bound the quantity of a row that is there. Each period
+    begins with its sales decided before, `taken`; `open` are those still undecided.
+    """
+
+    def __init__(self, quantity, here, kinds, quantities, brings, new_quantities, taken, open_, period, before):
+        self.low = self.high = int(quantity)
+        self.lack, self.have = not here, bool(here)
+        self.changes = list(zip(kinds, quantities.tolist(), brings, new_quantities.tolist()))
+        self.taken, self.period = taken.tolist(), 0
+        for units in open_[:period].tolist():
+            self._sell(self.taken[self.period], units)
+            self._change(*self.changes[self.period])
+            self.period += 1
+        self._sell(self.taken[self.period], int(before))
+
+    @property
+    def least(self) -> int:
+        return 0 if self.lack else self.low
+
+    @property
+    def most(self) -> int:
+        return self.high if self.have else 0
+
+    def enter(self, period: int) -> None:
+        while self.period < period:
+            self._change(*self.changes[self.period])
+            self.period += 1
+            self._sell(self.taken[self.period], 0)
+
+    def take(self, amount: int, certain: bool) -> None:
+        self._sell(*((amount, 0) if certain else (0, amount)))
+
+    def _sell(self, taken: int, undecided: int) -> None:
+        """Whoever buys the last unit takes the row away."""
+        left = self.low - taken - undecided
+        self.lack = (self.lack and not taken) or (taken + undecided > 0 and left <= 0)
+        self.have = self.have and not (taken and self.high == taken)
+        self.low, self.high = max(left, 0), self.high - taken
+
+    def _change(self, kind: str, quantity: int, brings: bool, new_quantity: int) -> None:
+        """A change, for a row that is there and for one that isn't."""
+        returns = self.lack and kind == "delivery" and brings
+        stays = self.have and kind != "delete"
+        lows, highs = ([quantity if kind == "edit" else q + quantity] if stays else [] for q in (self.low, self.high))
+        back = [new_quantity] if returns else []
+        self.lack, self.have = (self.lack and not returns) or kind == "delete", stays or returns
+        self.low, self.high = min(lows + back, default=0), max(highs + back, default=0)
+
+
+def _begun(blocks: DataFrame, timelines: DataFrame) -> DataFrame:
+    """For each block and UPC what `Shelf` needs: the row, its changes, and the sales before the block."""
+    earlier = Window.partitionBy("resource", "period").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    first = (blocks.groupBy("resource", "period", BLOCK).agg(F.sum("amount").alias("units"))
+             .withColumn("before", F.coalesce(F.sum("units").over(earlier), F.lit(0)).cast("long"))
+             .groupBy("resource", BLOCK).agg(F.min(F.struct("period", "before")).alias("first")))
+
+    def steps(value) -> Column:
+        return F.transform("steps", value)
+
+    def sales(name: str) -> Column:
+        units = F.transform(F.sequence(F.lit(0), F.size("steps")), lambda i: F.try_element_at(F.col("sold"), i)[name])
+        return F.transform(units, lambda n: F.coalesce(n, F.lit(0).cast("long"))).alias(name)
+
+    none = F.lit(0).cast("long")
+    shelves = timelines.select(
+        F.col("upc").alias("resource"), F.coalesce("row.quantity", none).alias("quantity"), F.col("row").isNotNull().alias("here"),
+        steps(lambda s: s["kind"]).alias("kinds"), steps(lambda s: F.coalesce(s["quantity"], none)).alias("quantities"),
+        steps(lambda s: s["new_quantity"].isNotNull()).alias("brings"),
+        steps(lambda s: F.coalesce(s["new_quantity"], none)).alias("new_quantities"), sales("taken"), sales("open"))
+    return first.join(shelves, "resource").select(BLOCK, *shelves.columns, "first.period", "first.before")
 
 
 def _in_period(lines: DataFrame, steps: DataFrame) -> DataFrame:
@@ -134,20 +176,15 @@ def settle_between_changes(requests: DataFrame, demands: DataFrame, stock: DataF
     opening = stock.select("upc", F.struct(*[c for c in STORE_PRODUCT.names if c != "upc"]).cast(ROW).alias("row"))
     lines = (demands.groupBy("basket_id", F.col("resource").alias("upc")).agg(F.sum("amount").alias("amount"))
              .join(requests, "basket_id"))
-    state = tag_blocks(_in_period(lines, steps).withColumn("status", F.lit("U")), ["upc", "period", "ts", "basket_id"])
+    state = _in_period(lines, steps).withColumn("status", F.lit("U")).checkpoint()
     known = (opening.join(changed, "upc", "full").join(state.select("upc").distinct(), "upc", "full")
              .select("upc", "row", F.coalesce("steps", F.array().cast(changed.schema["steps"].dataType)).alias("steps"))
              .checkpoint())
-    while not state.filter("status = 'U'").isEmpty():
-        sums = running_sums(state, ["ts", "basket_id"],
-                            {"taken": F.when(F.col("status") == "A", F.col("amount")),
-                             "claimed": F.when(F.col("status") != "R", F.col("amount"))},
-                            keys=["upc", "period"], inclusive=False, tagged=True)
-        bounds = _bounds(known.join(_sold(state), "upc", "left"))
-        verdict = (sums.filter("status = 'U'").join(bounds, ["upc", "period"], "left").groupBy("basket_id").agg(
-            F.bool_or(F.col("taken") + F.col("amount") > F.coalesce("high", F.lit(0))).alias("reject"),
-            F.bool_and(F.col("claimed") + F.col("amount") <= F.coalesce("low", F.lit(0))).alias("fits"))
-            .select("basket_id", F.when(F.col("reject"), "R").when(F.col("fits"), "A").alias("new")))
+    order = ["ts", "basket_id"]
+    while (blocks := cut_blocks(state.filter("status = 'U'").withColumnRenamed("upc", "resource"), order)) is not None:
+        begun = _begun(blocks, known.join(_sold(state), "upc", "left"))
+        verdict = walk_blocks(blocks, begun, order, "basket_id", Shelf).select(
+            "basket_id", F.when(F.col("accepted"), "A").otherwise("R").alias("new"))
         state = (state.join(verdict, "basket_id", "left")
                  .withColumn("status", F.coalesce("new", "status")).drop("new").checkpoint())
     accepted = requests.select("basket_id").join(

@@ -14,6 +14,7 @@ import models
 from builders import basket, data_root, employee, line, post, receipt, shop, stock
 from shopfloor.operators import live_stock
 from shopfloor.operators.checkout import checkout
+from shopfloor.plans import settle
 from shopfloor.sources.tables import STORE_PRODUCT, Shop
 
 T0 = datetime(2027, 1, 1, 9)
@@ -47,6 +48,26 @@ def test_whole_tables_match_the_model(spark, scale):
 
 @pytest.mark.parametrize("seed", range(4))
 def test_scarce_stock_with_many_changes_matches_the_model(spark, seed):
+    compare(*scarce_stock(spark, seed), T0 + timedelta(minutes=30))
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_baskets_settled_in_several_blocks_match_the_model(spark, monkeypatch, seed):
+    monkeypatch.setattr(settle, "BLOCK_ROWS", 30)
+    cut, blocks = live_stock.cut_blocks, []
+
+    def counted(undecided, order):
+        found = cut(undecided, order)
+        blocks.append(0 if found is None else found.select(settle.BLOCK).distinct().count())
+        return found
+
+    monkeypatch.setattr(live_stock, "cut_blocks", counted)
+    compare(*scarce_stock(spark, seed), T0 + timedelta(minutes=30))
+    assert blocks[0] > 2 and len(blocks) <= blocks[0] + 1
+
+
+def scarce_stock(spark, seed):
+    """A shop where many changes meet little stock, and its rows."""
     pick = random.Random(seed)
     upcs = ["a", "b", "c", "d"]
 
@@ -64,7 +85,7 @@ def test_scarce_stock_with_many_changes_matches_the_model(spark, seed):
         "deliveries": [dict(seq=i, upc=pick.choice(upcs), product_id=pick.choice(["5", "", "6"]), price="4",
                             quantity=str(pick.randrange(6)), expiration_date="2027-3-1", is_promotional=None)
                        for i in range(6)]}
-    compare(shop(spark, **rows), rows, T0 + timedelta(minutes=30))
+    return shop(spark, **rows), rows
 
 
 def test_changes_that_find_no_stock_are_reported(spark):
