@@ -132,8 +132,8 @@ def enforce_keys(existing: DataFrame, rows: DataFrame, key: str, unique: tuple[s
     A row is rejected when a required column is NULL, or when its key or a
     unique column's value is held by the table or by an earlier accepted row
     (in `order`). A row rejected for one value does not claim the others, so
-    the values are settled in order by the admission engine, each value a
-    resource of capacity one.
+    several values are settled in order by the admission engine, each value a
+    resource of capacity one. A key alone goes to the first row that names it.
     """
     cols = (key, *unique)
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"{c} is NULL"))
@@ -143,6 +143,13 @@ def enforce_keys(existing: DataFrame, rows: DataFrame, key: str, unique: tuple[s
         "*", F.array_join("_missing", ", ").alias("reason")).drop("_missing")
     ok = tagged.filter(F.size("_missing") == 0).drop("_missing")
 
+    if not unique:
+        # Rows that share even their place in the order can't be told apart, so none of them gets the key.
+        first = (ok.groupBy(key, order).agg(F.count("*").alias("_n")).filter("_n = 1")
+                 .groupBy(key).agg(F.min(order).alias("_first")).join(existing.select(key), key, "left_anti"))
+        wins = F.col(key).isNull() | F.coalesce(F.col(order) == F.col("_first"), F.lit(False))
+        return _split(ok.join(first, key, "left").withColumn("accepted", wins).drop("_first"), bad)
+
     def resource(c: str) -> F.Column:
         return F.concat(F.lit(c + ":"), F.col(c).cast("string"))
 
@@ -160,7 +167,10 @@ def enforce_keys(existing: DataFrame, rows: DataFrame, key: str, unique: tuple[s
                 .select("resource", F.when(F.col("_taken"), 0).otherwise(1).alias("capacity")))
     verdict = settle_in_order(ok.select(F.col(order).alias("request_id"), order), demands,
                               capacity, [order], key="request_id")
-    decided = ok.join(verdict.withColumnRenamed("request_id", order), order)
+    return _split(ok.join(verdict.withColumnRenamed("request_id", order), order), bad)
+
+
+def _split(decided: DataFrame, bad: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = decided.filter("accepted").drop("accepted")
     clash = (decided.filter(~F.col("accepted")).drop("accepted")
              .withColumn("reason", F.lit("key or unique value already in use")))

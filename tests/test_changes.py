@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from builders import card, data_root, employee, money, post, shop, stock
-from shopfloor.operators import changes, keys
+from shopfloor.operators import audit, changes, keys
 
 
 def _rejected(result):
@@ -283,3 +283,13 @@ def test_bulk_load_fills_defaults_and_sets_faulty_rows_aside(spark):
     staff = spark.createDataFrame([employee(6, email="a@x") | {"seq": 1}, employee(7, email="b@x") | {"seq": 2}],
                                   s.employee.schema.add("seq", "long"))
     assert [r.id for r in changes.bulk_load(s, "employee", staff).appends["employee"].collect()] == [7]
+
+
+def test_a_key_alone_goes_to_its_first_row_without_settling(spark, monkeypatch):
+    monkeypatch.setattr(audit, "settle_in_order", None)
+    s = shop(spark, category=[dict(category_number=3, name="c")])
+    rows = spark.createDataFrame([(5, 4, "late"), (2, 4, "first"), (1, 3, "held"), (7, 6, "copy"), (7, 6, "copy"), (8, 6, "next")],
+                                 "seq long, category_number long, name string")
+    loaded = changes.bulk_load(s, "category", rows)
+    assert sorted(r.name for r in loaded.appends["category"].collect()) == ["first", "next"]
+    assert sorted(r.name for r in loaded.rejected.collect()) == ["copy", "copy", "held", "late"]
