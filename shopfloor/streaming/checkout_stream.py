@@ -70,12 +70,13 @@ def _settle(live: LiveShop, batch: int, before: int | None, arrived: DataFrame |
     checkpoint_dir(spark)
     if before is None:
         stock, waiting = live.shop.store_product, None
-        receipt_base, line_base = receipt_number_base(live.shop.receipt), next_key(live.shop.receipt_item, "id")
+        counters = spark.range(1).select(receipt_number_base(live.shop.receipt).alias("receipt_base"),
+                                         next_key(live.shop.receipt_item, "id").alias("line_base")).first()
     else:
         stock = batches.read(spark, state, "store_product", before)
         waiting = batches.read(spark, state, "waiting", before)
         counters = batches.read(spark, state, "counters", before).first()
-        receipt_base, line_base = (F.lit(counters[name]) for name in ("receipt_base", "line_base"))
+    receipt_base, line_base = (F.lit(counters[name]) for name in ("receipt_base", "line_base"))
     every = waiting if arrived is None else arrived if waiting is None else waiting.unionByName(arrived)
     every = every.checkpoint()
     ready = F.lit(True)
@@ -83,8 +84,8 @@ def _settle(live: LiveShop, batch: int, before: int | None, arrived: DataFrame |
         newest = every.filter("source = 'baskets'").select(F.max("at") - F.expr(f"INTERVAL {live.lateness}")).first()[0]
         ready = F.coalesce(F.col("at") <= F.lit(newest).cast("timestamp_ntz"), F.lit(False))
     baskets, deliveries, forms = (every.filter(ready & (F.col("source") == name)).select(f"{name}.*") for name in SOURCES)
-    shop = live.shop.replace(store_product=stock, deliveries=deliveries, form_posts=forms)
     changed = not every.filter(ready & (F.col("source") != "baskets")).isEmpty()
+    shop = live.shop.replace(store_product=stock, deliveries=deliveries, form_posts=forms)
     steps, malformed = stock_changes(shop, live.delivered_at)
     result = checkout(shop, baskets, receipt_base=receipt_base, line_base=line_base, stock=stock,
                       steps=steps if changed else None)

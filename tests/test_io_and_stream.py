@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import models
-from builders import basket, data_root, employee, post, shop, stock
+from builders import basket, data_root, employee, line, post, receipt, shop, stock
 from shopfloor.operators import reports
 from shopfloor.operators.checkout import DECISION_COLUMNS, checkout
 from shopfloor.sources.tables import BASKETS, DELIVERIES, RECEIPT_ITEM, SchemaMismatch, Shop, read_table, write_change
@@ -118,6 +118,27 @@ def test_stream_in_order_batches_equal_one_batch_and_replays_change_nothing(spar
     assert decisions(live).count() == len(expected)
 
 
+def _counted(rows, seen):
+    """The same rows, each added to the accumulator `seen` whenever it is worked out."""
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def test_first_batch_reads_the_receipts_so_far_once(spark, scratch):
+    s = shop(spark, baskets=_baskets(4), store_product=[stock("a", 1, 7), stock("b", 1, 6)], employee=[employee(101)],
+             receipt=[receipt(f"R{i}", T0) for i in (3, 8)], receipt_item=[line(i, "R3", "a", 1) for i in (5, 6, 9)])
+    seen = spark.sparkContext.accumulator(0)
+    live = LiveShop(s.replace(receipt=_counted(s.receipt, seen), receipt_item=_counted(s.receipt_item, seen)),
+                    os.path.join(scratch, "state"))
+    settle_batch(live, events(s.baskets, "baskets", live.delivered_at), 0)
+    assert seen.value == 5
+    assert sorted(r.receipt_number for r in decisions(live).collect()) == ["R10", "R11", "R12", "R9"]
+
+
 def test_late_baskets_forms_and_deliveries_take_their_places_after_restarts(spark, scratch):
     def day(minute, second=0):
         return str(T0 + timedelta(minutes=minute, seconds=second))
