@@ -85,8 +85,12 @@ def _settle(live: LiveShop, batch: int, before: int | None, arrived: DataFrame |
         ready = F.coalesce(F.col("at") <= F.lit(newest).cast("timestamp_ntz"), F.lit(False))
     baskets, deliveries, forms = (every.filter(ready & (F.col("source") == name)).select(f"{name}.*") for name in SOURCES)
     changed = not every.filter(ready & (F.col("source") != "baskets")).isEmpty()
+    if changed:  # kept apart from the baskets, as many later steps read them
+        deliveries, forms = deliveries.checkpoint(), forms.checkpoint()
     shop = live.shop.replace(store_product=stock, deliveries=deliveries, form_posts=forms)
     steps, malformed = stock_changes(shop, live.delivered_at)
+    if changed:
+        steps = steps.checkpoint()
     result = checkout(shop, baskets, receipt_base=receipt_base, line_base=line_base, stock=stock,
                       steps=steps if changed else None)
     lines = result.new_lines.checkpoint()

@@ -15,7 +15,7 @@ from builders import basket, data_root, employee, line, post, receipt, shop, sto
 from shopfloor.operators import reports
 from shopfloor.operators.checkout import DECISION_COLUMNS, checkout
 from shopfloor.sources.tables import BASKETS, DELIVERIES, RECEIPT_ITEM, SchemaMismatch, Shop, read_table, write_change
-from shopfloor.streaming import batches
+from shopfloor.streaming import batches, checkout_stream
 from shopfloor.streaming.checkout_stream import (LiveShop, current_shop, decisions, events, settle_batch, settle_waiting,
                                                  start_checkout_stream)
 
@@ -139,6 +139,22 @@ def test_first_batch_reads_the_receipts_so_far_once(spark, scratch):
     assert sorted(r.receipt_number for r in decisions(live).collect()) == ["R10", "R11", "R12", "R9"]
 
 
+def test_changes_of_a_batch_are_worked_out_once(spark, scratch, monkeypatch):
+    s = shop(spark, baskets=_baskets(4), store_product=[stock("a", 1, 7), stock("b", 1, 6)], employee=[employee(101)],
+             form_posts=[post(i, "stock_edit", "a", str(T0), price="2", quantity=str(i)) for i in (5, 6, 7)])
+    seen, find = spark.sparkContext.accumulator(0), checkout_stream.stock_changes
+
+    def counted(*args):
+        steps, malformed = find(*args)
+        return _counted(steps, seen), malformed
+
+    monkeypatch.setattr(checkout_stream, "stock_changes", counted)
+    live = LiveShop(s, os.path.join(scratch, "state"))
+    arrived = events(s.baskets, "baskets", live.delivered_at).unionByName(events(s.form_posts, "form_posts", live.delivered_at))
+    settle_batch(live, arrived, 0)
+    assert seen.value == 3
+
+
 def test_late_baskets_forms_and_deliveries_take_their_places_after_restarts(spark, scratch):
     def day(minute, second=0):
         return str(T0 + timedelta(minutes=minute, seconds=second))
