@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.validate import CASHIER
 from shopfloor.operators.live_stock import closing_stock, settle_between_changes
 from shopfloor.operators.keys import assign_receipt_numbers, next_key, receipt_number_base
+from shopfloor.plans.joins import shuffle_join
 from shopfloor.plans.ordering import number_rows
 from shopfloor.plans.settle import settle_in_order
 from shopfloor.sources.tables import RECEIPT, RECEIPT_ITEM, STORE_PRODUCT, Shop, write_change
@@ -70,7 +71,7 @@ def deplete_stock(stock: DataFrame, sold: DataFrame, drop_sold_out: bool = True)
     Rows that were already at zero stay.
     """
     per_upc = sold.groupBy("upc").agg(F.sum("quantity").alias("_sold"))
-    j = stock.join(per_upc, "upc", "left")
+    j = shuffle_join(stock, per_upc, "upc", "left")
     left = F.col("quantity") - F.coalesce(F.col("_sold"), F.lit(0))
     out = j.withColumn("quantity", left.cast("long"))
     if drop_sold_out:
@@ -102,7 +103,7 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
     lines = basket_lines(baskets)
     bad_qty = (lines.filter(F.col("quantity").isNull() | (F.col("quantity") <= 0))
                .select("basket_id").distinct().withColumn("_bad_qty", F.lit(True)))
-    heads = heads.join(bad_qty, "basket_id", "left")
+    heads = shuffle_join(heads, bad_qty, "basket_id", "left")
     reason = (F.when(~F.coalesce(F.col("_cashier"), F.lit(False)), F.lit("not a cashier"))
               .when(F.coalesce(F.col("_n_items"), F.lit(0)) <= 0, F.lit("no items"))
               .when(F.col("_bad_qty").isNotNull(), F.lit("quantity not positive")))
@@ -111,7 +112,7 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
     lines = lines.checkpoint(eager=True)
     valid = heads.filter(F.col("_reason").isNull()).select("basket_id", "ts")
 
-    demands = (lines.join(valid.select("basket_id"), "basket_id", "left_semi")
+    demands = (shuffle_join(lines, valid.select("basket_id"), "basket_id", "left_semi")
                .select(F.col("basket_id"), F.col("upc").alias("resource"),
                        F.col("quantity").alias("amount")))
     capacity = stock.select(F.col("upc").alias("resource"), F.col("quantity").alias("capacity"))
@@ -121,7 +122,7 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
     else:
         verdict, periods = settle_between_changes(valid, demands, stock, steps)
 
-    decided = heads.join(verdict, "basket_id", "left").withColumn(
+    decided = shuffle_join(heads, verdict, "basket_id", "left").withColumn(
         "accepted", F.coalesce(F.col("accepted"), F.lit(False)))
     decided = decided.withColumn(
         "_reason", F.coalesce(F.col("_reason"),
@@ -130,10 +131,10 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
     taken = decided.filter(F.col("accepted"))
     # The card table is cut to the posted numbers first; semi-joins never repeat a basket.
     posted = taken.filter(F.col("card_number") != "").select("basket_id", "card_number")
-    cards = shop.customer_card.select("card_number").join(posted, "card_number", "left_semi")
-    with_card = (posted.join(cards, "card_number", "left_semi")
+    cards = shuffle_join(shop.customer_card.select("card_number"), posted, "card_number", "left_semi")
+    with_card = (shuffle_join(posted, cards, "card_number", "left_semi")
                  .select("basket_id", F.lit(True).alias("_card_exists")))
-    accepted = (taken.join(with_card, "basket_id", "left")
+    accepted = (shuffle_join(taken, with_card, "basket_id", "left")
                 .withColumn("card_number",
                             F.when(F.col("_card_exists"), F.col("card_number")))
                 .select("basket_id", "employee_id", "ts", "card_number"))
@@ -144,16 +145,15 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
     new_receipts = numbered.select(
         "receipt_number", F.col("ts").alias("date"),
         F.col("card_number").alias("customer_card_number"), "employee_id")
-    sold = lines.join(numbered.select("basket_id", "receipt_number", "ts"), "basket_id")
+    sold = shuffle_join(lines, numbered.select("basket_id", "receipt_number", "ts"), "basket_id")
     first_id = line_base if line_base is not None else next_key(shop.receipt_item, "id")
     new_lines = number_rows(sold, ["ts", "basket_id", "pos"], start=first_id, name="id").select(
         *[f.name for f in RECEIPT_ITEM.fields])
     new_stock = (deplete_stock(stock, sold.select("upc", "quantity")) if periods is None
                  else closing_stock(periods))
 
-    decisions = (decided.select("basket_id", "accepted")
-                 .join(numbered.select("basket_id", "receipt_number", "card_number"),
-                       "basket_id", "left")
+    issued = numbered.select("basket_id", "receipt_number", "card_number")
+    decisions = (shuffle_join(decided.select("basket_id", "accepted"), issued, "basket_id", "left")
                  .select(*DECISION_COLUMNS))
     rejected = decided.filter(~F.col("accepted")).select("basket_id",
                                                          F.col("_reason").alias("reason"))

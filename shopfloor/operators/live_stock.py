@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import prices
 from shopfloor.operators.changes import delivery_rows, form_rows, promo_terms, rejects, stock_edits, union_all
+from shopfloor.plans.joins import shuffle_join
 from shopfloor.plans.ordering import BLOCK
 from shopfloor.plans.session import checkpoint_dir
 from shopfloor.plans.settle import Level, cut_blocks, walk_blocks
@@ -152,14 +153,14 @@ def _begun(blocks: DataFrame, timelines: DataFrame) -> DataFrame:
         steps(lambda s: s["kind"]).alias("kinds"), steps(lambda s: F.coalesce(s["quantity"], none)).alias("quantities"),
         steps(lambda s: s["new_quantity"].isNotNull()).alias("brings"),
         steps(lambda s: F.coalesce(s["new_quantity"], none)).alias("new_quantities"), sales("taken"), sales("open"))
-    return first.join(shelves, "resource").select(BLOCK, *shelves.columns, "first.period", "first.before")
+    return shuffle_join(first, shelves, "resource").select(BLOCK, *shelves.columns, "first.period", "first.before")
 
 
 def _in_period(lines: DataFrame, steps: DataFrame) -> DataFrame:
     """Lines (upc, ts, ...) with the number of changes that their UPC has seen by then."""
     moments = steps.groupBy("upc").agg(F.collect_list("at").alias("moments"))
     seen = F.size(F.filter("moments", lambda at: at <= F.col("ts")))
-    return (lines.join(moments, "upc", "left")
+    return (shuffle_join(lines, moments, "upc", "left")
             .withColumn("period", F.when(F.col("moments").isNull(), 0).otherwise(seen)).drop("moments"))
 
 
@@ -174,23 +175,23 @@ def settle_between_changes(requests: DataFrame, demands: DataFrame, stock: DataF
     checkpoint_dir(stock.sparkSession)
     changed = steps.groupBy("upc").agg(F.sort_array(F.collect_list(F.struct(*STEP))).alias("steps"))
     opening = stock.select("upc", F.struct(*[c for c in STORE_PRODUCT.names if c != "upc"]).cast(ROW).alias("row"))
-    lines = (demands.groupBy("basket_id", F.col("resource").alias("upc")).agg(F.sum("amount").alias("amount"))
-             .join(requests, "basket_id"))
+    lines = demands.groupBy("basket_id", F.col("resource").alias("upc")).agg(F.sum("amount").alias("amount"))
+    lines = shuffle_join(lines, requests, "basket_id")
     state = _in_period(lines, steps).withColumn("status", F.lit("U")).checkpoint()
     known = (opening.join(changed, "upc", "full").join(state.select("upc").distinct(), "upc", "full")
              .select("upc", "row", F.coalesce("steps", F.array().cast(changed.schema["steps"].dataType)).alias("steps"))
              .checkpoint())
     order = ["ts", "basket_id"]
     while (blocks := cut_blocks(state.filter("status = 'U'").withColumnRenamed("upc", "resource"), order)) is not None:
-        begun = _begun(blocks, known.join(_sold(state), "upc", "left"))
+        begun = _begun(blocks, shuffle_join(known, _sold(state), "upc", "left"))
         verdict = walk_blocks(blocks, begun, order, "basket_id", Shelf).select(
             "basket_id", F.when(F.col("accepted"), "A").otherwise("R").alias("new"))
-        state = (state.join(verdict, "basket_id", "left")
+        state = (shuffle_join(state, verdict, "basket_id", "left")
                  .withColumn("status", F.coalesce("new", "status")).drop("new").checkpoint())
-    accepted = requests.select("basket_id").join(
-        state.filter("status = 'A'").select("basket_id").distinct().withColumn("accepted", F.lit(True)), "basket_id", "left")
+    taken = state.filter("status = 'A'").select("basket_id").distinct().withColumn("accepted", F.lit(True))
+    accepted = shuffle_join(requests.select("basket_id"), taken, "basket_id", "left")
     return (accepted.select("basket_id", F.coalesce("accepted", F.lit(False)).alias("accepted")),
-            _rows(known.join(_sold(state), "upc", "left")).checkpoint())
+            _rows(shuffle_join(known, _sold(state), "upc", "left")).checkpoint())
 
 
 def _row(terms: Column, quantity: Column, product_id: Column) -> Column:
@@ -246,9 +247,9 @@ def without_effect(shop: Shop, steps: DataFrame, rows: DataFrame) -> DataFrame:
 
 def sales_ledger(lines: DataFrame, receipts: DataFrame, steps: DataFrame, rows: DataFrame) -> DataFrame:
     """New receipt lines with the price at which each was sold: that of the stock row just before the sale."""
-    dated = lines.join(receipts.select("receipt_number", F.col("date").alias("ts")), "receipt_number")
+    dated = shuffle_join(lines, receipts.select("receipt_number", F.col("date").alias("ts")), "receipt_number")
     price = prices.promo_or_list_price("row.price", "row.promo_price", "row.is_promotional")
-    return (_in_period(dated, steps).join(rows.select("upc", "period", "row"), ["upc", "period"])
+    return (shuffle_join(_in_period(dated, steps), rows.select("upc", "period", "row"), ["upc", "period"])
             .withColumn("unit_price", price.cast("decimal(12,2)"))
             .select("id", "receipt_number", F.col("ts").alias("sold_at"), "upc", "quantity", "unit_price",
                     (F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("amount")))

@@ -34,6 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.plans.joins import shuffle_join
 from shopfloor.plans.ordering import BLOCK, tag_blocks
 from shopfloor.plans.session import checkpoint_dir
 
@@ -119,20 +120,18 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
     checkpoint_dir(requests.sparkSession)
     need = (demands.groupBy(key, "resource").agg(F.sum("amount").alias("amount")))
     cap = capacity.groupBy("resource").agg(F.sum("capacity").alias("capacity"))
-    pairs = (need.join(cap, "resource", "left")
-             .withColumn("capacity", F.coalesce("capacity", F.lit(0)))
-             .join(requests.select(*carried), key, "inner")
-             .checkpoint(eager=True))
+    pairs = shuffle_join(shuffle_join(need, requests.select(*carried), key), cap, "resource", "left")
+    pairs = pairs.withColumn("capacity", F.coalesce("capacity", F.lit(0))).checkpoint(eager=True)
 
     # A demand beyond the whole capacity can never be met.
     hopeless = pairs.filter(F.col("amount") > F.col("capacity")).select(key).distinct()
     # Resources whose total demand fits never bind.
-    contested = (pairs.join(hopeless, key, "left_anti")
-                 .groupBy("resource")
+    hopeful = shuffle_join(pairs, hopeless, key, "left_anti")
+    contested = (hopeful.groupBy("resource")
                  .agg(F.sum("amount").alias("_total"), F.first("capacity").alias("_cap"))
                  .filter(F.col("_total") > F.col("_cap"))
                  .select("resource"))
-    live = pairs.join(hopeless, key, "left_anti").join(contested, "resource", "left_semi")
+    live = shuffle_join(hopeful, contested, "resource", "left_semi")
 
     # status: U undecided, A accepted, R rejected.
     state = live.withColumn("status", F.lit("U")).withColumn("period", F.lit(0)).checkpoint(eager=True)
@@ -144,17 +143,16 @@ def settle_in_order(requests: DataFrame, demands: DataFrame, capacity: DataFrame
         earlier = Window.partitionBy("resource").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         claimed = blocks.groupBy("resource", BLOCK).agg(F.sum("amount").alias("_claimed")).withColumn(
             "_claimed", F.coalesce(F.sum("_claimed").over(earlier), F.lit(0)))
-        begun = claimed.join(left, "resource").select(
+        begun = shuffle_join(claimed, left, "resource").select(
             BLOCK, "resource", (F.col("most") - F.col("_claimed")).cast("long").alias("least"), "most")
         verdict = walk_blocks(blocks, begun, order, key, Level).select(
             key, F.when(F.col("accepted"), "A").otherwise("R").alias("_new"))
-        state = (state.join(verdict, key, "left")
+        state = (shuffle_join(state, verdict, key, "left")
                  .withColumn("status", F.coalesce("_new", "status")).drop("_new")
                  .checkpoint(eager=True))
     log.info("settled in %d rounds", rounds)
     rejected = (hopeless.unionByName(state.filter(F.col("status") == "R").select(key))
                 .distinct().withColumn("_rej", F.lit(True)))
-    return (requests.select(key).distinct()
-            .join(rejected, key, "left")
+    return (shuffle_join(requests.select(key).distinct(), rejected, key, "left")
             .select(key, F.col("_rej").isNull().alias("accepted"))
             .checkpoint(eager=True))

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopfloor.operators.checkout import checkout
 from shopfloor.operators.keys import next_key, receipt_number_base
 from shopfloor.operators.live_stock import sales_ledger, stock_changes, without_effect
+from shopfloor.plans.joins import shuffle_join
 from shopfloor.plans.session import checkpoint_dir
 from shopfloor.sources.tables import BASKETS, DELIVERIES, FORM_POSTS, STORE_PRODUCT, Shop
 from shopfloor.streaming import batches
@@ -99,7 +100,7 @@ def _settle(live: LiveShop, batch: int, before: int | None, arrived: DataFrame |
         F.greatest(result.new_receipts.select(F.max(number)).scalar(), receipt_base).cast("long").alias("receipt_base"),
         F.coalesce(lines.select(F.max("id") + 1).scalar(), line_base).cast("long").alias("line_base"))
     refused = malformed.unionByName(without_effect(shop, steps, result.periods)) if changed else malformed
-    decisions = result.decisions.join(baskets.select("basket_id", "ts"), "basket_id")
+    decisions = shuffle_join(result.decisions, baskets.select("basket_id", "ts"), "basket_id")
     tables = {"store_product": result.stock, "waiting": every.filter(~ready), "counters": counters,
               "receipt": result.new_receipts, "receipt_item": lines, "checkout_decisions": decisions,
               "rejected_baskets": result.rejected, "rejected_changes": refused}

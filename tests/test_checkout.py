@@ -3,6 +3,7 @@
 Names, phones, addresses, card numbers and password values here are made up for the tests.
 """
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -187,3 +188,27 @@ def test_checkout_ignores_input_partitioning(spark):
     plain = sorted(tuple(r) for r in checkout(s).decisions.collect())
     spread = s.replace(baskets=s.baskets.repartition(7, "basket_id"))
     assert sorted(tuple(r) for r in checkout(spread).decisions.collect()) == plain
+
+
+def test_checkout_sends_no_table_that_grows_with_sales_through_the_driver(spark, scratch, monkeypatch):
+    plans = []
+
+    def note(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+
+    kind = type(spark.range(1))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda frame, *args, **named: note(frame) or checkpoint(frame, *args, **named))
+    # One basket must wait for stock, so that baskets are also settled in order.
+    baskets = [basket(i, T0 + timedelta(minutes=i), [("a", 3)], card="1000-0001") for i in range(3)]
+    tables = shop(spark, baskets=baskets, store_product=[stock("a", 10, 7)], employee=[employee(101)],
+                  customer_card=[card("1000-0001")], receipt=[], receipt_item=[])
+    for name in ("baskets", "store_product", "employee", "customer_card"):  # files, which Spark takes for small
+        tables.table(name).write.parquet(f"{scratch}/{name}")
+        tables = tables.replace(**{name: spark.read.parquet(f"{scratch}/{name}")})
+    result = checkout(tables)
+    for frame in (result.decisions, result.new_lines, result.stock):
+        note(frame)
+    assert [r.accepted for r in result.decisions.orderBy("basket_id").collect()] == [True, True, False]
+    sent = re.findall(r"BroadcastHashJoin \[(\w+)#", "\n".join(plans))
+    assert set(sent) <= {"employee_id", BLOCK}  # the staff, and one row for each block of a numbering
