@@ -98,18 +98,14 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
     # Existence tests, so a key listed twice in a table cannot repeat a basket.
     emp = (shop.employee.groupBy(F.col("id").alias("employee_id"))
            .agg(F.bool_or(F.col("position") == F.lit(CASHIER)).alias("_cashier")))
-    heads = baskets.select("basket_id", "employee_id", "ts", "card_number",
-                           F.size("items").alias("_n_items")).join(emp, "employee_id", "left")
-    lines = basket_lines(baskets)
-    bad_qty = (lines.filter(F.col("quantity").isNull() | (F.col("quantity") <= 0))
-               .select("basket_id").distinct().withColumn("_bad_qty", F.lit(True)))
-    heads = shuffle_join(heads, bad_qty, "basket_id", "left")
+    posted = baskets.select("basket_id", "employee_id", "ts", "card_number", "items").join(emp, "employee_id", "left")
+    bad_qty = F.exists("items", lambda item: item["quantity"].isNull() | (item["quantity"] <= 0))
     reason = (F.when(~F.coalesce(F.col("_cashier"), F.lit(False)), F.lit("not a cashier"))
-              .when(F.coalesce(F.col("_n_items"), F.lit(0)) <= 0, F.lit("no items"))
-              .when(F.col("_bad_qty").isNotNull(), F.lit("quantity not positive")))
-    # Validated heads and their lines are reused by every later step.
-    heads = heads.withColumn("_reason", reason).checkpoint(eager=True)
-    lines = lines.checkpoint(eager=True)
+              .when(F.coalesce(F.size("items"), F.lit(0)) <= 0, F.lit("no items"))
+              .when(bad_qty, F.lit("quantity not positive")))
+    # Copies are dropped once; validated heads and their lines are reused by every later step.
+    posted = posted.withColumn("_reason", reason).checkpoint(eager=True)
+    heads, lines = posted.drop("items"), basket_lines(posted)
     valid = heads.filter(F.col("_reason").isNull()).select("basket_id", "ts")
 
     demands = (shuffle_join(lines, valid.select("basket_id"), "basket_id", "left_semi")
@@ -130,9 +126,9 @@ def checkout(shop: Shop, baskets: DataFrame | None = None,
 
     taken = decided.filter(F.col("accepted"))
     # The card table is cut to the posted numbers first; semi-joins never repeat a basket.
-    posted = taken.filter(F.col("card_number") != "").select("basket_id", "card_number")
-    cards = shuffle_join(shop.customer_card.select("card_number"), posted, "card_number", "left_semi")
-    with_card = (shuffle_join(posted, cards, "card_number", "left_semi")
+    named = taken.filter(F.col("card_number") != "").select("basket_id", "card_number")
+    cards = shuffle_join(shop.customer_card.select("card_number"), named, "card_number", "left_semi")
+    with_card = (shuffle_join(named, cards, "card_number", "left_semi")
                  .select("basket_id", F.lit(True).alias("_card_exists")))
     accepted = (shuffle_join(taken, with_card, "basket_id", "left")
                 .withColumn("card_number",

@@ -190,7 +190,9 @@ def test_checkout_ignores_input_partitioning(spark):
     assert sorted(tuple(r) for r in checkout(spread).decisions.collect()) == plain
 
 
-def test_checkout_sends_no_table_that_grows_with_sales_through_the_driver(spark, scratch, monkeypatch):
+@pytest.fixture()
+def checkout_plans(spark, scratch, monkeypatch):
+    """The plans of every step of a checkout that reads its tables from files."""
     plans = []
 
     def note(frame):
@@ -198,7 +200,6 @@ def test_checkout_sends_no_table_that_grows_with_sales_through_the_driver(spark,
 
     kind = type(spark.range(1))
     checkpoint = kind.checkpoint
-    monkeypatch.setattr(kind, "checkpoint", lambda frame, *args, **named: note(frame) or checkpoint(frame, *args, **named))
     # One basket must wait for stock, so that baskets are also settled in order.
     baskets = [basket(i, T0 + timedelta(minutes=i), [("a", 3)], card="1000-0001") for i in range(3)]
     tables = shop(spark, baskets=baskets, store_product=[stock("a", 10, 7)], employee=[employee(101)],
@@ -206,9 +207,18 @@ def test_checkout_sends_no_table_that_grows_with_sales_through_the_driver(spark,
     for name in ("baskets", "store_product", "employee", "customer_card"):  # files, which Spark takes for small
         tables.table(name).write.parquet(f"{scratch}/{name}")
         tables = tables.replace(**{name: spark.read.parquet(f"{scratch}/{name}")})
+    monkeypatch.setattr(kind, "checkpoint", lambda frame, *args, **named: note(frame) or checkpoint(frame, *args, **named))
     result = checkout(tables)
     for frame in (result.decisions, result.new_lines, result.stock):
         note(frame)
     assert [r.accepted for r in result.decisions.orderBy("basket_id").collect()] == [True, True, False]
-    sent = re.findall(r"BroadcastHashJoin \[(\w+)#", "\n".join(plans))
+    return "\n".join(plans)
+
+
+def test_checkout_sends_no_table_that_grows_with_sales_through_the_driver(checkout_plans):
+    sent = re.findall(r"BroadcastHashJoin \[(\w+)#", checkout_plans)
     assert set(sent) <= {"employee_id", BLOCK}  # the staff, and one row for each block of a numbering
+
+
+def test_checkout_reads_the_baskets_once(checkout_plans):
+    assert len(re.findall(r"FileScan parquet \[basket_id#", checkout_plans)) == 1
